@@ -24,7 +24,7 @@ def iso_text(c: str | Column) -> Column:
 def as_date(c: str | Column) -> Column:
     """ISO text as a calendar date when valid, else NULL."""
     c = col_(c)
-    return F.when(c.rlike(YMD), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(YMD), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def register_date(c: str | Column) -> Column:

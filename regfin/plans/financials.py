@@ -210,7 +210,7 @@ COHORT_WITH = f"""{sql.ENT_CTE},
 {sql.names_cte('names', {'001': 'name'})},
 cohort AS (
   SELECT e.EnterpriseNumber AS enterprise_number, n.name,
-         list_sort(list_distinct(list(a.NaceCode) FILTER (WHERE a.Classification = 'MAIN'))) AS nace_codes
+         coalesce(list_sort(list_distinct(list(a.NaceCode) FILTER (WHERE a.Classification = 'MAIN'))), []) AS nace_codes
   FROM ent e
   JOIN (SELECT {sql.ck('EntityNumber')} AS k, NaceCode, Classification FROM activity
         WHERE NaceCode IN ({HOTEL_CODES_SQL})) a ON a.k = e.EnterpriseNumber

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -18,7 +19,7 @@ def duck(root: str, query: str) -> pd.DataFrame:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(query).df()
+    return con.sql(query).fetch_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
@@ -35,7 +36,11 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.tz_localize("UTC").isoformat()
+        return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).isoformat()
+    if isinstance(v, datetime.datetime):
+        return _norm(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     try:
         if pd.isna(v):
             return None
@@ -56,8 +61,8 @@ def rows(df: pd.DataFrame, cols) -> list[tuple]:
 def assert_same(spark_df, root: str, query: str, cols=None) -> None:
     got = spark_df.toPandas()
     want = duck(root, query)
-    cols = list(cols or got.columns)
-    assert list(want.columns) == list(got.columns) or set(cols) <= set(want.columns), (
+    cols = list(cols or want.columns)
+    assert set(cols) <= set(got.columns) and set(cols) <= set(want.columns), (
         f"columns differ: {list(got.columns)} vs {list(want.columns)}")
     g, w = rows(got, cols), rows(want, cols)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
