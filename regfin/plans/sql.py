@@ -217,15 +217,15 @@ SUMMARY_WITH = FILING_AMOUNTS_CTE + ",\n" + SUMMARY_CTE
 # ----------------------------------------------------------------- outcomes
 
 FOLD_CTE = f"""ev AS (
-  SELECT DISTINCT event_id, {ck('enterprise_number')} AS enterprise_number, status, filings_count, error, at
+  SELECT DISTINCT event_id, {ck('enterprise_number')} AS enterprise_number, status, filings_count, error, "at"
   FROM outcomes),
 fold AS (
   SELECT enterprise_number,
-         arg_max_null(status, (epoch_us(at), event_id)) AS status,
-         max(at) AS updated_at,
-         arg_max_null(filings_count, CASE WHEN status = 'done' THEN (epoch_us(at), event_id) END) AS done_count,
-         arg_max_null(status, CASE WHEN status <> 'in_progress' THEN (epoch_us(at), event_id) END) AS final_status,
-         arg_max_null(error, CASE WHEN status <> 'in_progress' THEN (epoch_us(at), event_id) END) AS final_error,
-         arg_max_null(error, CASE WHEN status = 'failed' THEN (epoch_us(at), event_id) END) AS failed_error,
+         arg_max_null(status, (epoch_us("at"), event_id)) AS status,
+         max("at") AS updated_at,
+         arg_max_null(filings_count, CASE WHEN status = 'done' THEN (epoch_us("at"), event_id) END) AS done_count,
+         arg_max_null(status, CASE WHEN status <> 'in_progress' THEN (epoch_us("at"), event_id) END) AS final_status,
+         arg_max_null(error, CASE WHEN status <> 'in_progress' THEN (epoch_us("at"), event_id) END) AS final_error,
+         arg_max_null(error, CASE WHEN status = 'failed' THEN (epoch_us("at"), event_id) END) AS failed_error,
          count(CASE WHEN status = 'done' THEN 1 END) AS n_done
   FROM ev GROUP BY enterprise_number)"""
