@@ -19,7 +19,7 @@ def duck(root: str, query: str) -> pd.DataFrame:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(query).fetch_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(query).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
