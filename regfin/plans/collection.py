@@ -18,7 +18,7 @@ from regfin.session import work_dir
 from regfin.sources import layers
 from regfin.sources.tables import Tables
 
-# Time stamped on rows changed by a recovery after an interruption.
+# Time (UTC) stamped on rows changed by a recovery after an interruption.
 RECOVERY_TIME = datetime(2027, 1, 1, 6, 0, 0)
 
 ck = sql.ck
@@ -59,8 +59,8 @@ FROM fold"""
 
 def recover_interrupted(spark: SparkSession, root: str, at: datetime = RECOVERY_TIME) -> DataFrame:
     """After a crash: enterprises still in progress become failed ('interrupted')."""
-    return col.recover_interrupted(col.apply_outcomes(Tables(spark, root).outcomes),
-                                   F.lit(at).cast("timestamp"))
+    instant = F.lit(at.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
+    return col.recover_interrupted(col.apply_outcomes(Tables(spark, root).outcomes), instant)
 
 
 RECOVER_INTERRUPTED_SQL = f"""WITH {sql.FOLD_CTE}
