@@ -30,3 +30,9 @@ def as_date(c: str | Column) -> Column:
 def register_date(c: str | Column) -> Column:
     """Typed date of a register date in either spelling."""
     return as_date(iso_text(c))
+
+
+def dmy_date(c: str | Column) -> Column:
+    """Calendar date of trimmed ``DD-MM-YYYY`` text only; anything else NULL."""
+    s = strip_ws(col_(c))
+    return F.when(s.rlike(DMY), F.try_to_date(s, "dd-MM-yyyy"))

@@ -76,7 +76,7 @@ def notary_candidates(enterprises: DataFrame, status_labels: DataFrame,
                       exempt_forms: Sequence[str] = NOTARY_EXEMPT_FORMS) -> DataFrame:
     """Active enterprises (label ``Actif`` or code ``AC``) whose legal form is
     NULL or outside the exempt forms. ``status_labels`` is (Code, label)."""
-    labels = F.broadcast(status_labels.select(F.col("Code").alias("__sc"), F.col("label").alias("__sl")))
+    labels = status_labels.select(F.col("Code").alias("__sc"), F.col("label").alias("__sl"))
     joined = enterprises.join(labels, enterprises["Status"] == labels["__sc"], "left")
     keep = ((F.col("__sl") == "Actif") | (F.col("Status") == "AC")) & (
         F.col("JuridicalForm").isNull() | ~F.col("JuridicalForm").isin(*exempt_forms))

@@ -1,7 +1,10 @@
 """Code dictionary: French labels for register codes and NACE activity codes.
 
 The dictionary is bounded by the code system itself (tens of thousands of
-rows whatever the register size), so its reduced forms are broadcast.
+rows whatever the register size). Its joins carry no broadcast hint: the
+planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks the
+real size), and falls back to a sort-merge join beyond it.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ def french_labels(codes: DataFrame) -> DataFrame:
 
 
 def category_labels(labels: DataFrame, category: str, key: str, label: str) -> DataFrame:
-    """Labels of one category as a two-column broadcast side ``(key, label)``."""
-    return F.broadcast(labels.filter(F.col("Category") == category)
-                       .select(F.col("Code").alias(key), F.col("label").alias(label)))
+    """Labels of one category as a two-column join side ``(key, label)``."""
+    return (labels.filter(F.col("Category") == category)
+            .select(F.col("Code").alias(key), F.col("label").alias(label)))
 
 
 def decode_exact(df: DataFrame, labels: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -83,15 +86,14 @@ def nace_newest_labels(labels: DataFrame) -> DataFrame:
     best = (labels.filter(F.col("Category").isin(*cats))
             .groupBy(F.col("Code").alias("NaceCode"))
             .agg(F.min(F.struct(rank.alias("r"), F.col("label"))).alias("b")))
-    return F.broadcast(best.select("NaceCode", F.col("b.label").alias("DescriptionNace")))
+    return best.select("NaceCode", F.col("b.label").alias("DescriptionNace"))
 
 
 def nace_label_by_version(df: DataFrame, labels: DataFrame, code: str = "NaceCode",
                           version: str = "NaceVersion", out: str = "DescriptionNace") -> DataFrame:
     """Label of the code in category ``Nace<version>``, else category ``NaceCode``, else NULL."""
-    versioned = F.broadcast(labels.filter(F.col("Category").startswith("Nace"))
-                            .select(F.col("Category").alias("__cat"), F.col("Code").alias("__code"),
-                                    F.col("label").alias("__lv")))
+    versioned = (labels.filter(F.col("Category").startswith("Nace"))
+                 .select(F.col("Category").alias("__cat"), F.col("Code").alias("__code"), F.col("label").alias("__lv")))
     generic = category_labels(labels, "NaceCode", "__gcode", "__lg")
     joined = (df.join(versioned, (F.concat(F.lit("Nace"), df[version]) == versioned["__cat"])
                       & (df[code] == versioned["__code"]), "left")

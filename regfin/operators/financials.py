@@ -70,9 +70,14 @@ def _trim_quotes(c: Column) -> Column:
 
 def filing_values(lines: DataFrame) -> DataFrame:
     """One row per filing: ``amounts`` (numeric values as doubles) and
-    ``texts`` (other values, trimmed). A repeated key keeps its last line."""
+    ``texts`` (other values, trimmed). A repeated key keeps its last line.
+
+    A filing is a few dozen lines, so the per-file lists are small; the lines
+    are shuffled once, by file.
+    """
     ok = lines.filter(F.col("file_path").rlike(FILING_PATH) & F.col("key").isNotNull())
-    cleaned = ok.select("file_path", "line_no", _trim_quotes(F.col("key")).alias("k"),
+    # Clustering the lines by file once serves both aggregations below.
+    cleaned = ok.repartition("file_path").select("file_path", "line_no", _trim_quotes(F.col("key")).alias("k"),
                         F.regexp_replace(_trim_quotes(F.col("value")), ",", ".").alias("v"))
     last = (cleaned.groupBy("file_path", "k")
             .agg(F.max_by(F.struct(F.col("v")), F.col("line_no")).alias("s"))

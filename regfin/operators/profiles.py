@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regfin.functions.dates import iso_text, register_date
+from regfin.functions.dates import dmy_date, iso_text
 from regfin.functions.text import blank_to_null, clean_key, dotted_number, first_present, vat_number
 from regfin.operators.clean import drop_blank_keys, first_enterprises
 from regfin.operators.common import best_per_key
@@ -202,7 +202,8 @@ def activity_listing(activity: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def establishment_listing(establishment: DataFrame, address: DataFrame, n: int = 20) -> DataFrame:
-    """Each enterprise's first ``n`` sites, newest real start date first, with
+    """Each enterprise's first ``n`` sites, newest ``DD-MM-YYYY`` start date
+    first (other text last), with
     their address line and the total number of sites.
 
     The ``row_number() <= n`` filter lets Spark keep only ``n`` rows per
@@ -211,7 +212,7 @@ def establishment_listing(establishment: DataFrame, address: DataFrame, n: int =
     """
     est = establishment.select(clean_key("EnterpriseNumber").alias("EnterpriseNumber"),
                                clean_key("EstablishmentNumber").alias("EstablishmentNumber"), "StartDate")
-    d = register_date(F.col("StartDate"))
+    d = dmy_date(F.col("StartDate"))
     w = Window.partitionBy("EnterpriseNumber").orderBy(d.desc_nulls_last(), F.col("EstablishmentNumber"))
     top = est.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
     totals = est.groupBy("EnterpriseNumber").agg(F.count(F.lit(1)).alias("total"))

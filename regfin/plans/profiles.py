@@ -184,7 +184,7 @@ s AS (
          s.StartDate,
          CASE WHEN regexp_matches({_DMY}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$')
                 THEN TRY_CAST(substr({_DMY}, 7, 4) || '-' || substr({_DMY}, 4, 2) || '-' || substr({_DMY}, 1, 2) AS DATE)
-              WHEN regexp_matches({_DMY}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({_DMY} AS DATE) END AS d
+         END AS d
   FROM establishment s),
 r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY EnterpriseNumber ORDER BY d DESC NULLS LAST, EstablishmentNumber)
