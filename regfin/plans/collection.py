@@ -136,6 +136,13 @@ def deposit_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog(Tables(spark, root))
 
 
+DEPOSIT_CATALOG_SQL = f"""WITH {sql.DEPOSITS_CTE}
+SELECT *, CAST(row_number() OVER (PARTITION BY enterprise_number
+                                  ORDER BY period_end_date DESC NULLS LAST, deposit_date DESC NULLS LAST, id)
+               AS INTEGER) AS rank
+FROM catalog"""
+
+
 def eligible(t: Tables) -> DataFrame:
     return col.eligible_deposits(catalog(t))
 
@@ -145,12 +152,22 @@ def eligible_deposits(spark: SparkSession, root: str) -> DataFrame:
     return eligible(Tables(spark, root))
 
 
+ELIGIBLE_DEPOSITS_SQL = f"WITH {sql.DEPOSITS_CTE}\nSELECT * FROM eligible"
+
+
 def missing_filings(spark: SparkSession, root: str) -> DataFrame:
     """Eligible deposits without a landed file, with their target path."""
     t = Tables(spark, root)
     return col.missing_filings(eligible(t), col.landed_paths(t.filing_lines))
 
 
+MISSING_FILINGS_SQL = f"""WITH {sql.DEPOSITS_CTE}
+SELECT enterprise_number, year, reference, target_path FROM targets
+WHERE target_path NOT IN (SELECT file_path FROM paths)"""
+
+CHANGED_WITH = f"{sql.DEPOSITS_CTE},\n{sql.FOLD_CTE},\n{sql.STATE_CTE}"
+
+
 def changed_enterprises(t: Tables) -> DataFrame:
     return col.detect_new_filings(col.collection_state(t.outcomes), eligible(t))
 
@@ -160,6 +177,9 @@ def detect_new_filings(spark: SparkSession, root: str) -> DataFrame:
     return changed_enterprises(Tables(spark, root))
 
 
+DETECT_NEW_FILINGS_SQL = f"WITH {CHANGED_WITH}\nSELECT * FROM changed"
+
+
 def recount_filings(spark: SparkSession, root: str) -> DataFrame:
     """Stored filing count of changed enterprises set to their landed eligible deposits."""
     t = Tables(spark, root)
@@ -167,6 +187,13 @@ def recount_filings(spark: SparkSession, root: str) -> DataFrame:
     return col.recount_filings(state, changed_enterprises(t), eligible(t), col.landed_paths(t.filing_lines))
 
 
+RECOUNT_FILINGS_SQL = f"""WITH {CHANGED_WITH}
+SELECT c.enterprise_number, c.filings_count AS previous_count,
+       CAST((SELECT count(*) FROM landed l WHERE l.enterprise_number = c.enterprise_number) AS BIGINT) AS filings_count,
+       s.status
+FROM changed c JOIN state s USING (enterprise_number)"""
+
+
 def history_table(spark: SparkSession, lines: DataFrame, table: str, version: int) -> DataFrame:
     """Write the financial history of all enterprises with filings as one version."""
     layers.write_version(fin.financial_history(fin.gold_kpis(lines)), table, version)
@@ -199,6 +226,12 @@ def refresh_financials(spark: SparkSession, root: str, lake: str | None = None)
     return rebuilt.select("enterprise_number", "n_filings")
 
 
+REFRESH_FINANCIALS_SQL = f"""WITH {CHANGED_WITH},
+{sql.FILING_AMOUNTS_CTE}
+SELECT enterprise_number, CAST(count(*) AS INTEGER) AS n_filings FROM amounts
+WHERE enterprise_number IN (SELECT enterprise_number FROM changed) GROUP BY enterprise_number"""
+
+
 def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The yearly job: list missing files, recount changed enterprises,
     recompute their histories, and report checked, changed, downloaded and
@@ -230,6 +263,16 @@ def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> D
                         for k in ("checked", "changed", "downloaded", "recomputed")])
 
 
+YEARLY_REFRESH_SQL = f"""WITH {CHANGED_WITH},
+{sql.FILING_AMOUNTS_CTE}
+SELECT (SELECT count(*) FROM state WHERE status = 'done') AS checked,
+       (SELECT count(*) FROM changed) AS changed,
+       (SELECT count(DISTINCT enterprise_number) FROM landed
+        WHERE enterprise_number IN (SELECT enterprise_number FROM changed)) AS downloaded,
+       (SELECT count(DISTINCT enterprise_number) FROM amounts
+        WHERE enterprise_number IN (SELECT enterprise_number FROM changed)) AS recomputed"""
+
+
 def cohort_state(spark: SparkSession, root: str) -> DataFrame:
     """Cohort members with their collection state (pending, 0 when absent)."""
     t = Tables(spark, root)

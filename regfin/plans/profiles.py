@@ -9,7 +9,7 @@ from regfin.operators import codes, profiles, stats
 from regfin.operators.clean import first_enterprises
 from regfin.operators.select import dedup_activities, preferred_names, registered_address
 from regfin.plans import sql
-from regfin.plans.registry import ADDRESS_LINES_CTE
+from regfin.plans.registry import ADDRESS_LINES_CTE, DEDUP_ACTIVITIES_CTE
 from regfin.sources.tables import Tables
 
 ck, nb = sql.ck, sql.nb
@@ -122,12 +122,6 @@ def general_info(spark: SparkSession, root: str) -> DataFrame:
     return profiles.general_info(t.enterprise, t.denomination, t.address, t.activity, codes.french_labels(t.codes))
 
 
-def legal_info(spark: SparkSession, root: str) -> DataFrame:
-    """Legal facts per enterprise row with decoded labels."""
-    t = Tables(spark, root)
-    return profiles.legal_info(t.enterprise, codes.french_labels(t.codes))
-
-
 def _bracket(col: str, cat: str) -> str:
     s = sql.strip(f"e.{col}")
     return (f"CASE WHEN e.{col} IS NOT NULL THEN coalesce((SELECT label FROM lab WHERE Category = '{cat}' "
@@ -139,6 +133,33 @@ def _dotted(col: str) -> str:
             f"substr({col}, 8, 3) ELSE {col} END")
 
 
+GENERAL_INFO_SQL = f"""WITH {sql.LABELS_CTE}, {sql.ENT_CTE}, {sql.MAIN_CTE}, {ADDRESS_LINES_CTE},
+nl AS (
+  SELECT EntityNumber,
+         arg_min_null(d, CASE WHEN Language = '1' AND d IS NOT NULL THEN tr * 1e15 + _seq END) AS name_fr,
+         arg_min_null(d, CASE WHEN Language = '2' AND d IS NOT NULL THEN tr * 1e15 + _seq END) AS name_nl
+  FROM (SELECT {ck('EntityNumber')} AS EntityNumber, Language, _seq, {nb('Denomination')} AS d,
+               CASE WHEN TypeOfDenomination = '001' THEN 0 ELSE 1 END AS tr FROM denomination)
+  GROUP BY EntityNumber)
+SELECT e.EnterpriseNumber, coalesce(n.name_fr, 'N/A') AS name_fr, coalesce(n.name_nl, 'N/A') AS name_nl,
+       {_dotted('e.EnterpriseNumber')} AS number_dotted, 'BE ' || {_dotted('e.EnterpriseNumber')} AS vat,
+       coalesce(l.address_line, 'N/A') AS address_line,
+       CASE WHEN m.NaceCode IS NOT NULL OR m.EntityNumber IS NOT NULL THEN
+         m.NaceCode || ' — ' || CASE WHEN m.ActivityGroup IS NOT NULL THEN
+           coalesce((SELECT label FROM lab WHERE Category = 'ActivityGroup' AND Code = {sql.strip('m.ActivityGroup')}),
+                    '[' || {sql.strip('m.ActivityGroup')} || ']') END END AS main_activity,
+       e.StartDate AS start_date, e.Status AS status
+FROM ent e LEFT JOIN nl n ON n.EntityNumber = e.EnterpriseNumber
+LEFT JOIN lines l ON l.EntityNumber = e.EnterpriseNumber
+LEFT JOIN main m ON m.EntityNumber = e.EnterpriseNumber"""
+
+
+def legal_info(spark: SparkSession, root: str) -> DataFrame:
+    """Legal facts per enterprise row with decoded labels."""
+    t = Tables(spark, root)
+    return profiles.legal_info(t.enterprise, codes.french_labels(t.codes))
+
+
 LEGAL_INFO_SQL = f"""WITH {sql.LABELS_CTE},
 e AS (SELECT * REPLACE ({ck('EnterpriseNumber')} AS EnterpriseNumber) FROM enterprise
       WHERE {ck('EnterpriseNumber')} <> '')
@@ -203,6 +224,22 @@ def company_summary(spark: SparkSession, root: str) -> DataFrame:
     return profiles.company_summary(t.enterprise, t.denomination, t.address, t.activity)
 
 
+COMPANY_SUMMARY_SQL = f"""WITH {sql.ENT_CTE}, {sql.names_cte('n', {'001': 'NomPrincipal'})}, {sql.rego_cte('r')},
+{DEDUP_ACTIVITIES_CTE},
+acts AS (
+  SELECT EntityNumber,
+         list(NaceCode ORDER BY first_seq) FILTER (WHERE Classification = 'MAIN') AS main_codes,
+         list(NaceCode ORDER BY first_seq) FILTER (WHERE Classification <> 'MAIN') AS other_codes
+  FROM dedup GROUP BY EntityNumber)
+SELECT e.EnterpriseNumber, coalesce(n.NomPrincipal, e.EnterpriseNumber) AS display_name,
+       nullif(concat_ws(' ', r.Rue, r.Numero, r.CodePostal, r.Commune), '') AS address,
+       coalesce(starts_with(e.Status, 'AC'), false) AS active,
+       coalesce(a.main_codes, []) AS main_codes, coalesce(a.other_codes[1:3], []) AS other_codes
+FROM ent e LEFT JOIN n ON n.EntityNumber = e.EnterpriseNumber
+LEFT JOIN r ON r.EntityNumber = e.EnterpriseNumber
+LEFT JOIN acts a ON a.EntityNumber = e.EnterpriseNumber"""
+
+
 def nest_children(spark: SparkSession, root: str) -> DataFrame:
     """Names, addresses, activities and contacts nested per enterprise in file order."""
     t = Tables(spark, root)

@@ -147,21 +147,24 @@ def dedup_activities(spark: SparkSession, root: str) -> DataFrame:
     return select.dedup_activities(Tables(spark, root).activity)
 
 
-DEDUP_ACTIVITIES_SQL = f"""
-WITH a AS (SELECT {ck('EntityNumber')} AS EntityNumber, NaceCode, Classification, NaceVersion, ActivityGroup, _seq,
-                  TRY_CAST(NaceVersion AS INTEGER) AS v FROM activity),
-g AS (
+DEDUP_ACTIVITIES_CTE = f"""dedup_src AS (
+  SELECT {ck('EntityNumber')} AS EntityNumber, NaceCode, Classification, NaceVersion, ActivityGroup, _seq,
+         TRY_CAST(NaceVersion AS INTEGER) AS v FROM activity),
+dedup_g AS (
   SELECT EntityNumber, NaceCode, Classification, min(_seq) AS first_seq,
          arg_min_null(v, _seq) AS first_v,
          arg_min_null(NaceVersion, _seq) AS first_version, arg_min_null(ActivityGroup, _seq) AS first_group,
          arg_min_null(NaceVersion, CASE WHEN v IS NOT NULL THEN (-v, _seq) END) AS best_version,
          arg_min_null(ActivityGroup, CASE WHEN v IS NOT NULL THEN (-v, _seq) END) AS best_group
-  FROM a GROUP BY EntityNumber, NaceCode, Classification)
-SELECT EntityNumber, NaceCode, Classification,
-       CASE WHEN first_v IS NULL THEN first_version ELSE best_version END AS NaceVersion,
-       CASE WHEN first_v IS NULL THEN first_group ELSE best_group END AS ActivityGroup,
-       first_seq
-FROM g"""
+  FROM dedup_src GROUP BY EntityNumber, NaceCode, Classification),
+dedup AS (
+  SELECT EntityNumber, NaceCode, Classification,
+         CASE WHEN first_v IS NULL THEN first_version ELSE best_version END AS NaceVersion,
+         CASE WHEN first_v IS NULL THEN first_group ELSE best_group END AS ActivityGroup,
+         first_seq
+  FROM dedup_g)"""
+
+DEDUP_ACTIVITIES_SQL = f"WITH {DEDUP_ACTIVITIES_CTE}\nSELECT * FROM dedup"
 
 
 def contact_pivot(spark: SparkSession, root: str) -> DataFrame:

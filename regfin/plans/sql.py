@@ -229,3 +229,42 @@ fold AS (
          arg_max_null(error, CASE WHEN status = 'failed' THEN (epoch_us("at"), event_id) END) AS failed_error,
          count(CASE WHEN status = 'done' THEN 1 END) AS n_done
   FROM ev GROUP BY enterprise_number)"""
+
+# ----------------------------------------------------------------- deposits
+
+# Deposit catalogue from landed JSON pages: one row per (enterprise, id), the latest fetch describing it.
+DEPOSITS_CTE = """dep_pages AS (
+  SELECT enterprise_number, fetched_at, page, body FROM landed_pages
+  WHERE source = 'deposits' AND status = 200 AND body IS NOT NULL AND ltrim(body) LIKE '{%' AND json_valid(body)),
+dep_items AS (
+  SELECT enterprise_number, fetched_at, page, unnest(json_extract(body, '$.content[*]')) AS d FROM dep_pages),
+dep_rows AS (
+  SELECT enterprise_number, d->>'id' AS id, d->>'reference' AS reference, d->>'periodEndDate' AS period_end_date,
+         TRY_CAST(d->>'periodEndDateYear' AS INTEGER) AS period_end_year, d->>'depositDate' AS deposit_date,
+         d->>'modelCode' AS model_code, TRY_CAST(d->>'migration' AS BOOLEAN) AS migration, fetched_at, page
+  FROM dep_items WHERE d->>'id' IS NOT NULL),
+catalog AS (
+  SELECT * EXCLUDE (rn, fetched_at, page) FROM (
+    SELECT *, row_number() OVER (PARTITION BY enterprise_number, id ORDER BY fetched_at DESC, page) AS rn
+    FROM dep_rows) WHERE rn = 1),
+eligible AS (
+  SELECT enterprise_number, reference, year FROM (
+    SELECT enterprise_number, coalesce(reference, id) AS reference,
+           CAST(coalesce(period_end_year, TRY_CAST(substr(period_end_date, 1, 4) AS INTEGER)) AS INTEGER) AS year,
+           migration FROM catalog)
+  WHERE year IS NOT NULL AND year >= 2021 AND NOT coalesce(migration, false)),
+paths AS (SELECT DISTINCT file_path FROM filing_lines),
+targets AS (
+  SELECT *, 'filings/' || enterprise_number || '/' || CAST(year AS VARCHAR) || '/' || reference || '.csv'
+         AS target_path FROM eligible),
+landed AS (SELECT * FROM targets WHERE target_path IN (SELECT file_path FROM paths))"""
+
+# Collection state (interrupted attempts failed) on top of FOLD_CTE.
+STATE_CTE = """state AS (
+  SELECT enterprise_number, CASE WHEN status = 'in_progress' THEN 'failed' ELSE status END AS status,
+         CAST(coalesce(done_count, 0) AS INTEGER) AS filings_count FROM fold),
+changed AS (
+  SELECT s.enterprise_number, s.filings_count, l.live_count, l.live_count - s.filings_count AS new_count
+  FROM state s JOIN (SELECT enterprise_number, count(*) AS live_count FROM eligible GROUP BY 1) l
+    USING (enterprise_number)
+  WHERE s.status = 'done' AND l.live_count > s.filings_count)"""

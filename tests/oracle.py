@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tests.conftest import TABLES
@@ -29,8 +30,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -22,11 +22,14 @@ CASES = [
     (profiles, "enterprise_profile"), (profiles, "establishment_profile"), (profiles, "all_activities"),
     (profiles, "branch_profile"), (profiles, "company_directory"), (profiles, "legal_info"),
     (profiles, "activity_listing"), (profiles, "establishment_listing"), (profiles, "lookup_profiles"),
+    (profiles, "general_info"), (profiles, "company_summary"),
     (stats, "activity_stats"), (stats, "geo_stats"), (stats, "legal_form_distribution"),
     (stats, "active_by_municipality"), (stats, "top_sectors"),
     (collection, "apply_outcomes"), (collection, "collection_state"), (collection, "recover_interrupted"),
     (collection, "hotel_cohort"), (collection, "seed_state"), (collection, "select_by_status"),
-    (collection, "recent_completions"), (collection, "enterprise_card"),
+    (collection, "recent_completions"), (collection, "enterprise_card"), (collection, "deposit_catalog"),
+    (collection, "eligible_deposits"), (collection, "missing_filings"), (collection, "detect_new_filings"),
+    (collection, "recount_filings"), (collection, "refresh_financials"), (collection, "yearly_refresh"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
