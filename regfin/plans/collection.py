@@ -319,3 +319,38 @@ SELECT e.EnterpriseNumber,
        CAST(coalesce(f.done_count, 0) AS INTEGER) AS filings_count, y.financial_years
 FROM ent e LEFT JOIN fold f ON f.enterprise_number = e.EnterpriseNumber
 LEFT JOIN yrs y ON y.enterprise_number = e.EnterpriseNumber"""
+
+
+def collection_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort member: collection status, eligible deposits, how many of
+    them have a landed file, how many are missing, the latest eligible year,
+    and whether the member is complete (some eligible deposits, none missing)."""
+    t = Tables(spark, root)
+    elig = eligible(t)
+    landed = col.landed_deposits(elig, col.landed_paths(t.filing_lines)).withColumn("is_landed", F.lit(1))
+    per = (elig.join(landed.select("enterprise_number", "reference", "is_landed"),
+                     ["enterprise_number", "reference"], "left")
+           .groupBy("enterprise_number").agg(F.count(F.lit(1)).alias("eligible"),
+                                             F.count("is_landed").alias("landed"),
+                                             F.max("year").alias("latest_year")))
+    out = cohort_state(spark, root).select("enterprise_number", "status").join(per, "enterprise_number", "left")
+    eligible_n = F.coalesce("eligible", F.lit(0))
+    landed_n = F.coalesce("landed", F.lit(0))
+    return out.select("enterprise_number", "status", eligible_n.alias("eligible"), landed_n.alias("landed"),
+                      (eligible_n - landed_n).alias("missing"), F.col("latest_year").cast("int").alias("latest_year"),
+                      ((eligible_n > 0) & (eligible_n == landed_n)).alias("complete"))
+
+
+COLLECTION_COVERAGE_SQL = f"""WITH {sql.DEPOSITS_CTE},
+{sql.FOLD_CTE},
+{sql.STATE_CTE},
+{COHORT_WITH},
+per AS (
+  SELECT e.enterprise_number, count(*) AS eligible,
+         count(*) FILTER (WHERE e.target_path IN (SELECT file_path FROM paths)) AS landed, max(e.year) AS latest_year
+  FROM targets e GROUP BY e.enterprise_number)
+SELECT c.enterprise_number, coalesce(s.status, 'pending') AS status, coalesce(p.eligible, 0) AS eligible,
+       coalesce(p.landed, 0) AS landed, coalesce(p.eligible, 0) - coalesce(p.landed, 0) AS missing,
+       CAST(p.latest_year AS INTEGER) AS latest_year,
+       coalesce(p.eligible, 0) > 0 AND coalesce(p.eligible, 0) = coalesce(p.landed, 0) AS complete
+FROM cohort c LEFT JOIN state s USING (enterprise_number) LEFT JOIN per p USING (enterprise_number)"""

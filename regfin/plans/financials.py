@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regfin.operators import financials as fin
 from regfin.operators.clean import EXCLUDED_FORMS, HOTEL_NACE, first_enterprises, sector_cohort
+from regfin.operators.codes import french_labels, nace_newest_labels
 from regfin.operators.select import preferred_names
 from regfin.plans import sql
 from regfin.sources.tables import Tables
@@ -223,3 +224,48 @@ HOTEL_LATEST_KPIS_SQL = f"""WITH {COHORT_WITH},
 SELECT enterprise_number, name, year, ca, ebitda, roe_pct FROM (
   SELECT g.*, c.name, row_number() OVER (PARTITION BY g.enterprise_number ORDER BY year DESC, reference DESC) AS rn
   FROM gold g JOIN cohort c USING (enterprise_number)) WHERE rn = 1"""
+
+
+def latest_filing(kpis: DataFrame, cols) -> DataFrame:
+    """Per enterprise its latest year's filing (greatest reference within it)."""
+    best = F.max(F.struct("year", "reference", *cols)).alias("b")
+    return kpis.groupBy("enterprise_number").agg(best).select(
+        "enterprise_number", *[F.col(f"b.{c}").alias(c) for c in ("year", "reference", *cols)])
+
+
+def hotel_sector_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sector benchmark per hotel NACE code among the cohort members' MAIN
+    codes (members without one fall under a NULL code): members, members with
+    a filing, total latest revenue, average latest net margin and ROE, and
+    loss-making members. Every group is a partial aggregate."""
+    t = Tables(spark, root)
+    cohort = hotel_cohort_members(spark, root)
+    per_code = cohort.select("enterprise_number", F.explode_outer("main_codes").alias("NaceCode"))
+    latest = latest_filing(gold(spark, root).join(cohort.select("enterprise_number"), "enterprise_number",
+                                                  "left_semi"), ["ca", "resultat_net", "marge_nette_pct", "roe_pct"])
+    joined = per_code.join(latest, "enterprise_number", "left")
+    out = joined.groupBy("NaceCode").agg(
+        F.count(F.lit(1)).alias("members"), F.count("year").alias("with_filings"),
+        F.sum("ca").alias("revenue_total"), F.round(F.avg("marge_nette_pct"), 2).alias("avg_net_margin_pct"),
+        F.round(F.avg("roe_pct"), 2).alias("avg_roe_pct"),
+        F.count_if(F.col("resultat_net") < 0).alias("loss_making"))
+    labels = nace_newest_labels(french_labels(t.codes))
+    return out.join(labels, "NaceCode", "left").select(
+        "NaceCode", F.col("DescriptionNace").alias("label"), "members", "with_filings", "revenue_total",
+        "avg_net_margin_pct", "avg_roe_pct", "loss_making")
+
+
+HOTEL_SECTOR_SUMMARY_SQL = f"""WITH {COHORT_WITH},
+{sql.GOLD_WITH},
+{sql.LABELS_CTE}, {sql.NACE_NEWEST_CTE},
+per_code AS (
+  SELECT enterprise_number, unnest(CASE WHEN len(nace_codes) = 0 THEN [NULL] ELSE nace_codes END) AS NaceCode
+  FROM cohort),
+latest AS (
+  SELECT * FROM (SELECT g.*, row_number() OVER (PARTITION BY enterprise_number ORDER BY year DESC, reference DESC)
+                 AS rn FROM gold g WHERE enterprise_number IN (SELECT enterprise_number FROM cohort)) WHERE rn = 1)
+SELECT p.NaceCode, nn.DescriptionNace AS label, count(*) AS members, count(l.year) AS with_filings,
+       sum(l.ca) AS revenue_total, round(avg(l.marge_nette_pct), 2) AS avg_net_margin_pct,
+       round(avg(l.roe_pct), 2) AS avg_roe_pct, count(*) FILTER (WHERE l.resultat_net < 0) AS loss_making
+FROM per_code p LEFT JOIN latest l USING (enterprise_number) LEFT JOIN nace_new nn ON nn.NaceCode = p.NaceCode
+GROUP BY p.NaceCode, nn.DescriptionNace"""

@@ -13,7 +13,7 @@ CASES = [
     (financials, "filing_kpis_refresh"), (financials, "filing_kpis_summary"), (financials, "margin_trends"),
     (financials, "revenue_growth"), (financials, "income_flows"), (financials, "revenue_series"),
     (financials, "statement_for_year"), (financials, "peer_comparison"), (financials, "workforce_kpis"),
-    (financials, "hotel_latest_kpis"),
+    (financials, "hotel_latest_kpis"), (financials, "hotel_sector_summary"),
     (registry, "normalize_ids"), (registry, "normalize_dates"), (registry, "decode_codes"),
     (registry, "notary_candidates"), (registry, "preferred_names"), (registry, "names_by_language"),
     (registry, "registered_address"), (registry, "main_activity"), (registry, "label_nace"),
@@ -30,6 +30,7 @@ CASES = [
     (collection, "recent_completions"), (collection, "enterprise_card"), (collection, "deposit_catalog"),
     (collection, "eligible_deposits"), (collection, "missing_filings"), (collection, "detect_new_filings"),
     (collection, "recount_filings"), (collection, "refresh_financials"), (collection, "yearly_refresh"),
+    (collection, "collection_coverage"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
