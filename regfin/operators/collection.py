@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regfin.functions.text import clean_key
-from regfin.operators.common import best_per_key
+from regfin.operators.common import best_per_key, rank_within
 
 ERROR_LIMIT = 200
 
@@ -153,9 +153,8 @@ def deposit_catalog(pages: DataFrame) -> DataFrame:
     # A deposit seen on several fetches: the latest fetch describes it.
     one = best_per_key(flat, ["enterprise_number", "id"],
                        [-F.unix_micros("fetched_at"), F.col("page"), F.col("pos")], cols)
-    w = Window.partitionBy("enterprise_number").orderBy(F.col("period_end_date").desc_nulls_last(),
-                                                        F.col("deposit_date").desc_nulls_last(), F.col("id"))
-    return one.withColumn("rank", F.row_number().over(w))
+    order = [F.col("period_end_date").desc_nulls_last(), F.col("deposit_date").desc_nulls_last(), F.col("id")]
+    return rank_within(one, "enterprise_number", order)
 
 
 def eligible_deposits(catalog: DataFrame, min_year: int = 2021) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regfin.session import checkpoint_root
+
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  cols: Sequence[str]) -> DataFrame:
@@ -51,3 +53,32 @@ def language_rank(lang: Column, order: Sequence[str] = ("1", "2")) -> Column:
     for i, code in reversed(list(enumerate(order))):
         expr = F.when(lang == code, F.lit(i)).otherwise(expr)
     return expr
+
+
+def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``key`` by ``order`` (which
+    must be total, e.g. end in ``_seq``), without gathering a key in one task.
+
+    Rows are range-partitioned on ``(key, order...)``, so a key holding a
+    large share of the rows spans many partitions. Each partition numbers its
+    rows per key; a count per (key, partition), which has at most one row per
+    partition a key spans, gives each partition the number of rows of that key
+    in the partitions before it.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(key), *order]
+    spread = df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id())
+    local = spread.withColumn("__local", F.row_number().over(Window.partitionBy("__pid", key).orderBy(*order)))
+    # Partition ids are only stable for one execution of the range shuffle, so
+    # the numbered rows are checkpointed (in the shared checkpoint folder) and
+    # both the counts and the final join read that one copy.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
+    counts = local.groupBy(key, "__pid").agg(F.max("__local").alias("__n"))
+    before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return (local.join(offsets, [key, "__pid"], "inner")
+            .withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("int"))
+            .drop("__pid", "__local", "__offset"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from regfin.functions.dates import dmy_date, iso_text
 from regfin.functions.text import blank_to_null, clean_key, dotted_number, first_present, vat_number
 from regfin.operators.clean import drop_blank_keys, first_enterprises
-from regfin.operators.common import best_per_key
+from regfin.operators.common import best_per_key, desc_int_nulls_last, rank_within
 from regfin.operators.codes import (decode_bracketed, decode_exact, decode_padded,
                                     nace_label_by_version, nace_newest_labels)
 from regfin.operators.select import (dedup_activities, main_activity, names_by_language, preferred_names,
@@ -188,17 +188,18 @@ def legal_info(enterprise: DataFrame, labels: DataFrame) -> DataFrame:
 
 def activity_listing(activity: DataFrame, labels: DataFrame) -> DataFrame:
     """Every activity row with its labels and its rank within the entity:
-    version descending (non-integers last), classification, then ``_seq``."""
+    version descending (non-integers last), classification, then ``_seq``.
+    The rank is computed with :func:`rank_within`, so an entity with a huge
+    number of rows is numbered across many tasks."""
     a = activity.select("_seq", clean_key("EntityNumber").alias("EntityNumber"), "NaceCode", "NaceVersion",
-                        "Classification", "ActivityGroup")
-    a = nace_label_by_version(a, labels, out="nace_label")
-    a = decode_exact(a, labels, {"Classification": ("Classification", "classification_label"),
-                                 "ActivityGroup": ("ActivityGroup", "group_label")})
-    v = F.expr("try_cast(NaceVersion as int)")
-    w = Window.partitionBy("EntityNumber").orderBy(v.desc_nulls_last(), F.col("Classification").asc_nulls_last(),
-                                                   F.col("_seq"))
-    return a.select("_seq", "EntityNumber", F.row_number().over(w).alias("rank"), "NaceCode", "nace_label",
-                    "classification_label", "group_label")
+                        "Classification", "ActivityGroup", F.expr("try_cast(NaceVersion as int)").alias("__v"))
+    order = [*desc_int_nulls_last(F.col("__v")), F.col("Classification").asc_nulls_last(), F.col("_seq")]
+    ranked = rank_within(a, "EntityNumber", order)
+    ranked = nace_label_by_version(ranked, labels, out="nace_label")
+    ranked = decode_exact(ranked, labels, {"Classification": ("Classification", "classification_label"),
+                                           "ActivityGroup": ("ActivityGroup", "group_label")})
+    return ranked.select("_seq", "EntityNumber", "rank", "NaceCode", "nace_label", "classification_label",
+                         "group_label")
 
 
 def establishment_listing(establishment: DataFrame, address: DataFrame, n: int = 20) -> DataFrame:

@@ -111,3 +111,15 @@ def test_best_pick_independent_of_partitioning(spark):
     a = best_per_key(df, ["k"], [F.col("_seq")], ["v"]).orderBy("k").collect()
     b = best_per_key(df.repartition(13), ["k"], [F.col("_seq")], ["v"]).orderBy("k").collect()
     assert a == b and a[0].v == "v0"
+
+
+def test_rank_within_hot_key_matches_row_number(spark):
+    from pyspark.sql import Window
+    from regfin.operators.common import rank_within
+    df = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
+        (F.col("id") % 11).alias("v"), F.col("id").alias("_seq"))
+    order = [F.col("v").desc(), F.col("_seq")]
+    got = rank_within(df, "k", order, partitions=16).select("_seq", "rank")
+    want = df.select("_seq", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("rank"))
+    assert sorted(got.collect()) == sorted(want.collect())
