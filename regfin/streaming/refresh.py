@@ -2,10 +2,11 @@
 
 Each micro-batch:
 
-1. stores its lines under ``lines/batch=<id>`` (overwrite, so a replayed
-   batch rewrites the same folder);
+1. stores its lines under ``lines/batch=<id>/bucket=<hash bucket>``
+   (overwrite, so a replayed batch rewrites the same folder);
 2. recomputes the KPI rows of every enterprise with a new file from all its
-   lines landed up to that batch, and stores them under ``kpis/batch=<id>``.
+   lines landed up to that batch (reading only the touched buckets), and
+   stores them under ``kpis/batch=<id>``.
 
 The current history of an enterprise is its rows from the latest batch that
 touched it, so each batch writes only what it changed, a replay changes
@@ -26,16 +27,30 @@ LINE_SCHEMA = StructType([
     StructField("key", StringType()), StructField("value", StringType())])
 
 
+# Lines are stored per batch and per enterprise-hash bucket, so a batch
+# re-reads only the buckets of the enterprises it touched.
+BUCKETS = 64
+
+
 def _enterprise_of(path_col) -> F.Column:
     return F.regexp_extract(path_col, fin.FILING_PATH, 1)
 
 
+def _bucket(enterprise) -> F.Column:
+    return F.pmod(F.xxhash64(enterprise), F.lit(BUCKETS)).cast("int")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake: str) -> None:
     lines_root = f"{lake}/lines"
-    batch.write.mode("overwrite").parquet(f"{lines_root}/batch={batch_id}")
+    stored = batch.withColumn("bucket", _bucket(_enterprise_of(F.col("file_path"))))
+    stored.write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_root}/batch={batch_id}")
     touched = (batch.select(_enterprise_of(F.col("file_path")).alias("enterprise_number"))
                .filter(F.col("enterprise_number") != "").distinct())
-    landed = (spark.read.parquet(lines_root).filter(F.col("batch") <= batch_id)
+    # At most BUCKETS small integers: the folders to re-read for this batch.
+    buckets = [r["bucket"] for r in touched.select(_bucket(F.col("enterprise_number")).alias("bucket"))
+               .distinct().collect()]
+    landed = (spark.read.parquet(lines_root)
+              .filter((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
               .withColumn("enterprise_number", _enterprise_of(F.col("file_path"))))
     mine = landed.join(touched, "enterprise_number", "left_semi").select(*LINE_SCHEMA.fieldNames())
     kpis = fin.gold_kpis(mine).select(*fin.BUILD_COLUMNS)
