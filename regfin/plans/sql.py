@@ -268,3 +268,24 @@ changed AS (
   FROM state s JOIN (SELECT enterprise_number, count(*) AS live_count FROM eligible GROUP BY 1) l
     USING (enterprise_number)
   WHERE s.status = 'done' AND l.live_count > s.filings_count)"""
+
+# ----------------------------------------------------------------- JSON pages
+
+
+def json_elements_cte(name: str, source: str, members: tuple[str, ...]) -> str:
+    """Elements of the latest status-200 fetch of each (enterprise, page) of a
+    source: the body list itself, else the first member present of an object;
+    ``s`` is the element, ``i`` its 1-based position in the page."""
+    member_cases = " ".join(f"WHEN json_exists(body, '$.{m}') THEN json_extract(body, '$.{m}[*]')" for m in members)
+    return f"""{name}_pages AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY enterprise_number, page ORDER BY fetched_at DESC) AS rn
+                 FROM landed_pages WHERE source = '{source}' AND status = 200)
+  WHERE rn = 1 AND body IS NOT NULL AND json_valid(body)),
+{name}_lists AS (
+  SELECT enterprise_number, page,
+         CASE WHEN ltrim(body) LIKE '[%' THEN json_extract(body, '$[*]')
+              WHEN ltrim(body) LIKE '{{%' THEN CASE {member_cases} END END AS l
+  FROM {name}_pages),
+{name} AS (
+  SELECT enterprise_number, page, unnest(l) AS s, generate_subscripts(l, 1) AS i FROM {name}_lists
+  WHERE l IS NOT NULL)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from regfin.plans import builds, collection, financials, profiles, registry, stats
+from regfin.plans import builds, collection, extraction, financials, profiles, registry, stats
 from tests.oracle import assert_same
 
 CASES = [
@@ -31,6 +31,8 @@ CASES = [
     (collection, "eligible_deposits"), (collection, "missing_filings"), (collection, "detect_new_filings"),
     (collection, "recount_filings"), (collection, "refresh_financials"), (collection, "yearly_refresh"),
     (collection, "collection_coverage"),
+    (extraction, "statute_listing"), (extraction, "one_filing_per_year"), (extraction, "completed_statutes"),
+    (extraction, "document_manifest"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
