@@ -290,6 +290,25 @@ def collection_progress(spark: SparkSession, root: str) -> DataFrame:
     return col.collection_progress(cohort_state(spark, root), histories, t.filing_lines.select("file_path"))
 
 
+COLLECTION_PROGRESS_SQL = f"""WITH {COHORT_WITH},
+{sql.FOLD_CTE},
+{sql.GOLD_WITH},
+cs AS (
+  SELECT c.enterprise_number,
+         coalesce(CASE WHEN f.status = 'in_progress' THEN 'failed' ELSE f.status END, 'pending') AS status,
+         coalesce(f.done_count, 0) AS filings_count
+  FROM cohort c LEFT JOIN fold f USING (enterprise_number))
+SELECT count(*) FILTER (WHERE status = 'pending') AS pending,
+       count(*) FILTER (WHERE status = 'in_progress') AS in_progress,
+       count(*) FILTER (WHERE status = 'done') AS done, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) AS total, CAST(coalesce(sum(filings_count), 0) AS BIGINT) AS filings,
+       CASE WHEN count(*) > 0 THEN round(count(*) FILTER (WHERE status = 'done') * 100.0 / count(*), 1)
+            ELSE 0.0 END AS pct_done,
+       (SELECT count(DISTINCT enterprise_number) FROM gold) AS histories,
+       (SELECT count(DISTINCT file_path) FROM filing_lines) AS files
+FROM cs"""
+
+
 def recent_completions(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """The most recently completed enterprises with their cohort name."""
     t = Tables(spark, root)

@@ -78,6 +78,13 @@ def financial_history(spark: SparkSession, root: str) -> DataFrame:
     return fin.financial_history(gold(spark, root))
 
 
+FINANCIAL_HISTORY_SQL = f"""WITH {sql.GOLD_WITH}
+SELECT enterprise_number, CAST(count(*) AS INTEGER) AS n_filings,
+       list({{'year': year, 'reference': reference, 'ca': ca, 'ebitda': ebitda, 'resultat_net': resultat_net,
+              'roe_pct': roe_pct}} ORDER BY year DESC, reference) AS years
+FROM gold GROUP BY enterprise_number"""
+
+
 def margin_trends(spark: SparkSession, root: str) -> DataFrame:
     """Margins at one decimal, net debt and revenue growth per enterprise and year."""
     return fin.margin_trends(fin.summary_kpis(fin.filing_values(_lines(spark, root))))

@@ -317,6 +317,35 @@ def search_inputs(t: Tables):
     return ent, status_form, addr, nace
 
 
+def _padded_label_sql(col: str, cat: str) -> str:
+    padded = f"(CASE WHEN length({col}) < 3 THEN lpad({col}, 3, '0') ELSE {col} END)"
+    return (f"coalesce((SELECT label FROM lab WHERE Category = '{cat}' AND Code = {col}), "
+            f"(SELECT label FROM lab WHERE Category = '{cat}' AND Code = {padded}))")
+
+
+SEARCH_COMPANIES_SQL = f"""WITH {sql.LABELS_CTE}, {sql.ENT_CTE}, {sql.names_cte('n', {'001': 'name'})},
+{sql.rego_cte('r')}, {DEDUP_ACTIVITIES_CTE},
+hits AS (
+  SELECT EnterpriseNumber FROM ent
+  WHERE EnterpriseNumber IN (SELECT {ck('EntityNumber')} FROM denomination
+                             WHERE contains(lower(Denomination), '{SEARCH_DEFAULT.lower()}'))
+  ORDER BY EnterpriseNumber LIMIT 20),
+labelled AS (
+  SELECT d.EntityNumber, d.first_seq, coalesce(v.label, g.label) AS label FROM dedup d
+  LEFT JOIN lab v ON v.Category = 'Nace' || d.NaceVersion AND v.Code = d.NaceCode
+  LEFT JOIN lab g ON g.Category = 'NaceCode' AND g.Code = d.NaceCode),
+nace AS (
+  SELECT EntityNumber, list(label ORDER BY first_seq) FILTER (WHERE coalesce(label, '') <> '') AS l
+  FROM labelled GROUP BY EntityNumber)
+SELECT h.EnterpriseNumber, n.name, coalesce({_padded_label_sql('e.Status', 'Status')}, e.Status) AS status,
+       {_padded_label_sql('e.JuridicalForm', 'JuridicalForm')} AS form, r.Commune AS city, r.CodePostal AS zip,
+       coalesce(x.l[1:2], []) AS nace
+FROM hits h JOIN ent e USING (EnterpriseNumber)
+LEFT JOIN n ON n.EntityNumber = h.EnterpriseNumber
+LEFT JOIN r ON r.EntityNumber = h.EnterpriseNumber
+LEFT JOIN nace x ON x.EntityNumber = h.EnterpriseNumber"""
+
+
 def search_companies(spark: SparkSession, root: str, q: str = SEARCH_DEFAULT) -> DataFrame:
     """Company search by number prefix or literal name text; first 20 hits."""
     t = Tables(spark, root)

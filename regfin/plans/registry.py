@@ -236,6 +236,12 @@ def layer_inventory(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+LAYER_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+    f"CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{name}') AS INTEGER) AS column_count"
+    for name in REGISTER_TABLES)
+
+
 def sector_cohort_flat(spark: SparkSession, root: str, nace_codes=clean.HOTEL_NACE,
                        excluded_forms=clean.EXCLUDED_FORMS) -> DataFrame:
     """Active enterprises of a NACE code set with a non-excluded legal form."""

@@ -37,6 +37,15 @@ def establishment_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats.establishment_stats(site_profiles(Tables(spark, root)))
 
 
+ESTABLISHMENT_STATS_SQL = f"""WITH {ESTABLISHMENT_PROFILE_CTE}
+SELECT EnterpriseNumber, NomEntrepriseParent, count(*) AS NbEtablissements,
+       list({{'EstablishmentNumber': EstablishmentNumber, 'EstabCodePostal': EstabCodePostal,
+              'EstabCommune': EstabCommune, 'EstabRue': EstabRue}}
+            ORDER BY EstablishmentNumber NULLS FIRST, EstabCodePostal NULLS FIRST, EstabCommune NULLS FIRST,
+                     EstabRue NULLS FIRST) AS ListeEtablissements
+FROM est_profile GROUP BY EnterpriseNumber, NomEntrepriseParent"""
+
+
 def geo_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per postcode and town: distinct enterprises and main activity codes."""
     return stats.geo_stats(full_profile(Tables(spark, root)))

@@ -37,7 +37,9 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # Structs come back as dicts from one engine and as rows from the other:
+        # compare field values in field order.
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC") if v.tzinfo else v.tz_localize("UTC")).isoformat()
     if isinstance(v, datetime.datetime):
