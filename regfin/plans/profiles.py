@@ -250,12 +250,27 @@ def nest_children(spark: SparkSession, root: str) -> DataFrame:
                          *profiles.CHILD_TABLES)
 
 
-NEST_CHILDREN_SQL = f"""WITH {sql.ENT_CTE}
-SELECT e.EnterpriseNumber, e.Status,
-       {', '.join(f"CAST(coalesce((SELECT count(*) FROM {tbl} c WHERE {ck('c.EntityNumber')} = e.EnterpriseNumber), 0) AS INTEGER) AS n_{field}"
-                  for field, tbl in (("denominations", "denomination"), ("addresses", "address"),
-                                     ("activities", "activity"), ("contacts", "contact")))}
-FROM ent e"""
+_CHILD_SOURCES = (("denominations", "denomination", ("Language", "TypeOfDenomination", "Denomination")),
+                  ("addresses", "address", ("TypeOfAddress", "CountryNL", "CountryFR", "Zipcode", "MunicipalityNL",
+                                            "MunicipalityFR", "StreetNL", "StreetFR", "HouseNumber", "Box",
+                                            "ExtraAddressInfo", "DateStrikingOff")),
+                  ("activities", "activity", ("ActivityGroup", "NaceVersion", "NaceCode", "Classification")),
+                  ("contacts", "contact", ("EntityContact", "ContactType", "Value")))
+
+
+def _child_list_cte(field: str, table: str, cols) -> str:
+    fields = ", ".join([f"'_seq': _seq"] + [f"'{c}': {c}" for c in cols])
+    return (f"{field}_l AS (SELECT {ck('EntityNumber')} AS EntityNumber, list({{{fields}}} ORDER BY _seq) AS l "
+            f"FROM {table} GROUP BY 1)")
+
+
+NEST_CHILDREN_SQL = (
+    f"WITH {sql.ENT_CTE},\n" + ",\n".join(_child_list_cte(f, t, c) for f, t, c in _CHILD_SOURCES) + "\n"
+    + "SELECT e.EnterpriseNumber, e.Status, "
+    + ", ".join(f"CAST(coalesce(len({f}_l.l), 0) AS INTEGER) AS n_{f}" for f, _, _ in _CHILD_SOURCES) + ", "
+    + ", ".join(f"coalesce({f}_l.l, []) AS {f}" for f, _, _ in _CHILD_SOURCES)
+    + "\nFROM ent e "
+    + " ".join(f"LEFT JOIN {f}_l ON {f}_l.EntityNumber = e.EnterpriseNumber" for f, _, _ in _CHILD_SOURCES))
 
 
 def document_tables(t: Tables) -> DataFrame:

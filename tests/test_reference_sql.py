@@ -33,7 +33,8 @@ CASES = [
     (collection, "collection_coverage"),
     (extraction, "statute_listing"), (extraction, "one_filing_per_year"), (extraction, "completed_statutes"),
     (extraction, "document_manifest"), (registry, "layer_inventory"), (stats, "establishment_stats"),
-    (financials, "financial_history"), (profiles, "search_companies"), (collection, "collection_progress"),
+    (financials, "financial_history"), (profiles, "search_companies"),
+    (profiles, "nest_children"), (collection, "collection_progress"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
