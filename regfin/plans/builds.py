@@ -2,12 +2,14 @@
 document exports and the filing KPI build.
 
 Each job writes its tables into a lake folder (by default a fresh folder
-under the session's checkpoint root), counts rows while writing with an
+under the session's checkpoint root), submits the independent table writes
+of a layer as concurrent jobs, counts rows while writing with an
 ``Observation`` instead of a second pass, and reports one row per table.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +33,14 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def _concurrently(write, names: list[str]) -> list[tuple]:
+    """Run independent table writes as concurrent Spark jobs (one driver
+    thread each), so small tables do not leave the cluster idle; results come
+    back in the order of ``names``."""
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return list(pool.map(write, names))
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -43,15 +53,16 @@ def bronze_ingest(spark: SparkSession, root: str, lake: str | None = None, at: d
     lake = lake or work_dir(spark, "lake")
     at = at or datetime.now()
     t = Tables(spark, root)
-    report = []
-    for name in tables:
+
+    def load(name: str) -> tuple:
         try:
             df = normalize_ids(getattr(t, name), KEY_COLUMNS)
             df = layers.add_lineage(df, "bronze", source=name, at=at)
-            n = _write_counted(df, layers.layer_path(lake, "bronze", name))
-            report.append((name, n, "ok"))
+            return name, _write_counted(df, layers.layer_path(lake, "bronze", name)), "ok"
         except Exception:
-            report.append((name, 0, "failed"))
+            return name, 0, "failed"
+
+    report = _concurrently(load, list(tables))
     return _report(spark, report, "table_name string, rows bigint, status string")
 
 
@@ -80,10 +91,9 @@ def silver_build(spark: SparkSession, root: str, lake: str | None = None, at: da
         "all_activities": profiles.all_activities(b.activity, b.denomination, labels),
         "branch_profile": profiles.branch_profile(b.branch, b.enterprise, b.denomination, labels),
     }
-    report = []
-    for name, df in built.items():
-        n = _write_counted(layers.add_lineage(df, "silver", at=at), layers.layer_path(lake, "silver", name))
-        report.append((name, n))
+    report = _concurrently(
+        lambda name: (name, _write_counted(layers.add_lineage(built[name], "silver", at=at),
+                                           layers.layer_path(lake, "silver", name))), list(built))
     return _report(spark, report, "table_name string, rows bigint")
 
 
@@ -102,10 +112,9 @@ def gold_build(spark: SparkSession, root: str, lake: str | None = None, at: date
         "establishment_stats": stats.establishment_stats(s.establishment_profile),
         "geo_stats": stats.geo_stats(profile),
     }
-    report = []
-    for name, df in built.items():
-        n = _write_counted(layers.add_lineage(df, "gold", at=at), layers.layer_path(lake, "gold", name))
-        report.append((name, n))
+    report = _concurrently(
+        lambda name: (name, _write_counted(layers.add_lineage(built[name], "gold", at=at),
+                                           layers.layer_path(lake, "gold", name))), list(built))
     return _report(spark, report, "table_name string, rows bigint")
 
 
@@ -148,13 +157,13 @@ def document_export(spark: SparkSession, root: str, out: str | None = None, comp
         "companies": directory.orderBy("EnterpriseNumber").limit(company_cap),
         "sites": sites.orderBy(F.col("NbEtablissements").desc(), F.col("EnterpriseNumber").asc()).limit(site_cap),
     }
-    report = []
-    for name, df in exports.items():
+    def export(name: str) -> tuple:
         obs = Observation()
-        (_blank_strings(df).observe(obs, F.count(F.lit(1)).alias("rows"))
+        (_blank_strings(exports[name]).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").json(f"{out}/{name}"))
-        report.append((name, int(obs.get["rows"])))
-    return _report(spark, report, "collection string, documents bigint")
+        return name, int(obs.get["rows"])
+
+    return _report(spark, _concurrently(export, list(exports)), "collection string, documents bigint")
 
 
 def filing_kpi_build(spark: SparkSession, root: str, lake: str | None = None, at: datetime | None = None
