@@ -27,11 +27,6 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return picked.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in cols])
 
 
-def nulls_last_int(c: Column) -> list[Column]:
-    """Sort keys for an integer column ascending with NULLs last."""
-    return [F.when(c.isNull(), 1).otherwise(0), F.coalesce(c, F.lit(0))]
-
-
 def desc_int_nulls_last(c: Column) -> list[Column]:
     """Sort keys for an integer column descending with NULLs last."""
     return [F.when(c.isNull(), 1).otherwise(0), F.coalesce(-c, F.lit(0))]

@@ -23,8 +23,6 @@ OFFICER_KEYWORDS = ("fonct", "mandataire", "bestuurder", "kwaliteit")
 LINK_KEYWORDS = ("lien", "link", "verbinding", "relat")
 GAZETTE_HOST = "https://www.ejustice.just.fgov.be"
 
-PAGE_COLS = ("enterprise_number", "source", "page", "status", "body", "fetched_at")
-
 
 def latest_pages(pages: DataFrame, source: str, ok_only: bool = False) -> DataFrame:
     """One row per (enterprise, page) of a source: its latest fetch (exact

@@ -92,7 +92,3 @@ TOP_SECTORS_SQL = f"""WITH {ACTIVITY_STATS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY NbEntreprises DESC, NaceCode) AS INTEGER) AS rank, NaceCode,
        substr(coalesce(DescriptionNace, NaceCode), 1, 50) AS label, NbEntreprises
 FROM act_stats ORDER BY NbEntreprises DESC, NaceCode LIMIT 15"""
-
-ESTABLISHMENT_COUNTS_SQL = f"""WITH {ESTABLISHMENT_PROFILE_CTE}
-SELECT EnterpriseNumber, NomEntrepriseParent, count(*) AS NbEtablissements
-FROM est_profile GROUP BY 1, 2"""

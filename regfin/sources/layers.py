@@ -2,15 +2,16 @@
 
 A job cannot overwrite the files it is reading, so tables that are updated
 in place (state, histories) are kept as numbered versions
-``<table>/v=<n>``; a version counts once its ``_SUCCESS`` marker exists, and
-readers take the newest such version.
+``<table>/data/v=<n>``. A version counts once its commit row
+``<table>/commits/v=<n>`` exists, which is written after the data, and readers
+take the newest committed version.
 """
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,34 +43,37 @@ def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(layer_path(root, layer, name))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/data/v={version:08d}"
 
 
-def list_versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed version numbers of a versioned table, ascending."""
-    fs, p, jvm = _hadoop_fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+def _commit_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/commits/v={version:08d}"
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v={version:08d}"
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def list_versions(spark: SparkSession, table: str) -> list[int]:
+    """Committed version numbers of a versioned table, ascending (one small
+    row per version, so the list is as long as the number of updates)."""
+    commits = _read_or_none(spark, f"{table.rstrip('/')}/commits")
+    if commits is None:
+        return []
+    return sorted(r["version"] for r in commits.select("version").distinct().collect())
 
 
 def write_version(df: DataFrame, table: str, version: int) -> str:
-    """Write (or rewrite, idempotently) one version of a versioned table."""
+    """Write (or rewrite, idempotently) one version, then commit it: the
+    commit row is written only after the data write has finished."""
     path = version_path(table, version)
     df.write.mode("overwrite").parquet(path)
+    df.sparkSession.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
+        _commit_path(table, version))
     return path
 
 
@@ -85,18 +89,5 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
+    """Whether a Parquet table (or folder of tables) can be read at ``path``."""
+    return _read_or_none(spark, path) is not None
