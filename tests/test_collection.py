@@ -105,3 +105,42 @@ def test_refresh_stream_equals_rebuild(spark, sf01):
     after = refresh_stream.refresh_stream(spark, landing, lake, ckpt)
     want2 = fin.gold_kpis(lines.unionByName(extra)).select(*fin.BUILD_COLUMNS)
     assert sorted(after.collect()) == sorted(want2.collect())
+
+
+def deposit_pages(spark, items, enterprise="0123456789", fetched=T0):
+    import json
+    body = json.dumps({"totalElements": len(items), "content": items})
+    return spark.createDataFrame([(enterprise, "deposits", 1, 200, body, fetched)],
+                                 "enterprise_number string, source string, page int, status int, body string, "
+                                 "fetched_at timestamp")
+
+
+def test_eligibility_edge_cases(spark):
+    items = [
+        {"id": "a", "reference": "2024-1", "periodEndDate": "2023-12-31", "periodEndDateYear": 2023,
+         "depositDate": "2024-05-01", "migration": False},
+        {"id": "b", "reference": "2022-1", "periodEndDate": "2021-12-31", "periodEndDateYear": None,
+         "depositDate": "2022-05-01", "migration": None},
+        {"id": "c", "reference": "2021-1", "periodEndDate": "2020-12-31", "periodEndDateYear": 2020,
+         "depositDate": "2021-05-01", "migration": False},
+        {"id": "d", "reference": "2023-9", "periodEndDate": "2022-12-31", "periodEndDateYear": 2022,
+         "depositDate": "2023-05-01", "migration": True},
+        {"id": "e", "reference": None, "periodEndDate": "??", "depositDate": "2019-01-01"},
+        {"id": "f", "periodEndDate": "2024-12-31", "depositDate": "2025-05-01"}]
+    cat = col.deposit_catalog(deposit_pages(spark, items))
+    # Period end dates are compared as text, so the unreadable "??" sorts first.
+    assert [r.id for r in cat.orderBy("rank").collect()] == ["e", "f", "a", "d", "b", "c"]
+    elig = {(r.reference, r.year) for r in col.eligible_deposits(cat).collect()}
+    assert elig == {("2024-1", 2023), ("2022-1", 2021), ("f", 2024)}
+    landed = spark.createDataFrame([("filings/0123456789/2023/2024-1.csv",)], "file_path string")
+    missing = {r.target_path for r in col.missing_filings(col.eligible_deposits(cat), landed).collect()}
+    assert missing == {"filings/0123456789/2021/2022-1.csv", "filings/0123456789/2024/f.csv"}
+
+
+def test_replaced_reference_is_missing_though_count_is_unchanged(spark):
+    items = [{"id": "x", "reference": "2025-2", "periodEndDate": "2024-12-31", "periodEndDateYear": 2024}]
+    elig = col.eligible_deposits(col.deposit_catalog(deposit_pages(spark, items)))
+    state = log(spark, [(1, "0123456789", "done", 1, None, T0)])
+    assert col.detect_new_filings(col.collection_state(state), elig).count() == 0
+    landed = spark.createDataFrame([("filings/0123456789/2024/2025-1.csv",)], "file_path string")
+    assert [r.reference for r in col.missing_filings(elig, landed).collect()] == ["2025-2"]
