@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regfin.functions import html
-from regfin.operators.common import best_per_key, language_rank
+from regfin.operators.common import best_per_key, language_rank, rank_within
 from regfin.operators.collection import eligible_deposits
 
 OFFICER_KEYWORDS = ("fonct", "mandataire", "bestuurder", "kwaliteit")
@@ -168,9 +168,9 @@ def statute_listing(pages: DataFrame) -> DataFrame:
     p = latest_pages(pages, "statutes", ok_only=True)
     recs = p.select("enterprise_number", "page",
                     F.posexplode(json_records(F.col("body"), STATUTE_ITEM, ["statutes", "items"])).alias("pos", "s"))
-    w = Window.partitionBy("enterprise_number").orderBy("page", "pos")
-    return recs.select(
-        "enterprise_number", F.row_number().over(w).cast("int").alias("position"),
+    ranked = rank_within(recs, "enterprise_number", [F.col("page"), F.col("pos")], rank_col="position")
+    return ranked.select(
+        "enterprise_number", "position",
         F.coalesce("s.date", "s.depositDate").alias("date"), F.coalesce("s.type", "s.documentType").alias("type"),
         F.coalesce("s.description", "s.title", F.lit("N/A")).alias("description"),
         F.coalesce("s.url", "s.documentUrl", F.lit("")).alias("url"))

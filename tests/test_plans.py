@@ -83,3 +83,16 @@ def test_hot_parent_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_site_listing_limits_before_shuffle(spark, sf001):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(profile_plans.establishment_listing(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange hashpartitioning" in line]
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    # A group limit both after and before the exchange on the parent key.
+    assert len(limits) == 2 and "Exchange" in lines[limits[0] + 1]
