@@ -24,6 +24,7 @@ from regfin.plans.profiles import DIRECTORY_CTE, ESTABLISHMENT_PROFILE_CTE
 from regfin.plans.stats import ACTIVITY_STATS_CTE
 from regfin.session import work_dir
 from regfin.sources import layers
+from regfin.sources.registry import read_registry
 from regfin.sources.tables import KEY_COLUMNS, REGISTER_TABLES, Tables
 
 
@@ -46,17 +47,24 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, root: str, lake: str | None = None, at: datetime | None = None,
-                  tables=REGISTER_TABLES) -> DataFrame:
+                  tables=REGISTER_TABLES, csv: bool = False) -> DataFrame:
     """Raw layer: each register table with clean keys (branch ``Id`` kept),
-    ``_bronze_source`` and ``_bronze_loaded_at``; every row kept. A failing
+    ``_bronze_source`` and ``_bronze_loaded_at``; every row kept. ``root``
+    holds ``<table>.parquet`` tables, or with ``csv`` one folder of header CSV
+    files per table (read as text, source order kept in ``_seq``). A failing
     table is reported and the others still load."""
     lake = lake or work_dir(spark, "lake")
     at = at or datetime.now()
     t = Tables(spark, root)
 
+    def source(name: str) -> DataFrame:
+        if csv:
+            return read_registry(spark, f"{root.rstrip('/')}/{name}", name).drop("_source")
+        return getattr(t, name)
+
     def load(name: str) -> tuple:
         try:
-            df = normalize_ids(getattr(t, name), KEY_COLUMNS)
+            df = normalize_ids(source(name), KEY_COLUMNS)
             df = layers.add_lineage(df, "bronze", source=name, at=at)
             return name, _write_counted(df, layers.layer_path(lake, "bronze", name)), "ok"
         except Exception:

@@ -67,3 +67,45 @@ def test_versions_commit_after_data(spark):
     assert layers.read_latest(spark, table, before=1).collect()[0].x == 1
     layers.write_version(spark.createDataFrame([(5,)], "x int"), table, 1)
     assert layers.read_latest(spark, table).collect()[0].x == 5
+
+
+def test_filing_tree_round_trip(spark, sf001):
+    from regfin.sources.filings import read_filing_tree
+    lines = spark.read.parquet(f"{sf001}/filing_lines.parquet").filter(F.col("key").isNotNull())
+    rows = lines.collect()
+    base = tempfile.mkdtemp(prefix="run-tree-", dir="/tmp")
+    files: dict[str, list] = {}
+    for r in rows:
+        files.setdefault(r.file_path, []).append(r)
+
+    def q(v):
+        return '"' + v.replace('"', '""') + '"'
+
+    for path, rs in files.items():
+        target = os.path.join(base, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        by_line = {r.line_no: r for r in rs}
+        with open(target, "w", encoding="utf-8") as fh:
+            for n in range(1, max(by_line) + 1):
+                r = by_line.get(n)
+                fh.write("\n" if r is None else f"{q(r.key)},{q(r.value or '')}\n")
+    got = read_filing_tree(spark, base)
+    want = lines.select("file_path", "line_no", "key", F.coalesce("value", F.lit("")).alias("value"))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_bronze_from_csv_folder(spark, sf001):
+    from regfin.plans.builds import bronze_ingest
+    from regfin.sources.registry import REGISTER_COLUMNS
+    base = tempfile.mkdtemp(prefix="run-bronze-csv-", dir="/tmp")
+    for name in ("enterprise", "meta"):
+        df = spark.read.parquet(f"{sf001}/{name}.parquet").select(*REGISTER_COLUMNS[name])
+        (df.coalesce(1).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(base, name)))
+    report = {r.table_name: (r.rows, r.status) for r in
+              bronze_ingest(spark, base, os.path.join(base, "lake"), tables=("enterprise", "meta", "codes"),
+                            csv=True).collect()}
+    n = spark.read.parquet(f"{sf001}/enterprise.parquet").count()
+    assert report["enterprise"] == (n, "ok") and report["meta"] == (5, "ok")
+    assert report["codes"] == (0, "failed")  # no such folder: reported, the others still load
