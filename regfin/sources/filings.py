@@ -29,8 +29,14 @@ def read_filing_tree(spark: SparkSession, root: str) -> DataFrame:
     not a key/value pair keeps NULL key and value."""
     base = root.rstrip("/")
     files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-             .text(base, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("text")))
+             .text(base, wholetext=True))
+    return lines_of_files(files)
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Filing lines from whole-file text rows (``value`` plus the file
+    metadata column), in batch or in a stream."""
+    files = files.select(F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("text"))
     rel = F.regexp_extract("abs_path", r"(filings/.*)$", 1)
     lines = files.select(F.when(rel != "", rel).otherwise(F.col("abs_path")).alias("file_path"),
                          F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("i", "line"))

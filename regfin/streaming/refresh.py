@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from regfin.operators import financials as fin
 from regfin.sources import layers
+from regfin.sources.filings import lines_of_files
 
 LINE_SCHEMA = StructType([
     StructField("file_path", StringType()), StructField("line_no", IntegerType()),
@@ -65,13 +66,21 @@ def current_history(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def refresh_stream(spark: SparkSession, landing: str, lake: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, csv_files: bool = False) -> DataFrame:
     """Process every file landed so far (``availableNow``) and return the
-    current history rows."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    current history rows. ``landing`` holds Parquet files of filing lines,
+    or with ``csv_files`` the landed filing CSVs themselves
+    (``filings/<enterprise>/<year>/<reference>.csv``), each read whole."""
+    if csv_files:
+        reader = spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = lines_of_files(reader.text(landing, wholetext=True))
+    else:
+        reader = spark.readStream.schema(LINE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(landing)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, lake))
              .option("checkpointLocation", checkpoint)

@@ -144,3 +144,28 @@ def test_replaced_reference_is_missing_though_count_is_unchanged(spark):
     assert col.detect_new_filings(col.collection_state(state), elig).count() == 0
     landed = spark.createDataFrame([("filings/0123456789/2024/2025-1.csv",)], "file_path string")
     assert [r.reference for r in col.missing_filings(elig, landed).collect()] == ["2025-2"]
+
+
+def test_refresh_stream_over_landed_csv_files(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/filing_lines.parquet").filter(F.col("key").isNotNull())
+    base = tempfile.mkdtemp(prefix="run-test-csvstream-", dir="/tmp")
+    landing = os.path.join(base, "landing")
+    by_file: dict = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_path, {})[r.line_no] = r
+
+    def q(v):
+        return '"' + v.replace('"', '""') + '"'
+
+    for path, rows in by_file.items():
+        target = os.path.join(landing, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as fh:
+            for n in range(1, max(rows) + 1):
+                r = rows.get(n)
+                fh.write("\n" if r is None else f"{q(r.key)},{q(r.value or '')}\n")
+    got = refresh_stream.refresh_stream(spark, landing, os.path.join(base, "lake"), os.path.join(base, "ckpt"),
+                                        max_files_per_trigger=50, csv_files=True)
+    as_written = lines.withColumn("value", F.coalesce("value", F.lit("")))
+    want = fin.gold_kpis(as_written).select(*fin.BUILD_COLUMNS)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
