@@ -38,8 +38,10 @@ def read_registry(spark: SparkSession, path: str, table: str, lenient: bool = Fa
     Quote and escape are both ``"``. With ``lenient``, lines with more fields
     than the layout are skipped (an extra overflow column catches them) and a
     literal ``NA`` stays text. A ``_seq`` column numbers lines in scan order:
-    increasing within each file split, and ``_source`` keeps the file and
-    split start for a total file order.
+    for one file per table (the register's layout) its splits are scanned in
+    file order, so ``_seq`` follows the file; with several files the order
+    across files follows the scan, and ``_source`` (file, split start) is kept
+    so a total file order can still be rebuilt.
     """
     reader = (spark.read.schema(register_schema(table, overflow=lenient))
               .option("header", True).option("quote", '"').option("escape", '"')
