@@ -133,9 +133,9 @@ DEPOSIT_ITEM = ("struct<id:string,reference:string,enterpriseNumber:string,perio
 DEPOSIT_PAGE = f"struct<totalElements:string,totalPages:string,number:string,content:array<{DEPOSIT_ITEM}>>"
 
 
-def deposit_catalog(pages: DataFrame) -> DataFrame:
-    """One row per (enterprise, deposit id) from landed catalogue pages,
-    ranked by period end and deposit date descending, then id."""
+def deposit_rows(pages: DataFrame) -> DataFrame:
+    """One row per (enterprise, deposit id) from landed catalogue pages, the
+    latest fetch describing it; no ranking (see :func:`deposit_catalog`)."""
     p = pages.filter((F.col("source") == "deposits") & (F.col("status") == 200) & F.col("body").isNotNull())
     is_object = F.ltrim(F.col("body")).startswith("{")
     parsed = p.filter(is_object).select("enterprise_number", "fetched_at", "page",
@@ -151,10 +151,15 @@ def deposit_catalog(pages: DataFrame) -> DataFrame:
         F.col("d.depositDate").alias("deposit_date"), F.col("d.modelCode").alias("model_code"),
         F.expr("try_cast(d.migration as boolean)").alias("migration"))
     # A deposit seen on several fetches: the latest fetch describes it.
-    one = best_per_key(flat, ["enterprise_number", "id"],
-                       [-F.unix_micros("fetched_at"), F.col("page"), F.col("pos")], cols)
+    return best_per_key(flat, ["enterprise_number", "id"],
+                        [-F.unix_micros("fetched_at"), F.col("page"), F.col("pos")], cols)
+
+
+def deposit_catalog(pages: DataFrame) -> DataFrame:
+    """Deposit rows ranked per enterprise by period end and deposit date
+    descending, then id."""
     order = [F.col("period_end_date").desc_nulls_last(), F.col("deposit_date").desc_nulls_last(), F.col("id")]
-    return rank_within(one, "enterprise_number", order)
+    return rank_within(deposit_rows(pages), "enterprise_number", order)
 
 
 def eligible_deposits(catalog: DataFrame, min_year: int = 2021) -> DataFrame:

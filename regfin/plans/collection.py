@@ -144,7 +144,7 @@ FROM catalog"""
 
 
 def eligible(t: Tables) -> DataFrame:
-    return col.eligible_deposits(catalog(t))
+    return col.eligible_deposits(col.deposit_rows(t.landed_pages))
 
 
 def eligible_deposits(spark: SparkSession, root: str) -> DataFrame:
