@@ -9,7 +9,6 @@ of a layer as concurrent jobs, counts rows while writing with an
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +21,7 @@ from regfin.operators.clean import normalize_ids
 from regfin.plans import sql
 from regfin.plans.profiles import DIRECTORY_CTE, ESTABLISHMENT_PROFILE_CTE
 from regfin.plans.stats import ACTIVITY_STATS_CTE
-from regfin.session import work_dir
+from regfin.session import run_concurrently, work_dir
 from regfin.sources import layers
 from regfin.sources.registry import read_registry
 from regfin.sources.tables import KEY_COLUMNS, REGISTER_TABLES, Tables
@@ -35,11 +34,8 @@ def _write_counted(df: DataFrame, path: str) -> int:
 
 
 def _concurrently(write, names: list[str]) -> list[tuple]:
-    """Run independent table writes as concurrent Spark jobs (one driver
-    thread each), so small tables do not leave the cluster idle; results come
-    back in the order of ``names``."""
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        return list(pool.map(write, names))
+    """Independent table writes as concurrent jobs, results in ``names`` order."""
+    return run_concurrently([lambda name=name: write(name) for name in names])
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

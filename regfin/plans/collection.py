@@ -14,7 +14,7 @@ from regfin.operators import profiles, stats
 from regfin.operators.clean import first_enterprises
 from regfin.plans import sql
 from regfin.plans.financials import COHORT_WITH, hotel_cohort_members
-from regfin.session import work_dir
+from regfin.session import run_concurrently, work_dir
 from regfin.sources import layers
 from regfin.sources.tables import Tables
 
@@ -200,18 +200,21 @@ def history_table(spark: SparkSession, lines: DataFrame, table: str, version: in
     return spark.read.parquet(layers.version_path(table, version))
 
 
-def refresh_histories(spark: SparkSession, lines: DataFrame, changed: DataFrame, table: str) -> DataFrame:
+def refresh_histories(spark: SparkSession, lines: DataFrame, changed: DataFrame, table: str,
+                      current: int | None = None) -> DataFrame:
     """Recompute all years of changed enterprises and upsert their histories
-    as a new version; other histories are carried over untouched. Returns the
-    recomputed rows."""
-    current = layers.latest_version(spark, table)
+    as a new version (after ``current``, by default the latest); other
+    histories are carried over untouched. Returns the recomputed rows as
+    written."""
+    current = layers.latest_version(spark, table) if current is None else current
     previous = spark.read.parquet(layers.version_path(table, current))
     touched = lines.withColumn("enterprise_number", F.regexp_extract("file_path", fin.FILING_PATH, 1)).join(
         changed.select("enterprise_number").distinct(), "enterprise_number", "left_semi").drop("enterprise_number")
     rebuilt = fin.financial_history(fin.gold_kpis(touched))
     merged = previous.join(rebuilt.select("enterprise_number"), "enterprise_number", "left_anti").unionByName(rebuilt)
-    layers.write_version(merged, table, current + 1)
-    return rebuilt
+    path = layers.write_version(merged, table, current + 1)
+    return spark.read.parquet(path).join(changed.select("enterprise_number").distinct(), "enterprise_number",
+                                         "left_semi")
 
 
 def refresh_financials(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -244,15 +247,18 @@ def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> D
     elig = eligible(t)
     paths = col.landed_paths(t.filing_lines)
     changed = col.detect_new_filings(state, elig)
-    layers.write_layer(col.missing_filings(elig.join(changed.select("enterprise_number"), "enterprise_number",
-                                                     "left_semi"), paths), lake, "silver", "missing_filings")
+    missing = col.missing_filings(elig.join(changed.select("enterprise_number"), "enterprise_number", "left_semi"),
+                                  paths)
     recount = col.recount_filings(state, changed, elig, paths)
     new_state = col.upsert(state, recount.select("enterprise_number", "filings_count"), "enterprise_number")
-    layers.write_layer(new_state.withColumn("filings_count", F.col("filings_count").cast("int")), lake, "silver",
-                       "collection_state_refreshed")
     table = f"{lake}/gold/financial_history"
-    history_table(spark, t.filing_lines, table, 0)
-    rebuilt = refresh_histories(spark, t.filing_lines, changed, table)
+    # The missing-file list, the recounted state and the base history are independent writes.
+    run_concurrently([
+        lambda: layers.write_layer(missing, lake, "silver", "missing_filings"),
+        lambda: layers.write_layer(new_state.withColumn("filings_count", F.col("filings_count").cast("int")),
+                                   lake, "silver", "collection_state_refreshed"),
+        lambda: history_table(spark, t.filing_lines, table, 0)])
+    rebuilt = refresh_histories(spark, t.filing_lines, changed, table, current=0)
     downloaded = col.landed_deposits(elig, paths).select("enterprise_number").distinct()
     tagged = (state.filter(F.col("status") == "done").select("enterprise_number", F.lit("checked").alias("k"))
               .unionByName(changed.select("enterprise_number", F.lit("changed").alias("k")))

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the jobs are tuned for: adaptive execution re-plans joins from real
 # sizes, coalesces small shuffle partitions and splits skewed ones.
 DEFAULT_CONF = {
@@ -51,3 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/regfin/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions as concurrent jobs (one driver thread
+    each) and return their results in order; an error in a task is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
