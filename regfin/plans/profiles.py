@@ -117,7 +117,8 @@ COMPANY_DIRECTORY_SQL = (f"WITH {DIRECTORY_CTE}\nSELECT EnterpriseNumber, NomPri
 
 
 def general_info(spark: SparkSession, root: str) -> DataFrame:
-    """Fact-sheet header per enterprise."""
+    """Fact-sheet header per enterprise: French and Dutch names, dotted and VAT numbers, address line,
+    main NACE code with its activity-group label, start date and status."""
     t = Tables(spark, root)
     return profiles.general_info(t.enterprise, t.denomination, t.address, t.activity, codes.french_labels(t.codes))
 
@@ -155,7 +156,8 @@ LEFT JOIN main m ON m.EntityNumber = e.EnterpriseNumber"""
 
 
 def legal_info(spark: SparkSession, root: str) -> DataFrame:
-    """Legal facts per enterprise row with decoded labels."""
+    """Legal facts per enterprise row: VAT number and the form, situation, type and status labels
+    (``[code]`` when a code has no label)."""
     t = Tables(spark, root)
     return profiles.legal_info(t.enterprise, codes.french_labels(t.codes))
 
@@ -219,7 +221,8 @@ WHERE r.position <= 20"""
 
 
 def company_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Card summary per enterprise."""
+    """Card summary per enterprise: display name, one-line address, active flag, main activity codes
+    and the first three other codes."""
     t = Tables(spark, root)
     return profiles.company_summary(t.enterprise, t.denomination, t.address, t.activity)
 
@@ -283,7 +286,8 @@ def document_tables(t: Tables) -> DataFrame:
 
 
 def enterprise_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Clean nested enterprise documents."""
+    """Clean nested enterprise documents: ISO start date, status and form labels, the registered
+    address, deduplicated labelled activities and names ordered legal name first, French first."""
     return document_tables(Tables(spark, root))
 
 

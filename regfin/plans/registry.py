@@ -98,7 +98,8 @@ PREFERRED_NAMES_SQL = (f"WITH {sql.names_cte('n', {'001': 'NomPrincipal', '002':
 
 
 def names_by_language(spark: SparkSession, root: str) -> DataFrame:
-    """French and Dutch name per entity."""
+    """French and Dutch name per entity: the legal name in that language, else any name in it, else
+    ``N/A``."""
     return select.names_by_language(Tables(spark, root).denomination)
 
 
@@ -176,7 +177,7 @@ CONTACT_PIVOT_SQL = f"WITH {sql.CONTACT_CTE}\nSELECT * FROM contacts"
 
 
 def address_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One printable address line per entity."""
+    """One printable address line per entity from its registered office, else its first address."""
     return profiles.address_lines(Tables(spark, root).address)
 
 
