@@ -102,3 +102,10 @@ def test_history_orders_years_and_keeps_all(spark):
     h = fin.financial_history(df).collect()[0]
     assert h["n_filings"] == 3
     assert [(y["year"], y["reference"]) for y in h["years"]] == [(2023, "a"), (2022, "a"), (2022, "b")]
+
+
+def test_rounding_ties_go_away_from_zero(spark):
+    # 1 / 800 * 100 = 0.125 exactly: half away from zero gives 0.13 (and -0.13).
+    pos = one(fin.gold_kpis(lines(spark, [("9904", "1"), ("10/15", "800")])))
+    neg = one(fin.gold_kpis(lines(spark, [("9904", "-1"), ("10/15", "800")])))
+    assert pos["roe_pct"] == 0.13 and neg["roe_pct"] == -0.13

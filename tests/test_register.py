@@ -123,3 +123,14 @@ def test_rank_within_hot_key_matches_row_number(spark):
     got = rank_within(df, "k", order, partitions=16).select("_seq", "rank")
     want = df.select("_seq", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("rank"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_search_keeps_first_twenty_by_number(spark):
+    ent = spark.createDataFrame([(f"0{n:09d}",) for n in range(30, 0, -1)], "EnterpriseNumber string")
+    den = spark.createDataFrame([(f"0{n:09d}", f"Hotel {n}") for n in range(1, 31)],
+                                "EntityNumber string, Denomination string")
+    empty = spark.createDataFrame([], "EnterpriseNumber string, name string, status string, form string")
+    addr = spark.createDataFrame([], "EnterpriseNumber string, city string, zip string")
+    nace = spark.createDataFrame([], "EnterpriseNumber string, nace array<string>")
+    hits = stats.search_companies(ent, den, empty, addr, nace, "hotel")
+    assert sorted(r.EnterpriseNumber for r in hits.collect()) == [f"0{n:09d}" for n in range(1, 21)]
