@@ -58,18 +58,26 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, cols) -> list[tuple]:
-    out = [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
+def _norm_map(v):
+    """A map as sorted (key, value) pairs, from a dict or from a list of pairs."""
+    if v is None:
+        return None
+    items = v.items() if isinstance(v, dict) else [tuple(x) for x in v]
+    return tuple(sorted((k, _norm(x)) for k, x in items))
+
+
+def rows(df: pd.DataFrame, cols, map_cols=()) -> list[tuple]:
+    out = [tuple(_norm_map(r[c]) if c in map_cols else _norm(r[c]) for c in cols) for _, r in df.iterrows()]
     return sorted(out, key=lambda t: repr(t))
 
 
-def assert_same(spark_df, root: str, query: str, cols=None) -> None:
+def assert_same(spark_df, root: str, query: str, cols=None, map_cols=()) -> None:
     got = spark_df.toPandas()
     want = duck(root, query)
     cols = list(cols or want.columns)
     assert set(cols) <= set(got.columns) and set(cols) <= set(want.columns), (
         f"columns differ: {list(got.columns)} vs {list(want.columns)}")
-    g, w = rows(got, cols), rows(want, cols)
+    g, w = rows(got, cols, map_cols), rows(want, cols, map_cols)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     diffs = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

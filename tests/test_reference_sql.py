@@ -45,3 +45,10 @@ def test_plan_matches_sql(spark, request, folder, module, name):
     root = request.getfixturevalue(folder)
     df = getattr(module, name)(spark, root)
     assert_same(df, root, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_filing_values_maps_match_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(financials.filing_values(spark, root), root, financials.FILING_VALUES_SQL,
+                map_cols=("amounts", "texts"))
