@@ -317,3 +317,30 @@ def workforce_kpis(values: DataFrame) -> DataFrame:
                       amount("670/3").alias("income_tax"), amount("70").alias("revenue"))
     per_fte = F.when(F.col("fte") != 0, F.try_divide(F.col("revenue"), F.col("fte")))
     return v.select(*FILING_KEYS, "fte", "payroll", "income_tax", per_fte.alias("revenue_per_fte"))
+
+
+QUANTILES = (0.25, 0.5, 0.75)
+
+
+def sector_quantiles(latest: DataFrame, group: str, metrics: Sequence[str], accuracy: int = 10000) -> DataFrame:
+    """Quartiles of each metric per group with ``percentile_approx``: a
+    mergeable sketch of fixed size per group, so a group holding a large
+    share of the rows is combined map-side like any other aggregate."""
+    aggs = [F.count(F.lit(1)).alias("members")]
+    for m in metrics:
+        q = F.percentile_approx(m, list(QUANTILES), accuracy)
+        aggs += [q[i].alias(f"{m}_{name}") for i, name in enumerate(("q1", "median", "q3"))]
+    return latest.groupBy(group).agg(*aggs)
+
+
+def filing_year_gaps(kpis: DataFrame) -> DataFrame:
+    """Per enterprise: first and last filed year and the years between them
+    without a filing (ascending), which make year-on-year comparisons span
+    more than one year."""
+    years = kpis.groupBy("enterprise_number").agg(F.min("year").alias("first_year"),
+                                                  F.max("year").alias("last_year"),
+                                                  F.array_sort(F.collect_set("year")).alias("_years"))
+    gaps = F.array_except(F.sequence("first_year", "last_year"), F.col("_years"))
+    return years.select("enterprise_number", "first_year", "last_year",
+                        F.size("_years").cast("int").alias("filed_years"), gaps.alias("missing_years"),
+                        F.size(gaps).cast("int").alias("n_missing"))

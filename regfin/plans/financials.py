@@ -288,3 +288,30 @@ SELECT p.NaceCode, nn.DescriptionNace AS label, count(*) AS members, count(l.yea
        round(avg(l.roe_pct), 2) AS avg_roe_pct, count(*) FILTER (WHERE l.resultat_net < 0) AS loss_making
 FROM per_code p LEFT JOIN latest l USING (enterprise_number) LEFT JOIN nace_new nn ON nn.NaceCode = p.NaceCode
 GROUP BY p.NaceCode, nn.DescriptionNace"""
+
+
+def hotel_sector_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel NACE code of the cohort's MAIN codes: members with a filing and
+    the quartiles of their latest net margin and ROE (approximate percentiles)."""
+    cohort = hotel_cohort_members(spark, root)
+    per_code = cohort.select("enterprise_number", F.explode_outer("main_codes").alias("NaceCode"))
+    latest = latest_filing(gold(spark, root).join(cohort.select("enterprise_number"), "enterprise_number",
+                                                  "left_semi"), ["marge_nette_pct", "roe_pct"])
+    return fin.sector_quantiles(per_code.join(latest, "enterprise_number", "inner"), "NaceCode",
+                                ["marge_nette_pct", "roe_pct"])
+
+
+def filing_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per enterprise with filings: first and last filed year and the years
+    in between that have no filing."""
+    return fin.filing_year_gaps(gold(spark, root).select("enterprise_number", "year"))
+
+
+FILING_YEAR_GAPS_SQL = f"""WITH {sql.GOLD_WITH},
+y AS (SELECT enterprise_number, min(year) AS first_year, max(year) AS last_year,
+             list_sort(list_distinct(list(year))) AS years FROM gold GROUP BY enterprise_number)
+SELECT enterprise_number, first_year, last_year, CAST(len(years) AS INTEGER) AS filed_years,
+       list_filter(range(first_year, last_year + 1), lambda x: NOT list_contains(years, x)) AS missing_years,
+       CAST(len(list_filter(range(first_year, last_year + 1), lambda x: NOT list_contains(years, x))) AS INTEGER)
+         AS n_missing
+FROM y"""

@@ -109,3 +109,26 @@ def test_rounding_ties_go_away_from_zero(spark):
     pos = one(fin.gold_kpis(lines(spark, [("9904", "1"), ("10/15", "800")])))
     neg = one(fin.gold_kpis(lines(spark, [("9904", "-1"), ("10/15", "800")])))
     assert pos["roe_pct"] == 0.13 and neg["roe_pct"] == -0.13
+
+
+def test_sector_quantiles_match_exact_on_small_groups(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    # Group "hot" holds two thirds of the rows.
+    groups = ["hot"] * 200 + ["a"] * 60 + ["b"] * 40
+    vals = [float(round(v, 2)) for v in rng.normal(5, 10, len(groups))]
+    df = spark.createDataFrame(list(zip(groups, vals, vals[::-1])), "g string, m double, r double")
+    got = {r.g: r for r in fin.sector_quantiles(df, "g", ["m", "r"]).collect()}
+    for g in ("hot", "a", "b"):
+        ms = [v for gg, v in zip(groups, vals) if gg == g]
+        want = np.percentile(ms, [25, 50, 75], method="inverted_cdf")
+        assert got[g].members == len(ms)
+        assert [got[g].m_q1, got[g].m_median, got[g].m_q3] == list(want)
+
+
+def test_filing_year_gaps(spark):
+    df = spark.createDataFrame([("e", 2019), ("e", 2022), ("e", 2022), ("e", 2023), ("f", 2021)],
+                               "enterprise_number string, year int")
+    got = {r.enterprise_number: (r.first_year, r.last_year, r.filed_years, r.missing_years, r.n_missing)
+           for r in fin.filing_year_gaps(df).collect()}
+    assert got == {"e": (2019, 2023, 3, [2020, 2021], 2), "f": (2021, 2021, 1, [], 0)}
