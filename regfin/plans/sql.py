@@ -289,3 +289,51 @@ def json_elements_cte(name: str, source: str, members: tuple[str, ...]) -> str:
 {name} AS (
   SELECT enterprise_number, page, unnest(l) AS s, generate_subscripts(l, 1) AS i FROM {name}_lists
   WHERE l IS NOT NULL)"""
+
+
+# ----------------------------------------------------------------- HTML pages (RE2 patterns)
+
+HTML_TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
+HTML_CLASS_TABLE = r"""(?is)<table\b[^>]*\bclass\s*=\s*["'](?:[^"']*\s)?table(?:\s[^"']*)?["'][^>]*>(.*?)</table>"""
+HTML_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
+HTML_CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
+HTML_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
+
+
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
+def cells_sql(row: str) -> str:
+    """Text of each td of a row: tags removed, white space trimmed."""
+    text = strip("regexp_replace(c, '<[^>]*>', '', 'g')")
+    return f"list_transform(regexp_extract_all({row}, {quoted(HTML_CELL)}, 1), lambda c: {text})"
+
+
+def officer_rows_sql(body: str) -> str:
+    """Officer cell lists of a register page: rows of class-table tables, the
+    first dropped, rows with 3 or more cells kept."""
+    rows = (f"flatten(list_transform(regexp_extract_all({body}, {quoted(HTML_CLASS_TABLE)}, 1), "
+            f"lambda t: regexp_extract_all(t, {quoted(HTML_ROW)}, 1)))")
+    return f"list_filter(list_transform(({rows})[2:], lambda r: {cells_sql('r')}), lambda c: len(c) >= 3)"
+
+
+def publication_rows_sql(body: str, host: str) -> str:
+    """Publication rows of a listing page: every table's rows after its first,
+    with 3 or more cells and a digit in the first, as (date, numac, type, link)."""
+    per_table = (f"lambda t: list_transform((regexp_extract_all(t, {quoted(HTML_ROW)}, 1))[2:], "
+                 f"lambda r: {{'c': {cells_sql('r')}, 'href': regexp_extract(r, {quoted(HTML_HREF)}, 1)}})")
+    rows = f"flatten(list_transform(regexp_extract_all({body}, {quoted(HTML_TABLE)}, 1), {per_table}))"
+    kept = f"list_filter({rows}, lambda x: len(x.c) >= 3 AND regexp_matches(x.c[1], '[0-9]'))"
+    link = f"CASE WHEN starts_with(x.href, '/') THEN {quoted(host)} || x.href ELSE x.href END"
+    return f"list_transform({kept}, lambda x: {{'date': x.c[1], 'numac': x.c[2], 'type': x.c[3], 'link': {link}}})"
+
+
+def first_data_table_sql(body: str) -> str:
+    """Cell lists of the first table of a page that has data rows (rows after
+    its first with 3 or more cells)."""
+    per_table = (f"list_transform(regexp_extract_all({body}, {quoted(HTML_TABLE)}, 1), "
+                 f"lambda t: list_filter(list_transform((regexp_extract_all(t, {quoted(HTML_ROW)}, 1))[2:], "
+                 f"lambda r: {cells_sql('r')}), lambda c: len(c) >= 3))")
+    return f"(list_filter({per_table}, lambda t: len(t) > 0))[1]"
