@@ -337,3 +337,35 @@ def first_data_table_sql(body: str) -> str:
                  f"lambda t: list_filter(list_transform((regexp_extract_all(t, {quoted(HTML_ROW)}, 1))[2:], "
                  f"lambda r: {cells_sql('r')}), lambda c: len(c) >= 3))")
     return f"(list_filter({per_table}, lambda t: len(t) > 0))[1]"
+
+
+def _not_closing(tag: str) -> str:
+    """RE2 for '<' that does not start the closing tag of ``tag``."""
+    alts, prefix = ["[^/]"], "/"
+    for ch in tag:
+        alts.append(f"{prefix}[^{ch}]")
+        prefix += ch
+    alts.append(prefix + "[^\\s>]")
+    return "<(?:" + "|".join(alts) + ")"
+
+
+def anchor_pattern_re2(keywords, tags) -> str:
+    """RE2 form of the heading anchor: an element of ``tags`` whose text before
+    its closing tag contains a keyword (one alternative per tag name)."""
+    kw = "|".join(keywords)
+    alts = [f"<{t}\\b[^>]*>(?:[^<]|{_not_closing(t)}[^>]*>)*?(?:{kw})" for t in tags]
+    return "(?:" + "|".join(alts) + ")"
+
+
+def rows_after_anchor_sql(body: str, keywords, tags, min_cells: int) -> str:
+    """Cell lists of the rows after the first of the first table that starts
+    after the first anchor element; NULL without anchor or table."""
+    anchor = anchor_pattern_re2(keywords, tags)
+    prefix = f"regexp_extract({body}, {quoted('(?is)^(.*?)' + anchor)}, 1)"
+    found = f"regexp_matches({body}, {quoted('(?is)' + anchor)})"
+    rest = f"substr({body}, length({prefix}) + 2)"
+    table = f"regexp_extract({rest}, {quoted(HTML_TABLE)}, 1)"
+    has_table = f"regexp_matches({rest}, {quoted(HTML_TABLE)})"
+    rows = (f"list_filter(list_transform((regexp_extract_all({table}, {quoted(HTML_ROW)}, 1))[2:], "
+            f"lambda r: {cells_sql('r')}), lambda c: len(c) >= {min_cells} AND coalesce(c[1], '') <> '')")
+    return f"CASE WHEN {found} AND {has_table} THEN {rows} END"

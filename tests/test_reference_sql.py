@@ -34,7 +34,8 @@ CASES = [
     (collection, "collection_coverage"),
     (extraction, "statute_listing"), (extraction, "one_filing_per_year"), (extraction, "completed_statutes"),
     (extraction, "document_manifest"), (extraction, "officers_from_table"), (extraction, "legal_publications"),
-    (extraction, "merge_officers"), (extraction, "annual_accounts"), (registry, "layer_inventory"), (stats, "establishment_stats"),
+    (extraction, "merge_officers"), (extraction, "annual_accounts"), (extraction, "officers_after_heading"),
+    (extraction, "entity_links"), (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
     (profiles, "nest_children"), (collection, "collection_progress"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
