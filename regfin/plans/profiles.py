@@ -371,3 +371,46 @@ def search_companies(spark: SparkSession, root: str, q: str = SEARCH_DEFAULT) ->
     ent, status_form, addr, nace = search_inputs(t)
     return stats.search_companies(ent, t.denomination, status_form, addr, nace, q)
 
+
+_S_DATE = sql.strip("e.StartDate")
+_ISO_SQL = (f"CASE WHEN regexp_matches({_S_DATE}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') "
+            f"THEN substr({_S_DATE}, 7, 4) || '-' || substr({_S_DATE}, 4, 2) || '-' || substr({_S_DATE}, 1, 2) "
+            f"WHEN regexp_matches({_S_DATE}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {_S_DATE} "
+            f"ELSE e.StartDate END")
+_ADDRESS_STRUCT = "{'_seq': _seq, " + ", ".join(f"'{c}': {c}" for c in _CHILD_SOURCES[1][2]) + "}"
+
+ENTERPRISE_DOCUMENTS_SQL = f"""WITH {sql.LABELS_CTE}, {sql.ENT_CTE}, {DEDUP_ACTIVITIES_CTE},
+den AS (
+  SELECT {ck('EntityNumber')} AS k,
+         list({{'Language': Language, 'TypeOfDenomination': TypeOfDenomination, 'Denomination': Denomination}}
+              ORDER BY CASE WHEN TypeOfDenomination = '001' THEN 0 ELSE 1 END,
+                       CASE WHEN Language = '1' THEN 0 ELSE 1 END, _seq) AS l
+  FROM denomination GROUP BY 1),
+adr AS (
+  SELECT {ck('EntityNumber')} AS k,
+         arg_min_null({_ADDRESS_STRUCT}, CASE WHEN TypeOfAddress = 'REGO' THEN _seq END) AS a
+  FROM address GROUP BY 1),
+acts AS (
+  SELECT d.EntityNumber AS k,
+         list({{'_seq': d.first_seq, 'ActivityGroup': d.ActivityGroup, 'NaceVersion': d.NaceVersion,
+                'NaceCode': d.NaceCode, 'Classification': d.Classification,
+                'NaceLabel': coalesce(v.label, g.label, '')}} ORDER BY d.first_seq) AS l
+  FROM dedup d
+  LEFT JOIN lab v ON v.Category = 'Nace' || d.NaceVersion AND v.Code = d.NaceCode
+  LEFT JOIN lab g ON g.Category = 'NaceCode' AND g.Code = d.NaceCode
+  GROUP BY 1),
+con AS (
+  SELECT {ck('EntityNumber')} AS k,
+         list({{'_seq': _seq, 'EntityContact': EntityContact, 'ContactType': ContactType, 'Value': Value}}
+              ORDER BY _seq) AS l
+  FROM contact GROUP BY 1)
+SELECT e.EnterpriseNumber, e.Status, coalesce({_padded_label_sql('e.Status', 'Status')}, '') AS StatusLabel,
+       e.JuridicalSituation, e.TypeOfEnterprise, e.JuridicalForm,
+       coalesce({_padded_label_sql('e.JuridicalForm', 'JuridicalForm')}, '') AS JuridicalFormLabel,
+       {_ISO_SQL} AS StartDate, den.l[1].Denomination AS PrimaryName, adr.a AS address,
+       coalesce(den.l, []) AS denominations, coalesce(acts.l, []) AS activities, coalesce(con.l, []) AS contacts
+FROM ent e
+LEFT JOIN den ON den.k = e.EnterpriseNumber
+LEFT JOIN adr ON adr.k = e.EnterpriseNumber
+LEFT JOIN acts ON acts.k = e.EnterpriseNumber
+LEFT JOIN con ON con.k = e.EnterpriseNumber"""
