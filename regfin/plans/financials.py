@@ -315,3 +315,32 @@ SELECT enterprise_number, first_year, last_year, CAST(len(years) AS INTEGER) AS
        CAST(len(list_filter(range(first_year, last_year + 1), lambda x: NOT list_contains(years, x))) AS INTEGER)
          AS n_missing
 FROM y"""
+
+
+def _quartile_cols(metric: str) -> str:
+    return ", ".join(
+        f"max(CASE WHEN {metric} IS NOT NULL AND rn_{metric} = CAST(ceil({q} * n_{metric}) AS BIGINT) "
+        f"THEN {metric} END) AS {metric}_{name}"
+        for q, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")))
+
+
+# Exact quartiles (inverted distribution function: the value at rank ceil(p * n)
+# among non-NULL values), which the approximate percentiles equal on groups of
+# this size.
+HOTEL_SECTOR_QUANTILES_SQL = f"""WITH {COHORT_WITH},
+{sql.GOLD_WITH},
+per_code AS (
+  SELECT enterprise_number, unnest(CASE WHEN len(nace_codes) = 0 THEN [NULL] ELSE nace_codes END) AS NaceCode
+  FROM cohort),
+latest AS (
+  SELECT * FROM (SELECT g.*, row_number() OVER (PARTITION BY enterprise_number ORDER BY year DESC, reference DESC)
+                 AS rn FROM gold g WHERE enterprise_number IN (SELECT enterprise_number FROM cohort)) WHERE rn = 1),
+j AS (
+  SELECT p.NaceCode, l.marge_nette_pct, l.roe_pct,
+         row_number() OVER (PARTITION BY p.NaceCode ORDER BY l.marge_nette_pct NULLS LAST) AS rn_marge_nette_pct,
+         count(l.marge_nette_pct) OVER (PARTITION BY p.NaceCode) AS n_marge_nette_pct,
+         row_number() OVER (PARTITION BY p.NaceCode ORDER BY l.roe_pct NULLS LAST) AS rn_roe_pct,
+         count(l.roe_pct) OVER (PARTITION BY p.NaceCode) AS n_roe_pct
+  FROM per_code p JOIN latest l USING (enterprise_number))
+SELECT NaceCode, count(*) AS members, {_quartile_cols('marge_nette_pct')}, {_quartile_cols('roe_pct')}
+FROM j GROUP BY NaceCode"""

@@ -14,7 +14,7 @@ CASES = [
     (financials, "revenue_growth"), (financials, "income_flows"), (financials, "revenue_series"),
     (financials, "statement_for_year"), (financials, "peer_comparison"), (financials, "workforce_kpis"),
     (financials, "hotel_latest_kpis"), (financials, "hotel_sector_summary"),
-    (financials, "filing_year_gaps"),
+    (financials, "filing_year_gaps"), (financials, "hotel_sector_quantiles"),
     (registry, "normalize_ids"), (registry, "normalize_dates"), (registry, "decode_codes"),
     (registry, "notary_candidates"), (registry, "preferred_names"), (registry, "names_by_language"),
     (registry, "registered_address"), (registry, "main_activity"), (registry, "label_nace"),
