@@ -414,3 +414,72 @@ LEFT JOIN den ON den.k = e.EnterpriseNumber
 LEFT JOIN adr ON adr.k = e.EnterpriseNumber
 LEFT JOIN acts ON acts.k = e.EnterpriseNumber
 LEFT JOIN con ON con.k = e.EnterpriseNumber"""
+
+
+def _struct_sql(cols, alias: str = "c") -> str:
+    return "{" + ", ".join(f"'{col}': {alias}.{col}" for col in cols) + "}"
+
+
+_DOSSIER_IDS = f"SELECT DISTINCT {ck('enterprise_number')} AS EnterpriseNumber FROM outcomes"
+
+ENTITY_DOSSIER_SQL = f"""WITH {sql.LABELS_CTE}, {sql.ENT_CTE},
+wanted AS ({_DOSSIER_IDS}),
+header AS (SELECT e.* FROM ent e WHERE e.EnterpriseNumber IN (SELECT EnterpriseNumber FROM wanted)),
+sites AS (
+  SELECT {ck('EnterpriseNumber')} AS EnterpriseNumber, {ck('EstablishmentNumber')} AS EstablishmentNumber,
+         StartDate, _seq FROM establishment
+  WHERE {ck('EnterpriseNumber')} IN (SELECT EnterpriseNumber FROM wanted)),
+members AS (
+  SELECT EnterpriseNumber, EnterpriseNumber AS EntityNumber FROM wanted
+  UNION ALL SELECT EnterpriseNumber, EstablishmentNumber FROM sites),
+den AS (
+  SELECT m.EnterpriseNumber,
+         list({_struct_sql(('_seq', 'EntityNumber_c', 'Language', 'TypeOfDenomination', 'Denomination'))}
+              ORDER BY c._seq) AS denominations
+  FROM (SELECT *, {ck('EntityNumber')} AS EntityNumber_c FROM denomination) c
+  JOIN members m ON m.EntityNumber = c.EntityNumber_c GROUP BY 1),
+adr AS (
+  SELECT m.EnterpriseNumber,
+         list({_struct_sql(('_seq', 'EntityNumber_c') + _CHILD_SOURCES[1][2])} ORDER BY c._seq) AS addresses
+  FROM (SELECT *, {ck('EntityNumber')} AS EntityNumber_c FROM address) c
+  JOIN members m ON m.EntityNumber = c.EntityNumber_c GROUP BY 1),
+act_rows AS (
+  SELECT m.EnterpriseNumber, a.NaceVersion,
+         list({{'_seq': a._seq, 'EntityNumber': a.k, 'NaceCode': a.NaceCode,
+                'NaceLabel': coalesce(v.label, g.label), 'Classification': a.Classification,
+                'ClassificationLabel': CASE WHEN a.Classification IS NOT NULL THEN coalesce(lc.label,
+                    '[' || {sql.strip('a.Classification')} || ']') END,
+                'ActivityGroup': a.ActivityGroup,
+                'ActivityGroupLabel': CASE WHEN a.ActivityGroup IS NOT NULL THEN coalesce(lg.label,
+                    '[' || {sql.strip('a.ActivityGroup')} || ']') END}} ORDER BY a._seq) AS rows
+  FROM (SELECT *, {ck('EntityNumber')} AS k FROM activity) a
+  JOIN members m ON m.EntityNumber = a.k
+  LEFT JOIN lab v ON v.Category = 'Nace' || a.NaceVersion AND v.Code = a.NaceCode
+  LEFT JOIN lab g ON g.Category = 'NaceCode' AND g.Code = a.NaceCode
+  LEFT JOIN lab lc ON lc.Category = 'Classification' AND lc.Code = {sql.strip('a.Classification')}
+  LEFT JOIN lab lg ON lg.Category = 'ActivityGroup' AND lg.Code = {sql.strip('a.ActivityGroup')}
+  GROUP BY 1, 2),
+acts AS (
+  SELECT EnterpriseNumber,
+         list({{'order': coalesce(-TRY_CAST(NaceVersion AS INTEGER), 0), 'NaceVersion': NaceVersion, 'rows': rows}}
+              ORDER BY coalesce(-TRY_CAST(NaceVersion AS INTEGER), 0), NaceVersion) AS activities_by_version
+  FROM act_rows GROUP BY 1),
+cont AS (
+  SELECT {ck('EntityNumber')} AS EnterpriseNumber,
+         {", ".join(f"coalesce(list(Value ORDER BY _seq) FILTER (WHERE ContactType = '{t}'), []) AS {t.lower()}_list"
+                    for t in ("TEL", "EMAIL", "WEB", "FAX"))}
+  FROM contact WHERE {ck('EntityNumber')} IN (SELECT EnterpriseNumber FROM wanted) GROUP BY 1),
+site_rows AS (
+  SELECT EnterpriseNumber, list({{'_seq': _seq, 'EstablishmentNumber': EstablishmentNumber,
+                                  'StartDate': StartDate}} ORDER BY _seq) AS establishments,
+         count(*) AS n_establishments
+  FROM sites GROUP BY 1)
+SELECT h.*,
+       {", ".join(f"CASE WHEN h.{c} IS NOT NULL THEN coalesce((SELECT label FROM lab WHERE Category = '{c}' AND Code = {sql.strip('h.' + c)}), '[' || {sql.strip('h.' + c)} || ']') END AS {c}Label" for c in ("Status", "JuridicalForm", "JuridicalSituation", "TypeOfEnterprise"))},
+       den.denominations, adr.addresses, acts.activities_by_version,
+       cont.tel_list, cont.email_list, cont.web_list, cont.fax_list,
+       site_rows.establishments, coalesce(site_rows.n_establishments, 0) AS n_establishments
+FROM header h
+LEFT JOIN den USING (EnterpriseNumber) LEFT JOIN adr USING (EnterpriseNumber)
+LEFT JOIN acts USING (EnterpriseNumber) LEFT JOIN cont USING (EnterpriseNumber)
+LEFT JOIN site_rows USING (EnterpriseNumber)"""

@@ -37,7 +37,7 @@ CASES = [
     (extraction, "merge_officers"), (extraction, "annual_accounts"), (extraction, "officers_after_heading"),
     (extraction, "entity_links"), (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
-    (profiles, "nest_children"), (profiles, "enterprise_documents"), (collection, "collection_progress"),
+    (profiles, "nest_children"), (profiles, "enterprise_documents"), (profiles, "entity_dossier"), (collection, "collection_progress"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
