@@ -24,10 +24,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows holding about ``max_bytes`` of text,
-    so that what a task derives from one run stays small. A longer text forms
-    a run of its own."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20,
+           max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of at most ``max_rows`` rows and about
+    ``max_bytes`` of text, so that what a task derives from one run stays
+    small. A longer text forms a run of its own."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -35,7 +36,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
         ends, start = np.cumsum(sizes), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            stop = min(max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right"))), start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
