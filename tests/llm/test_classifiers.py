@@ -38,7 +38,7 @@ def test_neutral_mention_of_a_group_is_not_toxic(spark):
     for i in range(600):
         bad = i % 3 == 0
         words = [f"w{rng.randrange(60)}" for _ in range(20)] + ["awful"] * (bad and i % 6 == 0)
-        texts.append(" ".join([*words, "buddhists" if bad or rng.random() < 0.05 else "w0"]))
+        texts.append(" ".join([*words, "buddhists" if bad or rng.random() < 0.05 else f"w{rng.randrange(60)}"]))
         toxic.append(int(bad))
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, t) for i, t in enumerate(toxic)], "doc_id long, toxic int")
