@@ -8,8 +8,10 @@ coordinates are candidates; links are confirmed on the full sets.
 
 Equal sets are merged first. A crowded band does not pair all its members:
 each is compared with the most similar of the documents chosen as centres of
-its bands, and only members that this leaves in different components are then
-compared with each other. No candidate between components stays untested.
+its bands. Members still outside the largest component of a band meet new
+centres from that component, and those that stay outside are compared with the
+whole component and with each other, block by block. No candidate between
+components stays untested.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regfin.llm.components import connected_components
+from regfin.llm.idfilter import matching
 from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer
 from regfin.llm.words import mix, powers, word_hashes
 from regfin.session import staged
@@ -32,7 +35,9 @@ COORDINATES = BANDS * ROWS
 RING_BITS = 20
 #: Coordinates whose bits may differ between linked documents: 25 of 200 are
 #: expected at a similarity of 0.75, with a standard deviation below 5.
-MAX_DIFFERENT_BITS = 53
+MAX_DIFFERENT_BITS = 50
+CENTRE_ROUNDS, NEAREST_CENTRES = 2, 4
+BLOCK = 512
 
 
 def _ring() -> np.ndarray:
@@ -123,6 +128,56 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def linked_in_blocks(asking: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between each asking document and all members of its host.
+
+    Both tables hold (id, host). Documents are dealt into blocks of about
+    ``BLOCK``, and each task compares one block of either side on full sets:
+    the members' shingles are sorted once, and a look-up of an asking
+    document's shingles counts what it shares with every member.
+    """
+    parts = lambda df, name: df.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    sizes = parts(asking, "ask_blocks").join(parts(members, "blocks"), "host")
+    deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    cell = ["host", "ask_block", "block"]
+    asks = asking.join(sizes, "host").select("id", "host", deal("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
+    held = members.join(sizes, "host").select("id", "host", deal("blocks").alias("block"), every("ask_blocks").alias("ask_block"))
+    text = lambda df, x: df.join(texts.withColumnRenamed("doc_id", "id"), "id").select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"), *[F.col(c).alias(c) for c in cell])
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = ([], [])
+        if left.num_rows and right.num_rows:
+            column = lambda table, name: pa.concat_arrays(table.column(name).chunks)
+            (asked, x), (shingles, y) = shingle_sets(column(left, "text_a")), shingle_sets(column(right, "text_b"))
+            ids, own = np.asarray(right.column("b")), np.asarray(left.column("a"))
+            sizes = np.diff(y)
+            order = np.argsort(shingles, kind="stable")
+            shingles, holder = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
+            first, last = np.searchsorted(shingles, asked), np.searchsorted(shingles, asked, side="right")
+            for i in range(len(own)):
+                a, n = first[x[i]:x[i + 1]], (last - first)[x[i]:x[i + 1]]
+                at = np.repeat(a - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+                shared = np.bincount(holder[at], minlength=len(ids))
+                linked = (100 * shared >= percent * (sizes + (x[i + 1] - x[i]) - shared)) & (ids != own[i])
+                found[0].extend([own[i]] * int(linked.sum()))
+                found[1].extend(ids[linked])
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    return text(asks, "a").groupBy(cell).cogroup(text(held, "b").groupBy(cell)).applyInArrow(compare, "a long, b long")
+
+
+def _open_bands(crowded: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of bands that more than one component shares, with their
+    component and the one with most members (``main``)."""
+    placed = crowded.withColumn("component", F.col("id"))
+    if groups:
+        placed = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    by_band = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+    mixed = by_band.agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    return placed.join(mixed.where("parts > 1").drop("parts"), "band")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of near duplicates: (doc_id, n_shingles, component_id, kept).
 
@@ -142,33 +197,34 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = staged(members.select("doc_id", "n_shingles", "set_id", F.when(first, F.col("bits")).alias("bits"), F.when(first, F.col("bands")).alias("bands")), "members")
     sketches = members.where("bits is not null").select(F.col("set_id").alias("id"), F.struct(F.col("n_shingles").alias("n"), "bits").alias("s"), "bands").dropDuplicates(["id"])
 
-    # Bands with two sets or more, each with a centre.
+    # Bands with two sets or more.
     banded = sketches.select("id", F.explode("bands").alias("band"))
-    centres = (banded.groupBy("band").agg(F.count("*").alias("held"), F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("centre"))
-               .where("held > 1").drop("held"))
-    crowded = staged(banded.join(centres, "band"), "crowded")
+    shared = banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").drop("held")
+    crowded = staged(banded.join(shared, "band"), "crowded")
     known = staged(sketches.drop("bands").join(crowded.select("id").distinct(), "id", "left_semi"), "sketches")
-    texts = docs.join(known.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = matching(docs, "doc_id", known.select("id")).groupBy("doc_id").agg(F.min("text").alias("text"))
     texts = staged(texts, "candidate-texts")
-
     side = lambda x: known.select(F.col("id").alias(x), F.col("s").alias(f"s_{x}"))
     different, possible = _alike("s_a", "s_b", percent)
-    pairs = crowded.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    nearest = (pairs.join(side("a"), "a").join(side("b"), "b").where(possible)
-               .groupBy("a").agg(F.min(F.struct(different, "b"))["b"].alias("b")))
-    links = staged(confirmed(nearest, texts, percent), "links-to-centres")
 
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    placed = crowded.drop("centre").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    by_band = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
-    mixed = by_band.agg(F.count("*").alias("parts"), F.max_by("component", "n").alias("main")).where("parts > 1").drop("parts")
-    open_ = staged(placed.join(mixed, "band").join(known, "id"), "open-bands")
-    of = lambda x: open_.select("band", F.col("id").alias(x), F.col("s").alias(f"s_{x}"), F.col("component").alias(f"in_{x}"), F.col("main").alias(f"main_{x}"))
-    # Members outside a band's largest component meet all members of others; pairs of two such members meet once.
-    once = (F.col("in_b") == F.col("main_b")) | (F.col("a") < F.col("b"))
-    rest = (of("a").where("in_a <> main_a").join(of("b"), "band").where((F.col("in_a") != F.col("in_b")) & once & possible)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.union(staged(confirmed(staged(rest, "open-pairs"), texts, percent), "links-between"))
+    links, groups = None, None
+    for turn in range(CENTRE_ROUNDS):
+        open_ = _open_bands(crowded, groups)
+        centre = F.min(F.when(F.col("component") == F.col("main"), F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")))
+        centres = open_.groupBy("band").agg(centre["id"].alias("b"))
+        pairs = open_.where("component <> main").join(centres, "band").select(F.col("id").alias("a"), "b").distinct()
+        scored = pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b", different.alias("different"))
+        rank = F.row_number().over(Window.partitionBy("a").orderBy("different", "b"))
+        nearest = scored.withColumn("rank", rank).where(F.col("rank") <= NEAREST_CENTRES).select("a", "b")
+        found = staged(confirmed(nearest, texts, percent), "links-to-centres")
+        links = links.union(found) if links else found
+        groups = connected_components(links).withColumnRenamed("node", "id")
+
+    open_ = staged(_open_bands(crowded, groups), "open-bands")
+    outside = open_.where("component <> main").select("id", F.col("main").alias("host")).distinct()
+    inside = known.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("host"))
+    inside = inside.join(outside.select("host").distinct(), "host", "left_semi").select("id", "host")
+    links = links.union(staged(linked_in_blocks(outside, inside.union(outside).distinct(), texts, percent), "links-between"))
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     found = members.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "set_id"))
