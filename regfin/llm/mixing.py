@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regfin.llm.texts import WORD_PATTERN, read_documents
@@ -47,6 +47,35 @@ def source_targets(totals: DataFrame, weights: Sequence[float], most: float) ->
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def document_number() -> Column:
+    """The pseudo-random number of a document, from doc_id and text alone."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
+
+
+def copies(number: Column) -> Column:
+    """How often the mix takes a document with that number, given its source's row of ``source_cuts``."""
+    return F.col("whole") + (number < F.col("below")).cast("int")
+
+
+def source_cuts(sized: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
+    """One row per source: its size and target, how many whole times it takes
+    all documents (``whole``), and the number under which it takes them once
+    more (``below``). ``sized`` has source, number and size."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = source_targets(totals, weights, most).withColumn("whole", F.least(whole, F.lit(most)).cast("int"))
+    cut = staged(targets.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
+                 .withColumn("below", F.lit(0).cast("long")), "cut")
+    for level in range(1, LEVELS + 1):
+        cut = staged(_refine(sized, cut, HASH_BITS - BUCKET_BITS * level, last=level == LEVELS), "cut")
+    return cut.select(F.col("source").alias("of"), "source_size", "target", "whole", "below")
+
+
+def sized_documents(docs: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", document_number().alias("number"), size.alias("size")), "sized")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
     """How often the mix takes each document: one row per input row with
     doc_id, source, size (words), source_size, target, copies, taken.
@@ -57,25 +86,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     agree; rows equal in both are chosen together. A NULL text has no words,
     a NULL source is a source of its own, and other columns are ignored.
     """
-    number = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
-    sized = staged(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source", number.alias("number"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")), "sized")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, most)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("whole", F.least(whole, F.lit(most)).cast("int"))
-    # budget: words still to find; below: documents numbered under it are in.
-    cut = staged(targets.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
-                 .withColumn("below", F.lit(0).cast("long")), "cut")
-    for level in range(1, LEVELS + 1):
-        cut = staged(_refine(sized, cut, HASH_BITS - BUCKET_BITS * level, last=level == LEVELS), "cut")
-    chosen = sized.join(cut.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    copies = F.col("whole") + (F.col("number") < F.col("below")).cast("int")
-    return (chosen.withColumn("copies", copies)
+    sized = sized_documents(docs)
+    chosen = sized.join(source_cuts(sized, weights, most), F.col("source").eqNullSafe(F.col("of")))
+    return (chosen.withColumn("copies", copies(F.col("number")))
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
 
 
+def mixed_rows(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it (see
+    ``mix_sources``). Rows join one small row per source, so texts stay put."""
+    cuts = source_cuts(sized_documents(docs), weights, most).select(F.struct("of", "whole", "below").alias("__cut"))
+    taken = docs.withColumn("__number", document_number()).join(cuts, F.col("source").eqNullSafe(F.col("__cut.of")))
+    times = F.col("__cut.whole") + (F.col("__number") < F.col("__cut.below")).cast("int")
+    return taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+
+
 def _refine(sized: DataFrame, cut: DataFrame, shift: int, last: bool) -> DataFrame:
     """Move each source's threshold up to the finer bucket in which its budget ends."""
     edge = cut.select(F.col("source").alias("of"), "below", "budget")
