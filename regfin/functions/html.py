@@ -1,66 +1,155 @@
-"""Table extraction from stored HTML pages with built-in regex functions.
+"""Tables of stored HTML pages.
 
-Pages hold flat tables (no table inside a table), so tables, rows and cells
-are matched with non-greedy patterns and stay inside the JVM. Cell text is
-the cell's markup without tags, trimmed of white space.
+Pages are parsed in one pass with the standard parser, which keeps its own
+stack, so neither long texts nor deep nesting can exhaust it, and which
+decodes entities. A page becomes an array of tables, each with its rows, each
+with the texts of its cells and its first link; the work after that is on
+these arrays and stays in generated code.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from regfin.functions.text import strip_ws
 
-TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
-# A table whose class list contains the token ``table``.
-CLASS_TABLE = r"""(?is)<table\b(?=[^>]*\bclass\s*=\s*["'](?:[^"']*\s)?table(?:\s[^"']*)?["'])[^>]*>(.*?)</table>"""
-ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-CELL = r"(?is)<td\b[^>]*>(.*?)</td>"
-TAG = r"<[^>]*>"
-HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
 # Elements searched for a heading, in document order.
 ANCHOR_TAGS = ("h2", "h3", "caption", "th", "div", "td")
-
-
-def tables(html: Column, class_table: bool = False) -> Column:
-    """Inner markup of every table (or of tables of class ``table``), in order."""
-    return F.regexp_extract_all(html, F.lit(CLASS_TABLE if class_table else TABLE), 1)
-
-
-def rows(table_html: Column) -> Column:
-    return F.regexp_extract_all(table_html, F.lit(ROW), 1)
-
-
-def cells(row_html: Column) -> Column:
-    """Text of each ``td`` of a row."""
-    return F.transform(F.regexp_extract_all(row_html, F.lit(CELL), 1), cell_text)
-
-
-def cell_text(cell_html: Column) -> Column:
-    return strip_ws(F.regexp_replace(cell_html, TAG, ""))
-
-
-def first_href(row_html: Column) -> Column:
-    """href of the row's first link, '' when none."""
-    return F.regexp_extract(row_html, HREF, 1)
-
-
-def anchor_pattern(keywords: Sequence[str], tags: Sequence[str] = ANCHOR_TAGS) -> str:
-    """Regex matching an element of ``tags`` whose text (outside tags, before
-    its closing tag) contains a keyword, ignoring case."""
-    tag_alt = "|".join(tags)
-    kw_alt = "|".join(keywords)
-    return rf"(?is)<({tag_alt})\b[^>]*>(?:[^<]|<(?!/\1\s*>)[^>]*>)*?(?:{kw_alt})"
-
-
-def table_after_anchor(html: Column, keywords: Sequence[str]) -> Column:
-    """Inner markup of the first table starting after the first anchor
-    element; NULL when there is no anchor or no such table."""
-    pos = F.regexp_instr(html, F.lit(anchor_pattern(keywords)))
-    rest = html.substr(pos + 1, F.length(html))
-    found = F.regexp_extract(rest, TABLE, 1)
-    has_table = rest.rlike(TABLE)
-    return F.when((pos > 0) & has_table, found)
+NO_CONTENT = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"))
+
+ROW = pa.struct([("cells", pa.list_(pa.string())), ("href", pa.string())])
+PAGE = pa.struct([("marked", pa.list_(pa.list_(ROW))), ("tables", pa.list_(pa.list_(ROW))), ("after", pa.list_(ROW))])
+_ROW_DDL = "array<struct<cells: array<string>, href: string>>"
+PAGE_DDL = f"struct<marked: array<{_ROW_DDL}>, tables: array<{_ROW_DDL}>, after: {_ROW_DDL}>"
+
+
+class _Page(HTMLParser):
+    """Tables with their rows, and where headings start, end and what follows them."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open: list[tuple[str, object]] = []
+        self.text: list[str] = []
+        self.length = 0
+        self.tables: list[dict] = []
+        self.headings: list[list[int]] = []  # start and end in the text, tables before it
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        given = {k: v or "" for k, v in reversed(attrs)}
+        held = None
+        if tag in ("tr", "td"):
+            self._close_same(tag)
+        if tag == "table":
+            held = {"marked": "table" in given.get("class", "").split(), "rows": []}
+            self.tables.append(held)
+        elif tag == "tr":
+            held = {"cells": [], "href": ""}
+            for name, table in self.open:
+                if name == "table":
+                    table["rows"].append(held)
+        elif tag == "a" and "href" in given:
+            for name, row in self.open:
+                if name == "tr" and not row["href"]:
+                    row["href"] = given["href"]
+        if tag in ANCHOR_TAGS:
+            place = [self.length, -1, len(self.tables)]
+            self.headings.append(place)
+            if tag == "td":
+                for name, row in self.open:
+                    if name == "tr":
+                        row["cells"].append(place)
+            held = place
+        if tag not in NO_CONTENT:
+            self.open.append((tag, held))
+
+    def _close_same(self, tag: str) -> None:
+        """A row or cell ends where the next one of the same table begins."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                self._close_from(i)
+                return
+            if self.open[i][0] == "table" or (tag == "td" and self.open[i][0] == "tr"):
+                return
+
+    def _close_from(self, i: int) -> None:
+        for name, held in self.open[i:]:
+            if name in ANCHOR_TAGS:
+                held[1] = self.length
+        del self.open[i:]
+
+    def handle_endtag(self, tag: str) -> None:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                self._close_from(i)
+                return
+
+    def handle_data(self, data: str) -> None:
+        self.text.append(data)
+        self.length += len(data)
+
+
+def parse_page(body: str | None, keywords: Sequence[str] = ()) -> dict | None:
+    """All tables of a page, those of class ``table``, and the rows of the first
+    table that starts after the first heading element whose text has a keyword."""
+    if body is None:
+        return None
+    page = _Page()
+    page.feed(body)
+    page.close()
+    page._close_from(0)
+    text = "".join(page.text)
+    rows = [[{"cells": [text[c[0]:c[1]] for c in r["cells"]], "href": r["href"]} for r in t["rows"]] for t in page.tables]
+    after = None
+    if keywords:
+        lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+        found = []
+        for word in keywords:
+            at = lowered.find(word.lower())
+            while at >= 0:
+                found.append((at, at + len(word)))
+                at = lowered.find(word.lower(), at + 1)
+        found.sort()
+        for start, end, before in page.headings:
+            i = bisect_left(found, (start, start))
+            if any(e <= end for _, e in found[i:i + len(keywords) + 1]):
+                after = rows[before] if before < len(rows) else None
+                break
+    return {"marked": [r for r, t in zip(rows, page.tables, strict=True) if t["marked"]], "tables": rows, "after": after}
+
+
+def parsed(body: Column, keywords: Sequence[str] = ()) -> Column:
+    """The page as ``struct(marked, tables, after)``, see ``parse_page``."""
+    keywords = tuple(keywords)
+
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([parse_page(b.as_py(), keywords) for b in bodies], PAGE)
+
+    parse.__annotations__ = {"bodies": pa.Array, "return": pa.Array}
+    return F.arrow_udf(parse, PAGE_DDL)(body)
+
+
+def tables(body: Column, class_table: bool = False) -> Column:
+    """Rows of every table (or of tables of class ``table``), in order."""
+    return parsed(body)["marked" if class_table else "tables"]
+
+
+def after_first(rows: Column) -> Column:
+    """All rows but the first."""
+    return F.filter(rows, lambda _, i: i > 0)
+
+
+def cells(row: Column) -> Column:
+    """Text of each ``td`` of a row, without outer white space."""
+    return F.transform(row["cells"], strip_ws)
+
+
+def rows_after_anchor(body: Column, keywords: Sequence[str]) -> Column:
+    """Rows of the first table starting after the first element of
+    ``ANCHOR_TAGS`` with a keyword in its text; NULL when there is none."""
+    return parsed(body, keywords)["after"]

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regfin.functions.text import strip_ws
 from regfin.functions.text import clean_key
 from regfin.operators.common import best_per_key, rank_within
 
@@ -137,7 +138,7 @@ def deposit_rows(pages: DataFrame) -> DataFrame:
     """One row per (enterprise, deposit id) from landed catalogue pages, the
     latest fetch describing it; no ranking (see :func:`deposit_catalog`)."""
     p = pages.filter((F.col("source") == "deposits") & (F.col("status") == 200) & F.col("body").isNotNull())
-    is_object = F.ltrim(F.col("body")).startswith("{")
+    is_object = strip_ws("body").startswith("{")
     parsed = p.filter(is_object).select("enterprise_number", "fetched_at", "page",
                                         F.from_json("body", DEPOSIT_PAGE).alias("j"))
     items = parsed.filter(F.col("j.content").isNotNull()).select(

@@ -74,6 +74,8 @@ def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str
     counts = local.groupBy(key, "__pid").agg(F.max("__local").alias("__n"))
     before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    return (local.join(offsets, [key, "__pid"], "inner")
+    offsets = offsets.select(F.col(key).alias("__key"), F.col("__pid").alias("__at"), "__offset")
+    same = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__pid") == F.col("__at"))
+    return (local.join(offsets, same)
             .withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("int"))
-            .drop("__pid", "__local", "__offset"))
+            .drop("__pid", "__local", "__offset", "__key", "__at"))

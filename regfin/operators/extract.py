@@ -2,8 +2,8 @@
 status, body, fetched_at)``: officers, entity links, publications, statutes,
 deeds and annual-account lists.
 
-Every parse is a column expression over the page body (regex or
-``from_json``), so malformed pages simply yield no rows. Cross-page logic
+Every parse is a column expression over the page body (an HTML page as an
+array of tables, or ``from_json``), so malformed pages simply yield no rows. Cross-page logic
 (stop rules, first non-empty list) aggregates small per-page summaries, never
 the bodies themselves.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regfin.functions import html
+from regfin.functions.text import strip_ws
 from regfin.operators.common import best_per_key, language_rank, rank_within
 from regfin.operators.collection import eligible_deposits
 
@@ -34,21 +35,14 @@ def latest_pages(pages: DataFrame, source: str, ok_only: bool = False) -> DataFr
                         ["status", "body", "fetched_at"])
 
 
-def distinct_fetches(pages: DataFrame, source: str) -> DataFrame:
-    """Every fetch of a source once (exact copies collapse)."""
-    return (pages.filter(F.col("source") == source)
-            .groupBy("enterprise_number", "page", "fetched_at")
-            .agg(F.max("status").alias("status"), F.max("body").alias("body")))
-
-
 # -------------------------------------------------------------- officers
 
 def officer_rows(body: Column) -> Column:
     """Officers of one register page: rows of ``table.table`` tables in order,
     the page's first such row dropped, rows with 3 or more cells kept, as
     ``struct(nom, fonction, depuis)``."""
-    all_rows = F.flatten(F.transform(html.tables(body, class_table=True), html.rows))
-    cell_lists = F.transform(F.slice(all_rows, 2, 1 << 20), html.cells)
+    all_rows = F.flatten(html.tables(body, class_table=True))
+    cell_lists = F.transform(html.after_first(all_rows), html.cells)
     kept = F.filter(cell_lists, lambda c: F.size(c) >= 3)
     return F.transform(kept, lambda c: F.struct(c[0].alias("nom"), c[1].alias("fonction"), c[2].alias("depuis")))
 
@@ -66,9 +60,7 @@ def latest_register_page(pages: DataFrame) -> DataFrame:
 
 
 def _rows_after_anchor(body: Column, keywords: Sequence[str], min_cells: int) -> Column:
-    table = html.table_after_anchor(body, keywords)
-    body_rows = F.slice(html.rows(table), 2, 1 << 20)
-    cell_lists = F.transform(body_rows, html.cells)
+    cell_lists = F.transform(html.after_first(html.rows_after_anchor(body, keywords)), html.cells)
     return F.filter(cell_lists, lambda c: (F.size(c) >= min_cells) & (F.coalesce(c[0], F.lit("")) != ""))
 
 
@@ -99,9 +91,9 @@ def entity_links(pages: DataFrame, keywords: Sequence[str] = LINK_KEYWORDS) -> D
 
 def merge_officers(pages: DataFrame) -> DataFrame:
     """Officer cache: each enterprise's first non-empty officer list by
-    fetch time; later lists never replace it."""
-    f = distinct_fetches(pages, "register").select("enterprise_number", "fetched_at", "page",
-                                                   officer_rows(F.col("body")).alias("officers"))
+    fetch time, from successful responses; later lists never replace it."""
+    f = pages.filter((F.col("source") == "register") & (F.col("status") == 200)).select(
+        "enterprise_number", "fetched_at", "page", officer_rows(F.col("body")).alias("officers"))
     f = f.filter(F.size("officers") > 0)
     return best_per_key(f, ["enterprise_number"], [F.unix_micros("fetched_at"), F.col("page")],
                         ["officers", "fetched_at"]).select("enterprise_number", "officers",
@@ -114,8 +106,7 @@ def publication_rows(body: Column, host: str) -> Column:
     """Rows after each table's first with 3 or more cells and a digit in the
     first: ``struct(date, numac, type, link)``."""
     def table_rows(t: Column) -> Column:
-        return F.transform(F.slice(html.rows(t), 2, 1 << 20),
-                           lambda r: F.struct(html.cells(r).alias("c"), html.first_href(r).alias("href")))
+        return F.transform(html.after_first(t), lambda r: F.struct(html.cells(r).alias("c"), r["href"].alias("href")))
     all_rows = F.flatten(F.transform(html.tables(body), table_rows))
     kept = F.filter(all_rows, lambda r: (F.size(r["c"]) >= 3) & r["c"][0].rlike("[0-9]"))
     return F.transform(kept, lambda r: F.struct(
@@ -154,7 +145,7 @@ DEED_PAGE = ("struct<totalItems:string,statutes:array<struct<documentId:string,d
 def json_records(body: Column, item: str, members: Sequence[str]) -> Column:
     """Elements of a JSON body that is a list, else the first member present
     of an object; NULL for other bodies."""
-    trimmed = F.ltrim(body)
+    trimmed = strip_ws(body)
     as_list = F.from_json(body, f"array<{item}>")
     obj_schema = "struct<" + ",".join(f"{m}:array<{item}>" for m in members) + ">"
     as_obj = F.from_json(body, obj_schema)
@@ -181,7 +172,7 @@ def completed_statutes(pages: DataFrame) -> DataFrame:
     object or has an empty list, or until the stated total is reached; only
     ``DONE`` deeds are kept."""
     p = latest_pages(pages, "deeds")
-    is_obj = F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False))
+    is_obj = F.coalesce(strip_ws("body").startswith("{"), F.lit(False))
     parsed = p.select("enterprise_number", "page",
                       F.when(is_obj, F.from_json("body", DEED_PAGE)).alias("j"))
     parsed = parsed.withColumns({
@@ -205,10 +196,8 @@ def completed_statutes(pages: DataFrame) -> DataFrame:
     kept = parsed.withColumn("last", last).filter(F.col("page") <= F.col("last"))
     deeds = kept.select("enterprise_number", "page", F.posexplode("j.statutes").alias("pos", "d")).filter(
         F.col("d.documentStatus") == "DONE")
-    return best_per_key(deeds.filter(F.col("d.documentId").isNotNull()).select(
-        "enterprise_number", "page", "pos", F.col("d.documentId").alias("document_id"),
-        F.col("d.deedDate").alias("deed_date"), F.col("d.documentTitle").alias("title")),
-        ["enterprise_number", "document_id"], [F.col("page"), F.col("pos")], ["deed_date", "title"])
+    return deeds.select("enterprise_number", F.col("d.documentId").alias("document_id"),
+                        F.col("d.deedDate").alias("deed_date"), F.col("d.documentTitle").alias("title"))
 
 
 def account_records(pages: DataFrame) -> DataFrame:
@@ -232,7 +221,7 @@ def html_account_records(pages: DataFrame) -> DataFrame:
     p = latest_pages(pages, "accounts_html", ok_only=True)
 
     def data_rows(t: Column) -> Column:
-        return F.filter(F.transform(F.slice(html.rows(t), 2, 1 << 20), html.cells), lambda c: F.size(c) >= 3)
+        return F.filter(F.transform(html.after_first(t), html.cells), lambda c: F.size(c) >= 3)
 
     per_table = F.transform(html.tables(F.col("body")), data_rows)
     first = F.get(F.filter(per_table, lambda t: F.size(t) > 0), 0)

@@ -78,13 +78,15 @@ def filing_values(lines: DataFrame) -> DataFrame:
     ok = lines.filter(F.col("file_path").rlike(FILING_PATH) & F.col("key").isNotNull())
     # Clustering the lines by file once serves both aggregations below.
     cleaned = ok.repartition("file_path").select("file_path", "line_no", _trim_quotes(F.col("key")).alias("k"),
-                        F.regexp_replace(_trim_quotes(F.col("value")), ",", ".").alias("v"))
+                        _trim_quotes(F.col("value")).alias("v"))
     last = (cleaned.groupBy("file_path", "k")
             .agg(F.max_by(F.struct(F.col("v")), F.col("line_no")).alias("s"))
             .select("file_path", "k", F.col("s.v").alias("v")))
-    numeric = F.coalesce(F.col("v").rlike(NUMERIC), F.lit(False))
+    # A decimal comma is read as a point in numbers only; texts keep their commas.
+    number = F.translate("v", ",", ".")
+    numeric = F.coalesce(number.rlike(NUMERIC), F.lit(False))
     per_file = last.groupBy("file_path").agg(
-        F.map_from_entries(F.filter(F.collect_list(F.when(numeric, F.struct("k", F.col("v").cast("double")))),
+        F.map_from_entries(F.filter(F.collect_list(F.when(numeric, F.struct("k", number.cast("double").alias("v")))),
                                     lambda e: e.isNotNull())).alias("amounts"),
         F.map_from_entries(F.filter(F.collect_list(F.when(~numeric, F.struct("k", "v"))),
                                     lambda e: e.isNotNull())).alias("texts"))

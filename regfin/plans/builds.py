@@ -146,10 +146,17 @@ COMPANY_CAP = 200_000
 SITE_CAP = 50_000
 
 
-def document_export(spark: SparkSession, root: str, out: str | None = None, company_cap: int = COMPANY_CAP,
-                    site_cap: int = SITE_CAP) -> DataFrame:
-    """Export the company directory (first ``company_cap`` by number) and site
-    summaries (top ``site_cap`` by site count) as JSON documents, NULL text as ''."""
+def document_export(spark: SparkSession, root: str) -> DataFrame:
+    """The export for the search site: the first 200,000 companies by number
+    and the 50,000 companies with most sites."""
+    return export_documents(spark, root, company_cap=COMPANY_CAP, site_cap=SITE_CAP)
+
+
+def export_documents(spark: SparkSession, root: str, out: str | None = None, company_cap: int | None = None,
+                     site_cap: int | None = None) -> DataFrame:
+    """Export the company directory and site summaries as JSON documents, NULL
+    text as ''. All of them, unless a cap asks for the first companies by
+    number or those with most sites."""
     out = out or work_dir(spark, "export")
     t = Tables(spark, root)
     labels = codes.french_labels(t.codes)
@@ -158,9 +165,11 @@ def document_export(spark: SparkSession, root: str, out: str | None = None, comp
     sites = stats.establishment_stats(profiles.establishment_profile(t.establishment, t.enterprise, t.denomination,
                                                                      t.address, labels))
     exports = {
-        "companies": directory.orderBy("EnterpriseNumber").limit(company_cap),
-        "sites": sites.orderBy(F.col("NbEtablissements").desc(), F.col("EnterpriseNumber").asc()).limit(site_cap),
+        "companies": directory if company_cap is None else directory.orderBy("EnterpriseNumber").limit(company_cap),
+        "sites": sites if site_cap is None else sites.orderBy(
+            F.col("NbEtablissements").desc(), F.col("EnterpriseNumber").asc()).limit(site_cap),
     }
+
     def export(name: str) -> tuple:
         obs = Observation()
         (_blank_strings(exports[name]).observe(obs, F.count(F.lit(1)).alias("rows"))

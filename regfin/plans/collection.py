@@ -14,7 +14,7 @@ from regfin.operators import profiles, stats
 from regfin.operators.clean import first_enterprises
 from regfin.plans import sql
 from regfin.plans.financials import COHORT_WITH, hotel_cohort_members
-from regfin.session import run_concurrently, work_dir
+from regfin.session import run_concurrently, work_dir, staged
 from regfin.sources import layers
 from regfin.sources.tables import Tables
 
@@ -79,19 +79,41 @@ def cohort_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_cohort(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Select active hotel enterprises and seed new ones into the state table
-    as pending; existing members keep their state."""
+    """Select active hotel enterprises and seed new ones into the stored state
+    as pending, stamped with the time; existing members keep their row."""
     lake = lake or work_dir(spark, "cohort")
     cohort = cohort_rows(spark, root)
-    state = state_table(spark, root).withColumn("seeded_at", F.lit(None).cast("timestamp"))
+    state = stored_state(spark, root, lake)
     new = cohort.select("enterprise_number", "status", "filings_count", F.lit(None).cast("string").alias("error"),
-                        F.lit(None).cast("timestamp").alias("updated_at"),
-                        F.current_timestamp().alias("seeded_at"))
-    seeded = col.insert_missing(state, new, "enterprise_number")
-    layers.write_layer(seeded, lake, "silver", "collection_state")
+                        F.current_timestamp().alias("updated_at"))
+    store_state(spark, col.insert_missing(state, new, "enterprise_number"), lake)
     return cohort
 
 
+def _state_path(lake: str) -> str:
+    return f"{lake}/silver/collection_members"
+
+
+def stored_state(spark: SparkSession, root: str, lake: str) -> DataFrame:
+    """The state as last stored in this lake, with what the log has learnt
+    since: a row of the log counts where it is newer than the stored one."""
+    log = state_table(spark, root)
+    stored = layers.read_latest(spark, _state_path(lake))
+    if stored is None:
+        return log
+    both = log.select("*", F.lit(0).alias("__kept")).unionByName(stored.select("*", F.lit(1).alias("__kept")))
+    names = [c for c in log.columns if c != "enterprise_number"]
+    newest = F.max_by(F.struct(*names), F.struct(F.coalesce(F.col("updated_at"), F.timestamp_seconds(F.lit(0))), "__kept"))
+    return both.groupBy("enterprise_number").agg(newest.alias("s")).select("enterprise_number", *[f"s.{c}" for c in names])
+
+
+def store_state(spark: SparkSession, state: DataFrame, lake: str) -> DataFrame:
+    """Write the state as the next version and read it back."""
+    latest = layers.latest_version(spark, _state_path(lake))
+    path = layers.write_version(state, _state_path(lake), 0 if latest is None else latest + 1)
+    return spark.read.parquet(path)
+
+
 HOTEL_COHORT_SQL = f"""WITH {COHORT_WITH}
 SELECT enterprise_number, name, nace_codes, 'pending' AS status, CAST(0 AS INTEGER) AS filings_count FROM cohort"""
 
@@ -238,12 +260,11 @@ WHERE enterprise_number IN (SELECT enterprise_number FROM changed) GROUP BY ente
 def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The yearly job: list missing files, recount changed enterprises,
     recompute their histories, and report checked, changed, downloaded and
-    recomputed counts."""
+    recomputed counts. Recounts are stored, so the next run in the same lake
+    finds only what has changed since; other histories stay as they are."""
     lake = lake or work_dir(spark, "yearly")
     t = Tables(spark, root)
-    state = col.collection_state(t.outcomes)
-    state_path = layers.write_layer(state, lake, "silver", "collection_state")
-    state = spark.read.parquet(state_path)
+    state = staged(stored_state(spark, root, lake), "state")
     elig = eligible(t)
     paths = col.landed_paths(t.filing_lines)
     changed = col.detect_new_filings(state, elig)
@@ -252,13 +273,14 @@ def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> D
     recount = col.recount_filings(state, changed, elig, paths)
     new_state = col.upsert(state, recount.select("enterprise_number", "filings_count"), "enterprise_number")
     table = f"{lake}/gold/financial_history"
-    # The missing-file list, the recounted state and the base history are independent writes.
-    run_concurrently([
-        lambda: layers.write_layer(missing, lake, "silver", "missing_filings"),
-        lambda: layers.write_layer(new_state.withColumn("filings_count", F.col("filings_count").cast("int")),
-                                   lake, "silver", "collection_state_refreshed"),
-        lambda: history_table(spark, t.filing_lines, table, 0)])
-    rebuilt = refresh_histories(spark, t.filing_lines, changed, table, current=0)
+    changed = staged(changed, "changed")
+    # The missing-file list, the recounted state and the first history are independent writes.
+    writes = [lambda: layers.write_layer(missing, lake, "silver", "missing_filings"),
+              lambda: store_state(spark, new_state.withColumn("filings_count", F.col("filings_count").cast("int")), lake)]
+    if layers.latest_version(spark, table) is None:
+        writes.append(lambda: history_table(spark, t.filing_lines, table, 0))
+    run_concurrently(writes)
+    rebuilt = refresh_histories(spark, t.filing_lines, changed, table)
     downloaded = col.landed_deposits(elig, paths).select("enterprise_number").distinct()
     tagged = (state.filter(F.col("status") == "done").select("enterprise_number", F.lit("checked").alias("k"))
               .unionByName(changed.select("enterprise_number", F.lit("changed").alias("k")))
@@ -353,8 +375,8 @@ def collection_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     elig = eligible(t)
     landed = col.landed_deposits(elig, col.landed_paths(t.filing_lines)).withColumn("is_landed", F.lit(1))
-    per = (elig.join(landed.select("enterprise_number", "reference", "is_landed"),
-                     ["enterprise_number", "reference"], "left")
+    per = (elig.join(landed.select("enterprise_number", "reference", "year", "is_landed").distinct(),
+                     ["enterprise_number", "reference", "year"], "left")
            .groupBy("enterprise_number").agg(F.count(F.lit(1)).alias("eligible"),
                                              F.count("is_landed").alias("landed"),
                                              F.max("year").alias("latest_year")))

@@ -41,13 +41,14 @@ def filing_values(spark: SparkSession, root: str) -> DataFrame:
 
 _IS_NUMBER = f"coalesce(regexp_matches(e.v, '{sql.NUMERIC_SQL}'), false)"
 FILING_VALUES_SQL = f"""WITH {sql.FILING_AMOUNTS_CTE},
-entries AS (SELECT file_path, list({{'k': k, 'v': v}}) AS l FROM last_lines GROUP BY file_path)
+entries AS (SELECT file_path, list({{'k': k, 'v': v, 'raw': raw}}) AS l FROM last_lines GROUP BY file_path)
 SELECT regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 1) AS enterprise_number,
        CAST(regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 2) AS INTEGER) AS year,
        regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 3) AS reference,
        map_from_entries(list_transform(list_filter(l, lambda e: {_IS_NUMBER}),
                                        lambda e: {{'k': e.k, 'v': CAST(e.v AS DOUBLE)}})) AS amounts,
-       map_from_entries(list_filter(l, lambda e: NOT {_IS_NUMBER})) AS texts
+       map_from_entries(list_transform(list_filter(l, lambda e: NOT {_IS_NUMBER}),
+                                       lambda e: {{'k': e.k, 'v': e.raw}})) AS texts
 FROM entries"""
 
 

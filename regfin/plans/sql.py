@@ -138,11 +138,11 @@ def code_alias(code: str) -> str:
 FILING_AMOUNTS_CTE = f"""lines AS (
   SELECT file_path, line_no,
          regexp_replace(key, '^[ "]+|[ "]+$', '', 'g') AS k,
-         replace(regexp_replace(value, '^[ "]+|[ "]+$', '', 'g'), ',', '.') AS v
+         regexp_replace(value, '^[ "]+|[ "]+$', '', 'g') AS raw, replace(raw, ',', '.') AS v
   FROM filing_lines
   WHERE regexp_matches(file_path, '{FILING_PATH_SQL}') AND key IS NOT NULL),
 last_lines AS (
-  SELECT file_path, k, v FROM (
+  SELECT file_path, k, v, raw FROM (
     SELECT *, row_number() OVER (PARTITION BY file_path, k ORDER BY line_no DESC) AS rn FROM lines)
   WHERE rn = 1),
 amounts AS (
@@ -151,7 +151,7 @@ amounts AS (
          regexp_extract(file_path, '{FILING_PATH_SQL}', 3) AS reference,
          max(CASE WHEN k = 'Accounting period start date' AND NOT coalesce(regexp_matches(v, '{NUMERIC_SQL}'), false) THEN v END) AS period_start,
          max(CASE WHEN k = 'Accounting period end date' AND NOT coalesce(regexp_matches(v, '{NUMERIC_SQL}'), false) THEN v END) AS period_end,
-         max(CASE WHEN k = 'Entity name' AND NOT coalesce(regexp_matches(v, '{NUMERIC_SQL}'), false) THEN v END) AS entity_name,
+         max(CASE WHEN k = 'Entity name' AND NOT coalesce(regexp_matches(v, '{NUMERIC_SQL}'), false) THEN raw END) AS entity_name,
          max(CASE WHEN k = 'Model code' AND NOT coalesce(regexp_matches(v, '{NUMERIC_SQL}'), false) THEN v END) AS schema_type,
          {(','+chr(10)+'         ').join(f"{amount_col(c)} AS {code_alias(c)}" for c in FILING_CODES)}
   FROM last_lines GROUP BY file_path),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One CSV line of two fields, each quoted (with "" for a quote) or bare.
-PAIR = r'^\s*(?:"((?:[^"]|"")*)"|([^,"]*)),(?:"((?:[^"]|"")*)"|([^"]*?))\s*$'
+# The quoted fields never give back what they matched, so long values need no stack.
+PAIR = r'^\s*(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*)),(?:"([^"]*+(?:""[^"]*+)*+)"|([^"]*?))\s*$'
 
 
 def _field(quoted: int, bare: int, line) -> F.Column:

@@ -1,4 +1,4 @@
-"""Shape of the physical plans: no Python evaluation, and a parent owning a
+"""Shape of the physical plans: no Python evaluation outside HTML parsing, and a parent owning a
 third of all sites is split by adaptive skew handling."""
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ READ_ONLY_PLANS = [
     (profile_plans, "establishment_listing"), (profile_plans, "enterprise_documents"),
     (profile_plans, "search_companies"), (stats, "activity_stats"), (stats, "establishment_stats"),
     (stats, "geo_stats"), (collection, "apply_outcomes"), (collection, "deposit_catalog"),
-    (collection, "collection_progress"), (extraction, "officers_from_table"),
-    (extraction, "officers_after_heading"), (extraction, "legal_publications"),
-    (extraction, "completed_statutes"), (extraction, "annual_accounts"), (extraction, "merge_officers"),
+    (collection, "collection_progress"), (extraction, "completed_statutes"),
+    (extraction, "statute_listing"), (extraction, "one_filing_per_year"),
 ]
 
 
