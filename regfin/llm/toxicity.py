@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from regfin.llm.labelled import labelled_sample, part_of, score_texts
 from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer
 from regfin.llm.words import MARKS, mix, word_hashes
+from regfin.session import staged
 
 #: Groups of words for people that can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -41,21 +42,22 @@ class ToxicityModel:
     weights: np.ndarray  # one per column, and the constant
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        features, rows, words = word_features(texts)
-        n, k = len(texts), len(self.weights) - 1
-        column = self.columns[features]
-        used = column >= 0
-        counts = np.bincount(rows[used] * k + column[used], minlength=n * k).reshape(n, k)
-        return _logistic(rates(counts, words[:, None]) @ self.weights[:k] + self.weights[k])
+        k = len(self.weights) - 1
+        return _logistic(word_rates(texts, self.columns, k) @ self.weights[:k] + self.weights[k])
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def rates(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Occurrences per hundred words, damped and bounded."""
-    return np.minimum(np.sqrt(100 * counts / np.maximum(words, 1)), 3)
+def word_rates(texts: pa.Array, columns: np.ndarray, k: int) -> np.ndarray:
+    """Occurrences per hundred words of the features in use, damped and
+    bounded: one row per text, one column per feature."""
+    features, rows, words = word_features(texts)
+    column = columns[features]
+    used = column >= 0
+    counts = np.bincount(rows[used] * k + column[used], minlength=len(texts) * k).reshape(len(texts), k)
+    return np.minimum(np.sqrt(100 * counts / np.maximum(words, 1)[:, None]), 3)
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,16 +78,6 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features.astype(np.int64), np.concatenate([rows, rows]), words
 
 
-def _counted(texts: pa.Array) -> tuple[list[bytes], list[bytes], np.ndarray]:
-    """Distinct features and their counts, for each text."""
-    features, rows, words = word_features(texts)
-    keys, counts = np.unique(rows << FEATURE_BITS | features, return_counts=True)
-    bounds = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(words) + 1))
-    keys, counts = (keys & ((1 << FEATURE_BITS) - 1)).astype("<u4"), counts.astype("<u4")
-    cut = lambda x: [x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-    return cut(keys), cut(counts), words
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", usable=None, max_rows: int = 12_000,
                  features: int = 300, least_docs: int = 5, fairness: float = 30.0,
                  identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
@@ -99,47 +91,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", usabl
     swap = {a.lower(): group[(i + 1) % len(group)] for group in identity_terms for i, a in enumerate(group)}
     named = re.compile(r"\b(?:" + "|".join(map(re.escape, swap)) + r")\b", re.IGNORECASE) if swap else re.compile(r"(?!)")
 
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            texts = part.column("text").to_pylist()
-            other = [named.sub(lambda m: swap[m[0].lower()], t) if named.search(t) else None for t in texts]
-            keys, counts, words = _counted(part.column("text"))
-            keys2, counts2, _ = _counted(pa.array([x or "" for x in other], pa.string()))
-            yield pa.record_batch({
-                "label": part.column("label"), "words": pa.array(words, pa.int64()), "keys": pa.array(keys, pa.binary()),
-                "counts": pa.array(counts, pa.binary()), "swapped": pa.array([x is not None for x in other], pa.bool_()),
-                "keys2": pa.array(keys2, pa.binary()), "counts2": pa.array(counts2, pa.binary())})
-
-    sample = labelled_sample(docs, labels, label, F.lit(True) if usable is None else usable, max_rows)
-    rows = sample.mapInArrow(prepare, "label int, words long, keys binary, counts binary, swapped boolean, keys2 binary, counts2 binary").toPandas()
-    toxic = rows["label"].to_numpy(float)
-    unpack = lambda column: (np.frombuffer(b"".join(column), "<u4").astype(np.int64), np.array([len(x) // 4 for x in column], np.int64))
-    keys, lengths = unpack(rows["keys"])
-    held = np.bincount(keys, minlength=1 << FEATURE_BITS).astype(float)
-    held_toxic = np.bincount(keys, np.repeat(toxic, lengths), minlength=1 << FEATURE_BITS)
-    ones, n = toxic.sum(), len(toxic)
+    sample = staged(labelled_sample(docs, labels, label, F.lit(True) if usable is None else usable, max_rows), "toxicity-sample")
+    n, ones = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     columns = np.full(1 << FEATURE_BITS, -1, np.int64)
     if not 0 < ones < n:
         share = (ones + 0.5) / (n + 1)
         return ToxicityModel(columns, np.array([np.log(share / (1 - share))]))
-    difference = np.abs(held_toxic / ones - (held - held_toxic) / (n - ones)) / np.sqrt(held + 1)
-    best = np.lexsort((np.arange(len(held)), -difference * (held >= least_docs)))[:features]
-    best = best[held[best] >= least_docs]
-    columns[best] = np.arange(len(best))
-
-    def table(keys: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        out = np.zeros((n, len(best) + 1))
-        row, column = np.repeat(np.arange(n), lengths), columns[keys]
-        out[row[column >= 0], column[column >= 0]] = counts[column >= 0]
-        out = rates(out, rows["words"].to_numpy()[:, None])
-        out[:, -1] = 1
-        return out
-
-    x = table(keys, lengths, unpack(rows["counts"])[0])
-    swapped = rows["swapped"].to_numpy(bool)
-    change = (x - table(*unpack(rows["keys2"]), unpack(rows["counts2"])[0]))[swapped]
-    ridge = np.diag(np.append(np.full(len(best), 3.0), 1e-3)) + fairness * change.T @ change
-    weights = np.zeros(len(best) + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found, rows, _ = word_features(part.column("text"))
+            pairs = np.unique(rows << FEATURE_BITS | found)
+            toxic = np.asarray(part.column("label"))[pairs >> FEATURE_BITS]
+            found = pairs & ((1 << FEATURE_BITS) - 1)
+            held, toxic = np.bincount(found), np.bincount(found, toxic)
+            used = np.flatnonzero(held)
+            yield pa.record_batch({"feature": pa.array(used), "held": pa.array(held[used]), "toxic": pa.array(toxic[used].astype(np.int64))})
+
+    counts = sample.mapInArrow(count, "feature long, held long, toxic long").groupBy("feature").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
+    difference = F.abs(F.col("toxic") / ones - (F.col("held") - F.col("toxic")) / (n - ones)) / F.sqrt(F.col("held") + 1)
+    best = [r["feature"] for r in counts.where(F.col("held") >= least_docs).orderBy(difference.desc(), "feature").limit(features).collect()]
+    columns[best], k = np.arange(len(best)), len(best)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        binary = lambda x: pa.array([row.astype("<f4").tobytes() for row in x], pa.binary())
+        for part in slices(batches):
+            texts = part.column("text").to_pylist()
+            other = pa.array([named.sub(lambda m: swap[m[0].lower()], t) if named.search(t) else None for t in texts], pa.string())
+            rates = word_rates(part.column("text"), columns, k)
+            change = binary(rates - word_rates(other, columns, k))
+            yield pa.record_batch({"label": part.column("label"), "rates": binary(rates),
+                                   "change": pa.array([c if o else None for c, o in zip(change.to_pylist(), other.is_valid().to_pylist(), strict=True)], pa.binary())})
+
+    rows = sample.mapInArrow(measure, "label int, rates binary, change binary").toPandas()
+    table = lambda column: np.frombuffer(b"".join(column), "<f4").reshape(len(column), k)
+    toxic, x = rows["label"].to_numpy(float), np.append(table(rows["rates"]), np.ones((len(rows), 1), np.float32), axis=1)
+    change = table(rows["change"].dropna())
+    change = np.append(change, np.zeros((len(change), 1), np.float32), axis=1)
+    ridge = np.diag(np.append(np.full(k, 3.0), 1e-3)) + fairness * change.T @ change
+    weights = np.zeros(k + 1)
     for _ in range(15):
         p = _logistic(x @ weights)
         slope = x.T @ (p - toxic) + ridge @ weights
