@@ -24,7 +24,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20,
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2 << 20,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of at most ``max_rows`` rows and about
     ``max_bytes`` of text, so that what a task derives from one run stays
@@ -39,6 +39,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
             stop = min(max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right"))), start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> list[bytes]:

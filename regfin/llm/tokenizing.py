@@ -25,8 +25,10 @@ ODD_SPACES = "\x1c\x1d\x1e\x1f"
 WORD_WITH_BLANK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?|]*)")
 SAFE_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-#: Remembered words per worker; a full memory is emptied.
-MAX_WORDS = 1_500_000
+#: Remembered words per worker, some 100 MB; a full memory is emptied.
+MAX_WORDS = 600_000
+#: Words with their punctuation and capitals; these are cheap to put together again.
+MAX_FORMS = 250_000
 LONG_WORD = 200
 PART_CHARS = 1 << 20
 
@@ -60,6 +62,8 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 class _Words:
+    most = MAX_WORDS
+
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -79,7 +83,7 @@ class _Words:
         for word in new:
             if len(word) > LONG_WORD:
                 self.known.pop(word, None)
-        if len(self.known) > MAX_WORDS:
+        if len(self.known) > self.most:
             self.known.clear()
 
 
@@ -121,6 +125,8 @@ class TokenIds(_Words):
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers, for
     tokenizers that drop white space and mark the ends of words."""
 
+    most = MAX_FORMS
+
     def __init__(self, definition: str):
         super().__init__(definition)
         spec = json.loads(definition)
