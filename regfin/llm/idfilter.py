@@ -22,4 +22,5 @@ def matching(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(x), F.lit(64)))
     bitmap = ids.groupBy(word("__id").alias("__word")).agg(F.bit_or(bit("__id")).alias("__bits"))
     near = df.join(F.broadcast(bitmap), word(key) == F.col("__word")).where(F.col("__bits").bitwiseAND(bit(key)) != 0)
-    return near.join(ids, F.col(key) == F.col("__id"), "left_semi").select(*df.columns)
+    # Not a semi join: the optimizer would move that below the bitmap, and every row would be shuffled.
+    return near.join(ids, F.col(key) == F.col("__id")).select(*df.columns)
