@@ -17,13 +17,14 @@ components stays untested.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regfin.llm.components import connected_components
+from regfin.llm.components import stars
 from regfin.llm.idfilter import matching
 from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer
 from regfin.llm.words import mix, powers, word_hashes
@@ -40,6 +41,7 @@ CENTRE_ROUNDS, NEAREST_CENTRES = 2, 4
 BLOCK = 512
 
 
+@cache
 def _ring() -> np.ndarray:
     ranks = np.random.default_rng(77).permutation(1 << RING_BITS).astype(np.uint32)
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:COORDINATES - 1]]), COORDINATES)
@@ -207,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     side = lambda x: known.select(F.col("id").alias(x), F.col("s").alias(f"s_{x}"))
     different, possible = _alike("s_a", "s_b", percent)
 
-    links, groups = None, None
+    groups = None
     for turn in range(CENTRE_ROUNDS):
         open_ = _open_bands(crowded, groups)
         centre = F.min(F.when(F.col("component") == F.col("main"), F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")))
@@ -217,16 +219,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("a").orderBy("different", "b"))
         nearest = scored.withColumn("rank", rank).where(F.col("rank") <= NEAREST_CENTRES).select("a", "b")
         found = staged(confirmed(nearest, texts, percent), "links-to-centres")
-        links = links.union(found) if links else found
-        groups = connected_components(links).withColumnRenamed("node", "id")
+        groups = stars(groups.union(found).toDF("a", "b") if groups else found).withColumnRenamed("node", "id")
 
     open_ = staged(_open_bands(crowded, groups), "open-bands")
     outside = open_.where("component <> main").select("id", F.col("main").alias("host")).distinct()
     inside = known.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("host"))
     inside = inside.join(outside.select("host").distinct(), "host", "left_semi").select("id", "host")
-    links = links.union(staged(linked_in_blocks(outside, inside.union(outside).distinct(), texts, percent), "links-between"))
+    found = staged(linked_in_blocks(outside, inside.union(outside).distinct(), texts, percent), "links-between")
 
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    groups = stars(groups.union(found).toDF("a", "b")).withColumnRenamed("node", "set_id")
     found = members.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("component_id", F.coalesce("component", "set_id"))
     found = found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     unnamed = sign_documents(docs.where("doc_id is null")).select("doc_id", "n_shingles", F.lit(None).cast("long"), F.lit(True))
