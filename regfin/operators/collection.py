@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regfin.functions.text import strip_ws
 from regfin.functions.text import clean_key
-from regfin.operators.common import best_per_key, rank_within
+from regfin.operators.common import best_per_key
 
 ERROR_LIMIT = 200
 
@@ -160,7 +160,9 @@ def deposit_catalog(pages: DataFrame) -> DataFrame:
     """Deposit rows ranked per enterprise by period end and deposit date
     descending, then id."""
     order = [F.col("period_end_date").desc_nulls_last(), F.col("deposit_date").desc_nulls_last(), F.col("id")]
-    return rank_within(deposit_rows(pages), "enterprise_number", order)
+    # A company has a few dozen deposits at most, so a plain window serves.
+    rank = F.row_number().over(Window.partitionBy("enterprise_number").orderBy(*order))
+    return deposit_rows(pages).withColumn("rank", rank)
 
 
 def eligible_deposits(catalog: DataFrame, min_year: int = 2021) -> DataFrame:

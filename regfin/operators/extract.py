@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from regfin.functions import html
 from regfin.functions.text import strip_ws
-from regfin.operators.common import best_per_key, language_rank, rank_within
+from regfin.operators.common import best_per_key, language_rank
 from regfin.operators.collection import eligible_deposits
 
 OFFICER_KEYWORDS = ("fonct", "mandataire", "bestuurder", "kwaliteit")
@@ -159,7 +159,8 @@ def statute_listing(pages: DataFrame) -> DataFrame:
     p = latest_pages(pages, "statutes", ok_only=True)
     recs = p.select("enterprise_number", "page",
                     F.posexplode(json_records(F.col("body"), STATUTE_ITEM, ["statutes", "items"])).alias("pos", "s"))
-    ranked = rank_within(recs, "enterprise_number", [F.col("page"), F.col("pos")], rank_col="position")
+    position = F.row_number().over(Window.partitionBy("enterprise_number").orderBy("page", "pos"))
+    ranked = recs.withColumn("position", position)
     return ranked.select(
         "enterprise_number", "position",
         F.coalesce("s.date", "s.depositDate").alias("date"), F.coalesce("s.type", "s.documentType").alias("type"),

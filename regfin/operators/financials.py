@@ -239,6 +239,17 @@ def revenue_growth(kpis: DataFrame, revenue: str = "ca", consecutive_only: bool
     return kpis.withColumn(out, g)
 
 
+def growth_distribution(growth: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: members, observations of ``growth_pct``, those below 0,
+    and percentiles, each of them an observed value. Equal values are counted
+    before the shuffle."""
+    at = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY growth_pct)")
+    return growth.groupBy(group).agg(
+        F.countDistinct("enterprise_number").alias("members"), F.count("growth_pct").alias("observations"),
+        F.count_if(F.col("growth_pct") < 0).alias("shrinking"), at(0.1).alias("p10"), at(0.25).alias("p25"),
+        at(0.5).alias("median"), at(0.75).alias("p75"), at(0.9).alias("p90"))
+
+
 def margin_trends(summary: DataFrame) -> DataFrame:
     """Margins at one decimal, net debt and revenue growth per enterprise and year."""
     y = one_per_year(summary)

@@ -321,10 +321,10 @@ def labelled_activities(activity: DataFrame, labels: DataFrame) -> DataFrame:
                       "NaceCode", "Classification", F.coalesce("NaceLabel", F.lit("")).alias("NaceLabel"))
 
 
-def enterprise_card(enterprises: DataFrame, state: DataFrame, kpis: DataFrame) -> DataFrame:
+def enterprise_card(enterprises: DataFrame, state: DataFrame, filings: DataFrame) -> DataFrame:
     """Per enterprise: collection status (``not_scraped`` by default), stored
     filing count (0 by default) and the number of distinct filed years."""
-    years = kpis.groupBy(F.col("enterprise_number").alias("EnterpriseNumber")).agg(
+    years = filings.groupBy(F.col("enterprise_number").alias("EnterpriseNumber")).agg(
         F.countDistinct("year").alias("financial_years"))
     st = state.select(F.col("enterprise_number").alias("EnterpriseNumber"), "status", "filings_count")
     out = enterprises.select("EnterpriseNumber").join(st, "EnterpriseNumber", "left").join(

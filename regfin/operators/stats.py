@@ -61,6 +61,19 @@ def top_sectors(stats: DataFrame, n: int = 15, width: int = 50) -> DataFrame:
                          cut(F.coalesce("DescriptionNace", "NaceCode"), width).alias("label"), "NbEntreprises")
 
 
+def top_towns(geo: DataFrame, n: int = 15) -> DataFrame:
+    """Postcode and town pairs with most enterprises, from ``geo_stats`` rows."""
+    ranked = top_n(geo, [F.col("NbEntreprises").desc(), F.col("CodePostal").asc(), F.col("Commune").asc_nulls_last()], n)
+    return ranked.select(F.col("rank").cast("int"), "CodePostal", "Commune", "NbEntreprises", "NbSecteurs")
+
+
+def top_site_owners(sites: DataFrame, n: int = 10) -> DataFrame:
+    """Enterprises with most sites. Sites are only counted, not listed."""
+    counts = sites.groupBy("EnterpriseNumber", "NomEntrepriseParent").agg(F.count(F.lit(1)).alias("NbEtablissements"))
+    ranked = top_n(counts, [F.col("NbEtablissements").desc(), F.col("EnterpriseNumber").asc()], n)
+    return ranked.select(F.col("rank").cast("int"), "EnterpriseNumber", "NomEntrepriseParent", "NbEtablissements")
+
+
 def recent_completions(state: DataFrame, names: DataFrame, n: int = 8, width: int = 45) -> DataFrame:
     """Latest ``done`` rows by update time, with names cut to ``width``."""
     done = state.filter(F.col("status") == "done")
@@ -70,24 +83,21 @@ def recent_completions(state: DataFrame, names: DataFrame, n: int = 8, width: in
                       "filings_count", "updated_at")
 
 
-def lookup(df: DataFrame, ids: DataFrame, key: str = "EnterpriseNumber", ids_col: str = "id") -> DataFrame:
-    """Rows of ``df`` whose key is among the cleaned ids; unknown ids give no row."""
-    wanted = ids.select(clean_key(ids_col).alias(key)).distinct()
-    return df.join(wanted, key, "left_semi")
+def rows_of(df: DataFrame, entities: DataFrame, key: str = "EntityNumber") -> DataFrame:
+    """Rows of a register table whose key, once cleaned, is among the
+    ``EnterpriseNumber`` values of ``entities``."""
+    wanted = entities.select(F.col("EnterpriseNumber").alias("__wanted"))
+    return df.join(wanted, clean_key(key) == F.col("__wanted"), "left_semi")
 
 
 SEARCH_LIMIT = 20
 
 
-def search_companies(enterprises: DataFrame, denomination: DataFrame, status_form: DataFrame,
-                     address: DataFrame, nace: DataFrame, q: str, limit: int = SEARCH_LIMIT) -> DataFrame:
-    """Company search. ``q`` of at least 2 characters; if it is digits once
-    dots, dashes and spaces are removed, hits are numbers with that prefix;
-    otherwise names containing ``q`` as literal text, ignoring case.
-
-    ``status_form`` has (EnterpriseNumber, status, form); ``address`` has
-    (EnterpriseNumber, city, zip); ``nace`` has (EnterpriseNumber, nace).
-    """
+def search_hits(enterprises: DataFrame, denomination: DataFrame, q: str, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """The first ``limit`` enterprise numbers that match. ``q`` of at least 2
+    characters; if it is digits once dots, dashes and spaces are removed, hits
+    are numbers with that prefix; otherwise enterprises with a name containing
+    ``q`` as literal text, ignoring case."""
     q = (q or "").strip()
     keys = enterprises.select("EnterpriseNumber")
     if len(q) < 2:
@@ -100,8 +110,19 @@ def search_companies(enterprises: DataFrame, denomination: DataFrame, status_for
             named = (denomination.filter(F.lower("Denomination").contains(q.lower()))
                      .select(clean_key("EntityNumber").alias("EnterpriseNumber")))
             hits = keys.join(named, "EnterpriseNumber", "left_semi")
-    first = hits.orderBy("EnterpriseNumber").limit(limit)
-    out = (first.join(status_form, "EnterpriseNumber", "left").join(address, "EnterpriseNumber", "left")
+    return hits.orderBy("EnterpriseNumber").limit(limit)
+
+
+def search_companies(enterprises: DataFrame, denomination: DataFrame, status_form: DataFrame,
+                     address: DataFrame, nace: DataFrame, q: str, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """Company search: the hits of :func:`search_hits` with their details."""
+    return hit_details(search_hits(enterprises, denomination, q, limit), status_form, address, nace)
+
+
+def hit_details(hits: DataFrame, status_form: DataFrame, address: DataFrame, nace: DataFrame) -> DataFrame:
+    """``status_form`` has (EnterpriseNumber, name, status, form); ``address`` has
+    (EnterpriseNumber, city, zip); ``nace`` has (EnterpriseNumber, nace)."""
+    out = (hits.join(status_form, "EnterpriseNumber", "left").join(address, "EnterpriseNumber", "left")
            .join(nace, "EnterpriseNumber", "left"))
     return out.select("EnterpriseNumber", "name", "status", "form", "city", "zip",
                       F.coalesce("nace", F.array().cast("array<string>")).alias("nace"))

@@ -314,7 +314,7 @@ def cohort_state(spark: SparkSession, root: str) -> DataFrame:
 def collection_progress(spark: SparkSession, root: str) -> DataFrame:
     """Collection dashboard figures in one row."""
     t = Tables(spark, root)
-    histories = fin.gold_kpis(t.filing_lines).select("enterprise_number")
+    histories = fin.read_filings(t.filing_lines).select("enterprise_number")
     return col.collection_progress(cohort_state(spark, root), histories, t.filing_lines.select("file_path"))
 
 
@@ -356,7 +356,7 @@ def enterprise_card(spark: SparkSession, root: str) -> DataFrame:
     """Per enterprise: collection status and filed years."""
     t = Tables(spark, root)
     return profiles.enterprise_card(first_enterprises(t.enterprise), col.collection_state(t.outcomes),
-                                    fin.gold_kpis(t.filing_lines))
+                                    fin.read_filings(t.filing_lines))
 
 
 ENTERPRISE_CARD_SQL = f"""WITH {sql.ENT_CTE}, {sql.FOLD_CTE}, {sql.GOLD_WITH},

@@ -302,6 +302,36 @@ def hotel_sector_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                 ["marge_nette_pct", "roe_pct"])
 
 
+def sector_growth_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel NACE code, how its members' revenue grew from one year to the
+    next: observations, members, shrinking years, and observed percentiles."""
+    cohort = hotel_cohort_members(spark, root)
+    per_code = cohort.select("enterprise_number", F.explode_outer("main_codes").alias("nace_code"))
+    growth = revenue_growth(spark, root, consecutive_only=True).where("growth_pct IS NOT NULL")
+    return fin.growth_distribution(per_code.join(growth, "enterprise_number"), "nace_code")
+
+
+SECTOR_GROWTH_DISTRIBUTION_SQL = f"""WITH {COHORT_WITH},
+{sql.GOLD_WITH},
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY enterprise_number, year ORDER BY reference DESC) AS rn
+                 FROM gold) WHERE rn = 1),
+prev AS (SELECT *, lag(ca) OVER w AS p, lag(year) OVER w AS py FROM one
+         WINDOW w AS (PARTITION BY enterprise_number ORDER BY year)),
+growth AS (SELECT enterprise_number, {_GROWTH.format(ca='ca', prev='p')} AS g FROM prev WHERE py = year - 1),
+obs AS (
+  SELECT c.nace_code, g.*, row_number() OVER (PARTITION BY nace_code ORDER BY g) AS pos,
+         count(*) OVER (PARTITION BY nace_code) AS n
+  FROM (SELECT enterprise_number, unnest(CASE WHEN len(nace_codes) = 0 THEN [NULL] ELSE nace_codes END) AS nace_code
+        FROM cohort) c JOIN growth g USING (enterprise_number) WHERE g.g IS NOT NULL)
+SELECT nace_code, count(DISTINCT enterprise_number) AS members, count(*) AS observations,
+       count(*) FILTER (WHERE g < 0) AS shrinking,
+       min(g) FILTER (WHERE pos * 100 >= n * 10) AS p10, min(g) FILTER (WHERE pos * 100 >= n * 25) AS p25,
+       min(g) FILTER (WHERE pos * 100 >= n * 50) AS median, min(g) FILTER (WHERE pos * 100 >= n * 75) AS p75,
+       min(g) FILTER (WHERE pos * 100 >= n * 90) AS p90
+FROM obs GROUP BY nace_code"""
+
+
 def filing_year_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per enterprise with filings: first and last filed year and the years
     in between that have no filing."""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regfin.functions.text import clean_key
 from regfin.operators import codes, profiles, stats
 from regfin.operators.clean import first_enterprises
 from regfin.operators.select import dedup_activities, preferred_names, registered_address
 from regfin.plans import sql
 from regfin.plans.registry import ADDRESS_LINES_CTE, DEDUP_ACTIVITIES_CTE
+from regfin.session import staged
 from regfin.sources.tables import Tables
 
 ck, nb = sql.ck, sql.nb
@@ -306,8 +308,12 @@ def lookup_profiles(spark: SparkSession, root: str, ids: DataFrame | None = None
     t = Tables(spark, root)
     if ids is None:
         ids = t.outcomes.select(F.col("enterprise_number").alias("id"))
-    prof = full_profile(t).select("EnterpriseNumber", "NomPrincipal", "Status", "NaceCode")
-    return stats.lookup(prof, ids)
+    # The wanted rows are picked before names and activities are aggregated.
+    wanted = ids.select(clean_key("id").alias("EnterpriseNumber")).distinct()
+    children = [stats.rows_of(c, wanted) for c in (t.denomination, t.address, t.activity, t.contact)]
+    prof = profiles.enterprise_profile(stats.rows_of(t.enterprise, wanted, "EnterpriseNumber"), *children,
+                                       codes.french_labels(t.codes))
+    return prof.select("EnterpriseNumber", "NomPrincipal", "Status", "NaceCode")
 
 
 LOOKUP_PROFILES_SQL = (f"WITH {sql.PROFILE_WITH}\nSELECT EnterpriseNumber, NomPrincipal, Status, NaceCode "
@@ -316,24 +322,25 @@ LOOKUP_PROFILES_SQL = (f"WITH {sql.PROFILE_WITH}\nSELECT EnterpriseNumber, NomPr
 SEARCH_DEFAULT = "hotel"
 
 
-def search_inputs(t: Tables):
+def search_inputs(t: Tables, hits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Status and form, address, and activity labels of the ``hits`` alone."""
     labels = codes.french_labels(t.codes)
-    ent = first_enterprises(t.enterprise)
+    ent = first_enterprises(stats.rows_of(t.enterprise, hits, "EnterpriseNumber"))
     decoded = codes.decode_padded(ent.select("EnterpriseNumber", "Status", "JuridicalForm"), labels,
                                   {"Status": ("Status", "StatusLabel"),
                                    "JuridicalForm": ("JuridicalForm", "JuridicalFormLabel")})
-    names = preferred_names(t.denomination, {"001": "name"}).withColumnRenamed("EntityNumber", "EnterpriseNumber")
+    names = preferred_names(stats.rows_of(t.denomination, hits), {"001": "name"}).withColumnRenamed("EntityNumber", "EnterpriseNumber")
     status_form = decoded.join(names, "EnterpriseNumber", "left").select(
         "EnterpriseNumber", "name", F.coalesce("StatusLabel", "Status").alias("status"),
         F.col("JuridicalFormLabel").alias("form"))
-    addr = registered_address(t.address).select(F.col("EntityNumber").alias("EnterpriseNumber"),
-                                                F.col("Commune").alias("city"), F.col("CodePostal").alias("zip"))
-    acts = codes.nace_label_by_version(dedup_activities(t.activity), labels, out="label")
+    addr = registered_address(stats.rows_of(t.address, hits)).select(
+        F.col("EntityNumber").alias("EnterpriseNumber"), F.col("Commune").alias("city"), F.col("CodePostal").alias("zip"))
+    acts = codes.nace_label_by_version(dedup_activities(stats.rows_of(t.activity, hits)), labels, out="label")
     nace = (acts.filter(F.coalesce(F.col("label"), F.lit("")) != "")
             .groupBy(F.col("EntityNumber").alias("EnterpriseNumber"))
             .agg(F.array_sort(F.collect_list(F.struct("first_seq", "label"))).alias("l"))
             .select("EnterpriseNumber", F.slice(F.transform("l", lambda s: s["label"]), 1, 2).alias("nace")))
-    return ent, status_form, addr, nace
+    return status_form, addr, nace
 
 
 def _padded_label_sql(col: str, cat: str) -> str:
@@ -368,8 +375,8 @@ LEFT JOIN nace x ON x.EntityNumber = h.EnterpriseNumber"""
 def search_companies(spark: SparkSession, root: str, q: str = SEARCH_DEFAULT) -> DataFrame:
     """Company search by number prefix or literal name text; first 20 hits."""
     t = Tables(spark, root)
-    ent, status_form, addr, nace = search_inputs(t)
-    return stats.search_companies(ent, t.denomination, status_form, addr, nace, q)
+    hits = staged(stats.search_hits(first_enterprises(t.enterprise), t.denomination, q), "search-hits")
+    return stats.hit_details(hits, *search_inputs(t, hits))
 
 
 _S_DATE = sql.strip("e.StartDate")

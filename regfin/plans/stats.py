@@ -46,6 +46,17 @@ SELECT EnterpriseNumber, NomEntrepriseParent, count(*) AS NbEtablissements,
 FROM est_profile GROUP BY EnterpriseNumber, NomEntrepriseParent"""
 
 
+def top_site_owners(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The enterprises with most establishments."""
+    return stats.top_site_owners(site_profiles(Tables(spark, root)), n)
+
+
+TOP_SITE_OWNERS_SQL = f"""WITH {ESTABLISHMENT_PROFILE_CTE},
+c AS (SELECT EnterpriseNumber, NomEntrepriseParent, count(*) AS NbEtablissements FROM est_profile GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY NbEtablissements DESC, EnterpriseNumber NULLS FIRST) AS INTEGER) AS rank, *
+FROM c ORDER BY rank LIMIT 10"""
+
+
 def geo_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per postcode and town: distinct enterprises and main activity codes."""
     return stats.geo_stats(full_profile(Tables(spark, root)))
@@ -57,6 +68,16 @@ SELECT CodePostal, Commune, count(DISTINCT EnterpriseNumber) AS NbEntreprises,
 FROM profile WHERE CodePostal IS NOT NULL GROUP BY CodePostal, Commune"""
 
 
+def top_towns(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """The towns with most enterprises, and their number of sectors."""
+    return stats.top_towns(stats.geo_stats(full_profile(Tables(spark, root))), n)
+
+
+TOP_TOWNS_SQL = f"""WITH geo AS ({GEO_STATS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY NbEntreprises DESC, CodePostal, Commune NULLS LAST) AS INTEGER) AS rank, *
+FROM geo ORDER BY rank LIMIT 15"""
+
+
 def legal_form_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 legal forms by enterprises."""
     return stats.legal_form_distribution(full_profile(Tables(spark, root)))

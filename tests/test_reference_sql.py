@@ -26,6 +26,7 @@ CASES = [
     (profiles, "general_info"), (profiles, "company_summary"),
     (stats, "activity_stats"), (stats, "geo_stats"), (stats, "legal_form_distribution"),
     (stats, "active_by_municipality"), (stats, "top_sectors"),
+    (stats, "top_towns"), (stats, "top_site_owners"), (financials, "sector_growth_distribution"),
     (collection, "apply_outcomes"), (collection, "collection_state"), (collection, "recover_interrupted"),
     (collection, "hotel_cohort"), (collection, "seed_state"), (collection, "select_by_status"),
     (collection, "recent_completions"), (collection, "enterprise_card"), (collection, "deposit_catalog"),
