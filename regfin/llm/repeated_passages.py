@@ -4,7 +4,9 @@ Equal strings of ``length`` bytes choose the same short piece of themselves as
 anchor. Anchors are counted over all documents. Where the whole surroundings
 of an anchor are found twice, they are repeated as a whole. Where only the
 anchor is, its surroundings are compared by suffix sorting: neighbours in the
-sorted order that share ``length`` bytes are the repeats.
+sorted order that share ``length`` bytes are the repeats. An anchor with more
+different surroundings than one sort should hold has their strings counted
+instead, which no single task has to do alone.
 """
 
 from __future__ import annotations
@@ -106,6 +108,37 @@ def repeats_by_sorting(passages: list[bytes], place: np.ndarray, many: np.ndarra
     return of[edge], start[edge], start[np.append(edge[1:], len(of)) - 1] if len(of) else edge
 
 
+def repeats_by_counting(passages: DataFrame, length: int) -> DataFrame:
+    """Spans (doc_id, start, stop) of strings of ``length`` bytes that several
+    passages (anchor, doc_id, at, start, many, passage) hold.
+
+    Equal strings have their anchor at the same distance from their start, so
+    they are counted by anchor, distance and hash. Counts are summed before
+    rows move, and a string that very many documents share is no large group.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "passage", max_bytes=1 << 18):
+            passages = part.column("passage").to_pylist()
+            data, offsets = np.frombuffer(b"".join(passages), np.uint8), np.cumsum([0, *map(len, passages)])
+            number = np.maximum(np.diff(offsets) - length + 1, 0)
+            row = np.repeat(np.arange(part.num_rows), number)
+            first = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+            begin = offsets[row] + first
+            start = np.asarray(part.column("start"))[row] + first
+            take = lambda name: part.column(name).take(pa.array(row))
+            yield pa.record_batch({"anchor": take("anchor"), "distance": pa.array(np.asarray(part.column("at"))[row] - start, pa.int64()),
+                                   "string": pa.array(Pieces(data).hash(begin, begin + length).view(np.int64)),
+                                   "doc_id": take("doc_id"), "at": take("at"), "start": pa.array(start, pa.int64()), "many": take("many")})
+
+    key = ["anchor", "distance", "string"]
+    found = passages.mapInArrow(strings, "anchor long, distance long, string long, doc_id long, at long, start long, many boolean")
+    again = found.groupBy(key).agg(F.count("*").alias("n"), F.max("many").alias("any_many")).where("n > 1 or any_many").select(key)
+    # All strings around one place overlap there, so they cover a single span.
+    spans = found.where("not many").join(again, key).groupBy("doc_id", "at").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop"))
+    return spans.select("doc_id", "start", "stop")
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of bytes (doc_id, start, stop) covered by strings of ``length``
     bytes that also start elsewhere; spans of a document may overlap."""
@@ -119,9 +152,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     whole = found.join(held.where("n > 1").select("anchor", "around"), ["anchor", "around"])
     whole = whole.select("doc_id", F.greatest(F.col("at") + size - length, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
     # The others are compared with one example of each kind around the same anchor.
-    unsure = held.where("n = 1").select("anchor").distinct()
-    examples = held.join(unsure, "anchor", "left_semi").select("anchor", F.col("one.doc_id").alias("doc_id"), F.col("one.at").alias("at"), (F.col("n") > 1).alias("many"))
-    wanted = staged(examples.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "many")).alias("wanted")), "compared")
+    unsure = held.groupBy("anchor").agg(F.min("n").alias("least"), (F.count("*") > CHUNK_BYTES // (2 * length)).alias("crowded")).where("least = 1").drop("least")
+    examples = held.join(unsure, "anchor").select("anchor", F.col("one.doc_id").alias("doc_id"), F.col("one.at").alias("at"), (F.col("n") > 1).alias("many"), "crowded")
+    wanted = staged(examples.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "many", "crowded")).alias("wanted")), "compared")
     texts = matching(docs, "doc_id", wanted.select("doc_id")).dropDuplicates(["doc_id"]).join(wanted, "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +163,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text, places in zip(part.column("doc_id").to_pylist(), utf8(part.column("text")), part.column("wanted").to_pylist(), strict=True):
                 for p in places:
                     start = max(0, p["at"] + size - length)
-                    rows.append((p["anchor"], doc_id, start, p["many"], text[start:p["at"] + length]))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-            yield pa.record_batch({n: pa.array(c, t) for n, c, t in zip(("anchor", "doc_id", "start", "many", "passage"), columns, (
-                pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()), strict=True)})
+                    rows.append((p["anchor"], doc_id, p["at"], start, p["many"], p["crowded"], text[start:p["at"] + length]))
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 7
+            yield pa.record_batch({n: pa.array(c, t) for n, c, t in zip(("anchor", "doc_id", "at", "start", "many", "crowded", "passage"), columns, (
+                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary()), strict=True)})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _by_anchor(batches):
@@ -146,13 +179,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch({"doc_id": pa.array(ids[of], pa.int64()), "start": pa.array(starts[of] + first, pa.int64()),
                                    "stop": pa.array(starts[of] + last + length, pa.int64())})
 
-    passages = texts.mapInArrow(cut, "anchor long, doc_id long, start long, many boolean, passage binary")
+    passages = staged(texts.mapInArrow(cut, "anchor long, doc_id long, at long, start long, many boolean, crowded boolean, passage binary"), "passages")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = passages.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start long, stop long")
-    return whole.union(compared)
+    few = passages.where("not crowded").select("anchor", "doc_id", "start", "many", "passage")
+    compared = few.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start long, stop long")
+    return whole.union(compared).union(repeats_by_counting(passages.where("crowded"), length))
 
 
-def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by anchor in chunks of about ``CHUNK_BYTES``; the rows of an
     anchor stay together."""
     held, size = [], 0
@@ -164,13 +198,13 @@ def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if new.num_rows == 0:
                 continue
             if size >= CHUNK_BYTES and held[-1].column("anchor")[-1] != new.column("anchor")[0]:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                yield pa.Table.from_batches(held)
                 held, size = [], 0
             held.append(new)
             size += new.column("passage").nbytes
             begin = edge
     if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        yield pa.Table.from_batches(held)
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:

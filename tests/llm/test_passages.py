@@ -55,3 +55,23 @@ def test_all_documents(spark, sf001):
     docs = read_documents(spark, sf001)
     assert result(repeated_passages.drop_repeated_passages(docs)) == removed(docs.collect(), 200)
     assert repeated_passages.drop_repeated_passages(docs.where("false")).count() == 0
+
+
+def test_crowded_anchor(spark, monkeypatch):
+    """One short passage with different text next to it in thousands of documents: no sort gets them all."""
+    rng, sort = random.Random(5), repeated_passages.repeats_by_sorting
+
+    def small_sort(passages, *rest):
+        assert sum(map(len, passages)) < 2 * repeated_passages.CHUNK_BYTES
+        return sort(passages, *rest)
+
+    monkeypatch.setattr(repeated_passages, "repeats_by_sorting", small_sort)
+    shared = sentence(rng, 50)[:190]
+    side = lambda: ("%080x" % rng.getrandbits(320)).replace("a", "é")
+    sides = [(side(), side()) for _ in range(9000)]
+    texts = [a + shared + b for a, b in sides]
+    for i in range(0, 400, 4):  # partly equal neighbours, at one side or both
+        (a, b), (c, d) = sides[i], sides[i + 1]
+        texts += [c + shared + b[:rng.randrange(80)] + "-" + d, a[rng.randrange(80):] + shared + c, "+" + a[-4:] + shared + b[:6] + "+"]
+    docs = documents(spark, [*texts, *texts[:50]]).cache()
+    assert result(repeated_passages.drop_repeated_passages(docs)) == removed(docs.collect(), 200)
