@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from regfin.llm.idfilter import matching
 from regfin.llm.suffixes import suffix_order
-from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer, utf8
+from regfin.llm.texts import document_key, id_and_text, read_documents, slices, text_buffer, utf8
 from regfin.llm.words import _BACK, mix, powers
 from regfin.session import staged
 
@@ -215,11 +215,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     input. ``spans`` lists the removed runs of bytes (start, stop), ``kept`` is
     what stays, as bytes, since a run may end within a character. A NULL text
     counts as empty. A doc_id names one text; rows that repeat it are places
-    of their own. Rows without doc_id rank as one document. Other columns are
-    ignored.
+    of their own, and so are rows without doc_id. Other columns are ignored.
     """
-    texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2 ** 63))))
-    spans = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    texts = id_and_text(docs).withColumn("key", document_key())
+    spans = repeated_spans(texts.select(F.col("key").alias("doc_id"), "text"), length)
+    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -240,9 +240,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.record_batch({"doc_id": part.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
                                    "spans": pa.array(gone, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), "kept": pa.array(kept, pa.binary())})
 
-    joined = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    done = joined.mapInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
-    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(-(2 ** 63))))
+    joined = texts.join(spans, "key", "left").select("doc_id", "text", "spans")
+    return joined.mapInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

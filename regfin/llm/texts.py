@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: The white space that separates words: blank and the control characters 9 to 13.
@@ -24,6 +24,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def document_key() -> Column:
+    """The doc_id, or for rows without one a number of at least 2 ** 62 made
+    from the text: different texts stay apart, equal ones are one document."""
+    made = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2 << 20,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of at most ``max_rows`` rows and about

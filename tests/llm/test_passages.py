@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from regfin.llm import repeated_passages
 from regfin.llm.suffixes import suffix_order
@@ -75,3 +76,12 @@ def test_crowded_anchor(spark, monkeypatch):
         texts += [c + shared + b[:rng.randrange(80)] + "-" + d, a[rng.randrange(80):] + shared + c, "+" + a[-4:] + shared + b[:6] + "+"]
     docs = documents(spark, [*texts, *texts[:50]]).cache()
     assert result(repeated_passages.drop_repeated_passages(docs)) == removed(docs.collect(), 200)
+
+
+def test_texts_without_id(spark):
+    rng = random.Random(8)
+    shared, own = sentence(rng, 80), [sentence(rng, 300) for _ in range(4)]
+    texts = [own[0][:1000] + shared + own[0][1000:], own[1], own[2] + shared, own[3], own[3], None, ""]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, own[1][300:900])], "doc_id long, text string")
+    found = repeated_passages.drop_repeated_passages(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+    assert result(found) == removed([{"doc_id": r["doc_id"] or 0, "text": r["text"]} for r in docs.collect()], 200)
