@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regfin.llm import mixing, near_duplicates, packing, repeated_lines, toxicity
-from regfin.llm.texts import read_documents
+from regfin.llm.idfilter import matching
+from regfin.llm.texts import document_key, read_documents
 from regfin.session import staged
 
 TOXIC = 0.3
@@ -36,9 +37,15 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one row of each
+    document. Texts without doc_id are grouped like the others."""
+    keyed = docs.withColumn("__key", document_key())
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    rows = groups.groupBy(F.col("doc_id").alias("__key")).agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+    special = staged(rows.where("n > 1 or not kept"), "dropped-or-repeated")
+    # Only rows that repeat have to meet, so most texts stay put.
+    once = matching(keyed, "__key", special.where("kept").select("__key")).dropDuplicates(["__key", "text"])
+    return keyed.join(special, "__key", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from regfin.llm.texts import read_documents
 from regfin.session import staged
+from tests.llm.rows import sentence
 
 
 def test_stages(spark, odd):
@@ -25,3 +28,15 @@ def test_stages(spark, odd):
     assert sorted(r["doc_id"] for r in pieces if r["piece"] == 0) == sorted(rows["source mixing"])
     assert all(len(r["ids"]) == r["length"] for r in pieces)
     assert corpus_pipeline.run(spark, odd).count() == len(pieces)
+
+
+def test_one_row_of_each_group(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (sentence(rng, 200) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (None, a + " more"), (None, b), (None, b), (None, b + " more"), (None, c), (2, d), (3, d), (3, d), (4, e), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(x for x in left if x[0] and x[1]) == [(1, a), (2, d), (4, e)]
+    unnamed = [t for i, t in left if i is None]
+    assert len(unnamed) == 2 and c in unnamed and {b, b + " more"} & set(unnamed)
+    assert (5, None) in left and (6, "") in left and len(left) == 7
