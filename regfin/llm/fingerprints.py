@@ -47,7 +47,7 @@ def paragraph_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digests, rows = runs(hashes, at), np.searchsorted(bounds, at, side="right") - 1
     order = np.lexsort((digests, rows))
     digests, rows = digests[order], rows[order]
-    new = np.append(True, (digests[1:] != digests[:-1]) | (rows[1:] != rows[:-1]))
+    new = changes(rows, digests)
     return digests[new], rows[new]
 
 
@@ -77,25 +77,35 @@ class Cells:
 
     def peel(self) -> tuple[np.ndarray, np.ndarray]:
         """Recover what the tables hold: the number of digests of each row, and
-        whether all of them were found. Empties the tables as far as it can."""
+        whether all of them were found. Empties the tables as far as it can.
+
+        A sum of several digests can pass for a single one. Taken out, it stays
+        behind elsewhere with the opposite sign, so digests are counted by their
+        signs at the end, and the turns are limited.
+        """
         rows = len(self.count) // self.cells
-        found = np.zeros(rows, np.int64)
-        while True:
+        taken: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int32))]
+        for _ in range(self.cells):
             single = np.flatnonzero(np.abs(self.count) == 1)
-            sign = self.count[single]
+            sign, row = self.count[single], single // self.cells
             digests = self.digest[single] * sign.astype(np.int64).astype(np.uint64)
             pure = check_value(digests) * sign.astype(np.uint32) == self.check[single]
-            single, sign, digests = single[pure], sign[pure], digests[pure]
-            if len(single) == 0:
-                left = (self.count != 0) | (self.digest != 0) | (self.check != 0)
-                return found, ~left.reshape(rows, self.cells).any(axis=1)
+            pure &= (self.places(digests, row).reshape(PLACES, -1) == single).any(axis=0)
+            row, sign, digests = row[pure], sign[pure], digests[pure]
+            if len(row) == 0:
+                break
             # A digest may stand alone in several of its cells: take it once.
-            row = single // self.cells
             order = np.lexsort((digests, row))
-            new = np.append(True, (digests[order][1:] != digests[order][:-1]) | (row[order][1:] != row[order][:-1]))
-            keep = order[new]
+            keep = order[changes(row[order], digests[order])]
             self.add(digests[keep], row[keep], -sign[keep])
-            found += np.bincount(row[keep], minlength=rows)
+            taken.append((row[keep], digests[keep], sign[keep]))
+        row, digests, sign = map(np.concatenate, zip(*taken, strict=True))
+        order = np.lexsort((digests, row))
+        starts = np.flatnonzero(changes(row[order], digests[order]))
+        net = np.add.reduceat(sign[order], starts) if len(starts) else sign
+        found = np.bincount(row[order][starts][net != 0], minlength=rows)
+        left = (self.count != 0) | (self.digest != 0) | (self.check != 0)
+        return found, ~left.reshape(rows, self.cells).any(axis=1)
 
     def encoded(self) -> list[str]:
         raw = np.concatenate([x.reshape(-1, self.cells).view(np.uint8) for x in (
@@ -103,6 +113,11 @@ class Cells:
         return [base64.b64encode(x.tobytes()).decode() for x in raw]
 
 
+def changes(rows: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Where a sorted list of digests goes on to another digest or row."""
+    return np.append(True, (digests[1:] != digests[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
+
+
 def check_value(digests: np.ndarray) -> np.ndarray:
     return mix(digests, 5).astype(np.uint32)
 

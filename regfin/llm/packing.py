@@ -123,20 +123,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048,
     runs = sorted(plan_sequences(counts, max_tokens))
     plan = spark.sparkContext.broadcast(np.array(runs, np.int64).reshape(-1, 5))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(length: pa.Array, nth: pa.Array) -> pa.Array:
         table = plan.value
-        base = int(table[:, 1].max()) + int(table[:, 2].max()) + 1 if len(table) else 1
-        starts = table[:, 0] * base + table[:, 1]
-        for part in batches:
-            length = np.asarray(part.column("length"))
-            nth = np.asarray(part.column("nth")) + np.asarray(part.column("before"))
-            run = table[np.searchsorted(starts, length * base + nth, side="right") - 1]
-            keep = {n: part.column(n) for n in part.schema.names if n not in ("task", "nth", "before")}
-            yield pa.record_batch(keep | {"sequence_id": pa.array(run[:, 3] + nth - run[:, 1]), "offset": pa.array(run[:, 4])})
-
-    numbered = pieces.join(held.drop("n"), ["length", "task"]).select(*pieces.columns, "before")
-    fields = PIECES.replace(", task int, nth long", "") + ", ids array<int>" * keep_ids + ", sequence_id long, offset long"
-    return numbered.mapInArrow(place, fields)
+        base = int((table[:, 1] + table[:, 2]).max()) + 1
+        run = table[np.searchsorted(table[:, 0] * base + table[:, 1], np.asarray(length) * base + np.asarray(nth), side="right") - 1]
+        return pa.StructArray.from_arrays([pa.array(run[:, 3] + np.asarray(nth) - run[:, 1]), pa.array(run[:, 4])], ["sequence_id", "offset"])
+
+    place.__annotations__ = {"length": pa.Array, "nth": pa.Array, "return": pa.Array}
+    # Only these two numbers go to Python, whatever else a piece carries.
+    at = F.arrow_udf(place, "sequence_id long, offset long")("length", F.col("nth") + F.col("before"))
+    placed = pieces.join(held.drop("n"), ["length", "task"]).withColumn("at", at)
+    return placed.select(*[c for c in pieces.columns if c not in ("task", "nth")], "at.sequence_id", "at.offset")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,20 @@ def test_recovered_differences_equal_set_differences():
     assert np.allclose(found, [len(a & b) / len(a | b) if a | b else 1 for a, b in sets])
 
 
+def test_sums_taken_for_single_digests_do_no_harm(monkeypatch):
+    """With a check of a few bits many sums pass for digests; the search still ends, with the right number."""
+    narrow = lambda digests: fingerprints.mix(digests, 5).astype(np.uint32) & np.uint32(3)
+    monkeypatch.setattr(fingerprints, "check_value", narrow)
+    rng = np.random.default_rng(7)
+    left, right = ([rng.integers(0, 2 ** 64, 40, np.uint64) for _ in range(400)] for _ in range(2))
+    for a, b, shared in zip(left, right, rng.integers(0, 41, 400), strict=True):
+        b[:shared] = a[:shared]
+    flat = lambda sets: (np.concatenate([np.sort(s) for s in sets]), np.repeat(np.arange(len(sets)), 40))
+    found = fingerprints.likeness(flat(left), flat(right), 400)
+    want = [len(set(a.tolist()) & set(b.tolist())) / len(set(a.tolist()) | set(b.tolist())) for a, b in zip(left, right, strict=True)]
+    assert np.allclose(found, want)
+
+
 def test_paragraphs_follow_words_not_positions():
     rng = random.Random(2)
     text = "\n".join(sentence(rng, 12) for _ in range(30))
