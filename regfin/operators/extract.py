@@ -25,14 +25,40 @@ LINK_KEYWORDS = ("lien", "link", "verbinding", "relat")
 GAZETTE_HOST = "https://www.ejustice.just.fgov.be"
 
 
-def latest_pages(pages: DataFrame, source: str, ok_only: bool = False) -> DataFrame:
+def latest_pages(pages: DataFrame, source: str, found: Column, ok_only: bool = False) -> DataFrame:
     """One row per (enterprise, page) of a source: its latest fetch (exact
-    copies collapse). With ``ok_only`` only status-200 fetches compete."""
+    copies collapse), with ``found``, what was read from its body. Pages are
+    read before the pick, so bodies never move between tasks. With ``ok_only``
+    only status-200 fetches compete."""
     p = pages.filter(F.col("source") == source)
     if ok_only:
         p = p.filter(F.col("status") == 200)
-    return best_per_key(p, ["enterprise_number", "page"], [-F.unix_micros("fetched_at")],
-                        ["status", "body", "fetched_at"])
+    return best_per_key(p.withColumn("found", found), ["enterprise_number", "page"], [-F.unix_micros("fetched_at")],
+                        ["status", "fetched_at", "found"])
+
+
+def latest_page(pages: DataFrame, source: str, found: Column) -> DataFrame:
+    """What each enterprise's latest status-200 page of a source holds."""
+    p = pages.filter((F.col("source") == source) & (F.col("status") == 200)).withColumn("found", found)
+    return best_per_key(p, ["enterprise_number"], [-F.unix_micros("fetched_at"), F.col("page")], ["page", "found"])
+
+
+PAGE_KEY = ("enterprise_number", "source", "page", "fetched_at")
+TABLE_SOURCES = ("register", "publications", "accounts_html")
+
+
+def page_tables(pages: DataFrame, sources: Sequence[str] = TABLE_SOURCES) -> DataFrame:
+    """Every row of every table of the successful HTML pages: its table and its
+    place in that table, the texts of its cells and its first link.
+
+    A row belongs to its innermost table; exact copies of a page count once,
+    refetches stay. Rows leave the parser one by one, and copies are dropped
+    after it, so that no page moves between tasks. A page without a body, or
+    without tables, has no rows."""
+    held = pages.filter(F.col("source").isin(*sources) & (F.col("status") == 200)).select(*PAGE_KEY, "body")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in held.drop("body").schema)
+    rows = held.mapInArrow(html.rows_of_pages(PAGE_KEY, "body"), f"{fields}, {html.TABLE_ROWS}")
+    return rows.dropDuplicates([*PAGE_KEY, "table_no", "row_no"])
 
 
 # -------------------------------------------------------------- officers
@@ -41,24 +67,18 @@ def officer_rows(body: Column) -> Column:
     """Officers of one register page: rows of ``table.table`` tables in order,
     the page's first such row dropped, rows with 3 or more cells kept, as
     ``struct(nom, fonction, depuis)``."""
-    all_rows = F.flatten(html.tables(body, class_table=True))
-    cell_lists = F.transform(html.after_first(all_rows), html.cells)
+    cell_lists = F.transform(html.after_first(html.marked_rows(body)), html.cells)
     kept = F.filter(cell_lists, lambda c: F.size(c) >= 3)
     return F.transform(kept, lambda c: F.struct(c[0].alias("nom"), c[1].alias("fonction"), c[2].alias("depuis")))
 
 
 def officers_from_table(pages: DataFrame) -> DataFrame:
     """Officers from each enterprise's latest successful register page."""
-    p = latest_register_page(pages)
-    return p.select("enterprise_number", F.posexplode(officer_rows(F.col("body"))).alias("pos", "o")).select(
+    p = latest_page(pages, "register", officer_rows(F.col("body")))
+    return p.select("enterprise_number", F.posexplode("found").alias("pos", "o")).select(
         "enterprise_number", (F.col("pos") + 1).cast("int").alias("position"), "o.nom", "o.fonction", "o.depuis")
 
 
-def latest_register_page(pages: DataFrame) -> DataFrame:
-    p = pages.filter((F.col("source") == "register") & (F.col("status") == 200))
-    return best_per_key(p, ["enterprise_number"], [-F.unix_micros("fetched_at"), F.col("page")], ["body"])
-
-
 def _rows_after_anchor(body: Column, keywords: Sequence[str], min_cells: int) -> Column:
     cell_lists = F.transform(html.after_first(html.rows_after_anchor(body, keywords)), html.cells)
     return F.filter(cell_lists, lambda c: (F.size(c) >= min_cells) & (F.coalesce(c[0], F.lit("")) != ""))
@@ -71,9 +91,8 @@ def _cell(c: Column, i: int) -> Column:
 def officers_after_heading(pages: DataFrame, keywords: Sequence[str] = OFFICER_KEYWORDS) -> DataFrame:
     """Officers from the table following the first element mentioning
     functions or directors; rows need a name, role and date default to ''."""
-    p = latest_register_page(pages)
-    rows = _rows_after_anchor(F.col("body"), keywords, 1)
-    return p.select("enterprise_number", F.posexplode(rows).alias("pos", "c")).select(
+    p = latest_page(pages, "register", _rows_after_anchor(F.col("body"), keywords, 1))
+    return p.select("enterprise_number", F.posexplode("found").alias("pos", "c")).select(
         "enterprise_number", (F.col("pos") + 1).cast("int").alias("position"), _cell(F.col("c"), 0).alias("name"),
         _cell(F.col("c"), 1).alias("role"), _cell(F.col("c"), 2).alias("since"))
 
@@ -81,9 +100,8 @@ def officers_after_heading(pages: DataFrame, keywords: Sequence[str] = OFFICER_K
 def entity_links(pages: DataFrame, keywords: Sequence[str] = LINK_KEYWORDS) -> DataFrame:
     """Links to other entities from the table after the first element
     mentioning links or relations; rows need 2 or more cells."""
-    p = latest_register_page(pages)
-    rows = _rows_after_anchor(F.col("body"), keywords, 2)
-    return p.select("enterprise_number", F.posexplode(rows).alias("pos", "c")).select(
+    p = latest_page(pages, "register", _rows_after_anchor(F.col("body"), keywords, 2))
+    return p.select("enterprise_number", F.posexplode("found").alias("pos", "c")).select(
         "enterprise_number", (F.col("pos") + 1).cast("int").alias("position"),
         _cell(F.col("c"), 0).alias("linked_entity"), _cell(F.col("c"), 1).alias("link_type"),
         _cell(F.col("c"), 2).alias("since"))
@@ -117,9 +135,9 @@ def publication_rows(body: Column, host: str) -> Column:
 def legal_publications(pages: DataFrame, max_pages: int = 3, host: str = GAZETTE_HOST) -> DataFrame:
     """Publications from listing pages 1 to ``max_pages`` read in order,
     stopping at the first page that is missing, failed or yields no row."""
-    p = latest_pages(pages, "publications").filter(F.col("page").between(1, max_pages))
-    p = p.select("enterprise_number", "page", "status",
-                 F.when(F.col("status") == 200, publication_rows(F.col("body"), host)).alias("rows"))
+    body = F.when(F.col("status") == 200, F.col("body"))
+    p = latest_pages(pages.filter(F.col("page").between(1, max_pages)), "publications", publication_rows(body, host))
+    p = p.withColumnRenamed("found", "rows")
     p = p.withColumn("ok", (F.col("status") == 200) & (F.coalesce(F.size("rows"), F.lit(0)) > 0))
     # Pages are unique per enterprise and at most max_pages: count the leading run of good pages.
     w = Window.partitionBy("enterprise_number")
@@ -156,14 +174,14 @@ def json_records(body: Column, item: str, members: Sequence[str]) -> Column:
 
 def statute_listing(pages: DataFrame) -> DataFrame:
     """Statute records from JSON responses in either shape with field fallbacks."""
-    p = latest_pages(pages, "statutes", ok_only=True)
-    recs = p.select("enterprise_number", "page",
-                    F.posexplode(json_records(F.col("body"), STATUTE_ITEM, ["statutes", "items"])).alias("pos", "s"))
+    p = latest_pages(pages, "statutes", json_records(F.col("body"), STATUTE_ITEM, ["statutes", "items"]), ok_only=True)
+    recs = p.select("enterprise_number", "page", F.posexplode("found").alias("pos", "s"))
     position = F.row_number().over(Window.partitionBy("enterprise_number").orderBy("page", "pos"))
     ranked = recs.withColumn("position", position)
     return ranked.select(
         "enterprise_number", "position",
-        F.coalesce("s.date", "s.depositDate").alias("date"), F.coalesce("s.type", "s.documentType").alias("type"),
+        F.coalesce("s.date", "s.depositDate", F.lit("N/A")).alias("date"),
+        F.coalesce("s.type", "s.documentType", F.lit("N/A")).alias("type"),
         F.coalesce("s.description", "s.title", F.lit("N/A")).alias("description"),
         F.coalesce("s.url", "s.documentUrl", F.lit("")).alias("url"))
 
@@ -172,10 +190,9 @@ def completed_statutes(pages: DataFrame) -> DataFrame:
     """Deeds over paged responses: pages in order until one is not a JSON
     object or has an empty list, or until the stated total is reached; only
     ``DONE`` deeds are kept."""
-    p = latest_pages(pages, "deeds")
     is_obj = F.coalesce(strip_ws("body").startswith("{"), F.lit(False))
-    parsed = p.select("enterprise_number", "page",
-                      F.when(is_obj, F.from_json("body", DEED_PAGE)).alias("j"))
+    p = latest_pages(pages, "deeds", F.when(is_obj, F.from_json("body", DEED_PAGE)))
+    parsed = p.select("enterprise_number", "page", F.col("found").alias("j"))
     parsed = parsed.withColumns({
         "n": F.coalesce(F.size("j.statutes"), F.lit(-1)),
         "total": F.expr("try_cast(j.totalItems as int)"),
@@ -203,9 +220,8 @@ def completed_statutes(pages: DataFrame) -> DataFrame:
 
 def account_records(pages: DataFrame) -> DataFrame:
     """Annual-account records from JSON pages, before any selection."""
-    p = latest_pages(pages, "accounts", ok_only=True)
-    recs = p.select("enterprise_number", "page",
-                    F.posexplode(json_records(F.col("body"), ACCOUNT_ITEM, ["accounts", "items"])).alias("pos", "a"))
+    p = latest_pages(pages, "accounts", json_records(F.col("body"), ACCOUNT_ITEM, ["accounts", "items"]), ok_only=True)
+    recs = p.select("enterprise_number", "page", F.posexplode("found").alias("pos", "a"))
     return recs.select(
         "enterprise_number", "page", "pos",
         F.expr("try_cast(coalesce(a.exerciseYear, a.year) as int)").alias("year"),
@@ -217,29 +233,33 @@ def account_records(pages: DataFrame) -> DataFrame:
 
 
 def html_account_records(pages: DataFrame) -> DataFrame:
-    """Records from the first table of an ``accounts_html`` page that yields
-    data rows (3 or more cells): year, model, language, date."""
-    p = latest_pages(pages, "accounts_html", ok_only=True)
+    """Records from the first table of each enterprise's latest
+    ``accounts_html`` page that yields data rows (3 or more cells): year, model,
+    language, date. The site links a PDF for each, and no CSV."""
 
     def data_rows(t: Column) -> Column:
         return F.filter(F.transform(html.after_first(t), html.cells), lambda c: F.size(c) >= 3)
 
     per_table = F.transform(html.tables(F.col("body")), data_rows)
     first = F.get(F.filter(per_table, lambda t: F.size(t) > 0), 0)
-    recs = p.select("enterprise_number", "page", F.posexplode(first).alias("pos", "c"))
+    p = latest_page(pages, "accounts_html", first)
+    recs = p.select("enterprise_number", "page", F.posexplode("found").alias("pos", "c"))
     return recs.select(
         "enterprise_number", "page", "pos", F.expr("try_cast(c[0] as int)").alias("year"),
         _cell(F.col("c"), 2).alias("language"), _cell(F.col("c"), 1).alias("model_code"),
-        _cell(F.col("c"), 3).alias("deposit_date"), F.lit(False).alias("has_pdf"), F.lit(False).alias("has_csv"),
+        _cell(F.col("c"), 3).alias("deposit_date"), F.lit(True).alias("has_pdf"), F.lit(False).alias("has_csv"),
         F.lit("html").alias("origin"))
 
 
+def unconsolidated(records: DataFrame) -> DataFrame:
+    return records.filter(~F.coalesce(F.lower("model_code").startswith("mc"), F.lit(False)))
+
+
 def one_filing_per_year(records: DataFrame, languages: Sequence[str] = ("FR", "NL")) -> DataFrame:
     """Consolidated models (``mc…``, any case) and records without a year
     dropped; one record per (enterprise, year), French first, then Dutch,
     then others; ``rank`` orders an enterprise's years newest first."""
-    r = records.filter(F.col("year").isNotNull()
-                       & ~F.coalesce(F.lower("model_code").startswith("mc"), F.lit(False)))
+    r = unconsolidated(records).filter(F.col("year").isNotNull())
     r = r.withColumn("lr", language_rank(F.upper(F.col("language")), languages))
     cols = [c for c in records.columns if c not in ("enterprise_number", "year", "page", "pos")]
     one = best_per_key(r, ["enterprise_number", "year"], [F.col("lr"), F.col("page"), F.col("pos")], cols)
@@ -248,8 +268,9 @@ def one_filing_per_year(records: DataFrame, languages: Sequence[str] = ("FR", "N
 
 
 def annual_accounts(pages: DataFrame) -> DataFrame:
-    """JSON records, else the HTML table for enterprises with none, then one per year."""
-    js = account_records(pages)
+    """JSON records, else the HTML table for enterprises with none but
+    consolidated ones, then one per year."""
+    js = unconsolidated(account_records(pages))
     ht = html_account_records(pages).join(js.select("enterprise_number").distinct(), "enterprise_number",
                                           "left_anti")
     return one_filing_per_year(js.unionByName(ht))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from regfin.operators import financials as fin
 from regfin.operators.clean import EXCLUDED_FORMS, HOTEL_NACE, first_enterprises, sector_cohort
 from regfin.operators.codes import french_labels, nace_newest_labels
+from regfin.operators.groups import nearest_by_value
 from regfin.operators.select import preferred_names
 from regfin.plans import sql
+from regfin.session import staged
 from regfin.sources.tables import Tables
 
 
@@ -253,6 +255,36 @@ def latest_filing(kpis: DataFrame, cols) -> DataFrame:
         "enterprise_number", *[F.col(f"b.{c}").alias(c) for c in ("year", "reference", *cols)])
 
 
+def closest_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each hotel company, the ``k`` companies that share one of its main
+    activity codes and come closest in revenue, with the margins of both. The
+    figures are those of each company's latest filing."""
+    cohort = hotel_cohort_members(spark, root).select("enterprise_number", "main_codes")
+    kpis = gold(spark, root).join(cohort.select("enterprise_number"), "enterprise_number", "left_semi")
+    latest = staged(latest_filing(kpis, ["ca", "marge_nette_pct"]).where("ca is not null"), "latest-filings")
+    coded = cohort.join(latest, "enterprise_number").select(
+        F.explode("main_codes").alias("grp"), F.col("enterprise_number").alias("id"), F.col("ca").alias("value"))
+    figures = lambda key, prefix: latest.select(F.col("enterprise_number").alias(key), F.col("ca").alias(f"{prefix}ca"),
+                                                F.col("marge_nette_pct").alias(f"{prefix}margin"))
+    near = nearest_by_value(coded, k).withColumnsRenamed({"id": "enterprise_number", "peer": "peer_number"})
+    return near.join(figures("enterprise_number", ""), "enterprise_number").join(figures("peer_number", "peer_"), "peer_number").select(
+        "enterprise_number", "rank", "peer_number", "ca", "peer_ca", "margin", "peer_margin")
+
+
+CLOSEST_PEERS_SQL = f"""WITH {COHORT_WITH},
+{sql.GOLD_WITH},
+latest AS (
+  SELECT * FROM (SELECT g.enterprise_number, g.ca, g.marge_nette_pct AS margin, c.nace_codes,
+                        row_number() OVER (PARTITION BY g.enterprise_number ORDER BY year DESC, reference DESC) AS rn
+                 FROM gold g JOIN cohort c USING (enterprise_number)) WHERE rn = 1 AND ca IS NOT NULL),
+pairs AS (
+  SELECT a.enterprise_number, b.enterprise_number AS peer_number, a.ca, b.ca AS peer_ca, a.margin, b.margin AS peer_margin,
+         CAST(row_number() OVER (PARTITION BY a.enterprise_number ORDER BY abs(a.ca - b.ca), b.enterprise_number)
+              AS INTEGER) AS rank
+  FROM latest a JOIN latest b ON a.enterprise_number <> b.enterprise_number AND list_has_any(a.nace_codes, b.nace_codes))
+SELECT * FROM pairs WHERE rank <= 5"""
+
+
 def hotel_sector_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sector benchmark per hotel NACE code among the cohort members' MAIN
     codes (members without one fall under a NULL code): members, members with

@@ -196,4 +196,4 @@ def test_accounts_shapes_and_selection(spark):
     got = sorted((r.enterprise_number, r.year, r.language, r.has_pdf, r.has_csv, r.origin, r["rank"])
                  for r in ex.annual_accounts(pages).collect())
     assert got == [("e", 2019, "DE", False, False, "json", 2), ("e", 2020, "fr", False, True, "json", 1),
-                   ("g", 2018, "FR", False, False, "html", 1)]
+                   ("g", 2018, "FR", True, False, "html", 1)]

@@ -36,7 +36,7 @@ CASES = [
     (extraction, "statute_listing"), (extraction, "one_filing_per_year"), (extraction, "completed_statutes"),
     (extraction, "document_manifest"), (extraction, "officers_from_table"), (extraction, "legal_publications"),
     (extraction, "merge_officers"), (extraction, "annual_accounts"), (extraction, "officers_after_heading"),
-    (extraction, "entity_links"), (registry, "layer_inventory"), (stats, "establishment_stats"),
+    (extraction, "entity_links"), (extraction, "corporate_groups"), (financials, "closest_peers"), (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
     (profiles, "nest_children"), (profiles, "enterprise_documents"), (profiles, "entity_dossier"), (collection, "collection_progress"),
     (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
