@@ -9,23 +9,27 @@ of a layer as concurrent jobs, counts rows while writing with an
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from regfin.operators import codes, profiles, stats
+from regfin.operators import changes, codes, profiles, quality, stats
 from regfin.operators import financials as fin
 from regfin.operators.clean import normalize_ids
 from regfin.plans import sql
 from regfin.plans.profiles import DIRECTORY_CTE, ESTABLISHMENT_PROFILE_CTE
 from regfin.plans.stats import ACTIVITY_STATS_CTE
-from regfin.session import run_concurrently, work_dir
+from regfin.session import run_concurrently, staged, work_dir
 from regfin.sources import layers
 from regfin.sources.registry import read_registry
 from regfin.sources.tables import KEY_COLUMNS, REGISTER_TABLES, Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _write_counted(df: DataFrame, path: str) -> int:
     obs = Observation()
@@ -42,32 +46,53 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def bronze_ingest(spark: SparkSession, root: str, lake: str | None = None, at: datetime | None = None,
-                  tables=REGISTER_TABLES, csv: bool = False) -> DataFrame:
-    """Raw layer: each register table with clean keys (branch ``Id`` kept),
-    ``_bronze_source`` and ``_bronze_loaded_at``; every row kept. ``root``
-    holds ``<table>.parquet`` tables, or with ``csv`` one folder of header CSV
-    files per table (read as text, source order kept in ``_seq``). A failing
-    table is reported and the others still load."""
-    lake = lake or work_dir(spark, "lake")
+def _load_raw(names: Sequence[str], source: Callable[[str], DataFrame], lake: str, at: datetime | None
+              ) -> list[dict]:
+    """Write each table into the raw layer, with clean keys and lineage, and
+    report its rows, columns and filled cells. The error of a table that fails
+    is logged, and the others still load."""
     at = at or datetime.now()
-    t = Tables(spark, root)
-
-    def source(name: str) -> DataFrame:
-        if csv:
-            return read_registry(spark, f"{root.rstrip('/')}/{name}", name).drop("_source")
-        return getattr(t, name)
 
-    def load(name: str) -> tuple:
+    def load(name: str) -> dict:
         try:
-            df = normalize_ids(source(name), KEY_COLUMNS)
+            df = source(name)
+            values = [c for c in df.columns if not c.startswith("_")]
+            df, obs = normalize_ids(df, KEY_COLUMNS), Observation()
+            filled = sum((F.when(F.col(c).cast("string") != "", 1).otherwise(0) for c in values), F.lit(0))
+            df = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(filled), F.lit(0)).alias("filled"))
             df = layers.add_lineage(df, "bronze", source=name, at=at)
-            return name, _write_counted(df, layers.layer_path(lake, "bronze", name)), "ok"
+            layers.write_layer(df, lake, "bronze", name)
+            return {"table_name": name, "columns": len(values), "status": "ok", **obs.get}
         except Exception:
-            return name, 0, "failed"
+            LOG.exception("register table %s failed to load", name)
+            return {"table_name": name, "columns": 0, "status": "failed", "rows": 0, "filled": 0}
 
-    report = _concurrently(load, list(tables))
-    return _report(spark, report, "table_name string, rows bigint, status string")
+    return _concurrently(load, list(names))
+
+
+def bronze_ingest(spark: SparkSession, root: str, lake: str | None = None, at: datetime | None = None,
+                  tables=REGISTER_TABLES) -> DataFrame:
+    """Raw layer: each register table with clean keys (branch ``Id`` kept),
+    ``_bronze_source`` and ``_bronze_loaded_at``; every row kept. ``root``
+    holds ``<table>.parquet`` tables. A failing table is reported and the others
+    still load."""
+    t = Tables(spark, root)
+    report = _load_raw(tables, lambda name: getattr(t, name), lake or work_dir(spark, "lake"), at)
+    return _report(spark, [(r["table_name"], r["rows"], r["status"]) for r in report],
+                   "table_name string, rows bigint, status string")
+
+
+def register_csv_ingest(spark: SparkSession, csv_root: str, lake: str | None = None, at: datetime | None = None,
+                        tables=REGISTER_TABLES) -> DataFrame:
+    """Raw layer from the register's CSV extract: ``csv_root`` holds one folder
+    of header CSV files per table. Every column is read as text, and ``_seq``
+    follows the source lines whatever the files are split into. Reports per
+    table the rows, columns and cells that hold a value."""
+    source = lambda name: read_registry(spark, f"{csv_root.rstrip('/')}/{name}", name).drop("_source")
+    report = _load_raw(tables, source, lake or work_dir(spark, "lake"), at)
+    names = ("table_name", "rows", "columns", "filled", "status")
+    return _report(spark, [tuple(r[n] for n in names) for r in report],
+                   "table_name string, rows bigint, columns int, filled bigint, status string")
 
 
 class _LayerTables(Tables):
@@ -195,6 +220,42 @@ def filing_kpi_build(spark: SparkSession, root: str, lake: str | None = None, at
     return written
 
 
+def register_changes(spark: SparkSession, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame],
+                     lake: str | None = None) -> DataFrame:
+    """Bring the stored enterprise profiles from one register extract to the
+    next, and report the enterprises that are new, removed or changed.
+
+    An extract maps table names to tables: enterprise, denomination, address,
+    activity, contact and codes. Without profiles in the lake, those of the old
+    extract are stored first. Afterwards they equal a full build from the new
+    extract, though only enterprises that differ were computed again."""
+    table = f"{lake or work_dir(spark, 'profiles')}/silver/enterprise_profile_current"
+    if layers.latest_version(spark, table) is None:
+        tables = [old[name] for name in ("enterprise", *changes.PROFILE_TABLES)]
+        layers.write_version(profiles.enterprise_profile(*tables, codes.french_labels(old["codes"])), table, 0)
+    found = staged(changes.compare_enterprises(old["enterprise"], new["enterprise"]), "changes")
+    touched = staged(changes.touched_enterprises(found, old, new), "touched")
+    current = layers.latest_version(spark, table)
+    stored = spark.read.parquet(layers.version_path(table, current))
+    layers.write_version(changes.updated_profiles(stored, touched, new), table, current + 1)
+    return found
+
+
+def register_quality(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Test the register against its rules before a build: the rows that break
+    each rule, per table. They are written to the lake's quarantine table, each
+    with its table and rule; the register itself stays as it is."""
+    t = Tables(spark, root)
+    register = {name: getattr(t, name) for name in (*quality.RULES, "codes")}
+    path = layers.layer_path(lake or work_dir(spark, "quality"), "quarantine", "register_rows")
+    # One folder per table, so that all tables are tested at the same time.
+    _concurrently(lambda name: quality.failing_rows(register, name).drop("table_name").write.mode("overwrite")
+                  .parquet(f"{path}/table_name={name}"), list(quality.RULES))
+    broken = spark.read.schema(quality.QUARANTINE).parquet(path).groupBy("table_name", "rule").agg(F.count("*").alias("failed"))
+    rules = spark.createDataFrame([(name, rule) for name, rules in quality.RULES.items() for rule in rules], "table_name string, rule string")
+    return rules.join(broken, ["table_name", "rule"], "left").select("table_name", "rule", F.coalesce("failed", F.lit(0)).alias("failed"))
+
+
 BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows, 'ok' AS status FROM {name}" for name in REGISTER_TABLES)
 
@@ -222,3 +283,21 @@ UNION ALL SELECT 'sites', least(count(*), {SITE_CAP}) FROM (SELECT DISTINCT Ente
                                                             FROM est_profile)"""
 
 FILING_KPI_BUILD_SQL = f"WITH {sql.GOLD_WITH}\nSELECT {', '.join(fin.BUILD_COLUMNS)} FROM gold"
+
+_KNOWN_DAY = " OR ".join(f"try_strptime({sql.strip('StartDate')}, '{form}') IS NOT NULL AND length({sql.strip('StartDate')}) = 10"
+                         for form in ("%d-%m-%Y", "%Y-%m-%d"))
+_BAD_DATE = f"{sql.strip('StartDate')} <> '' AND NOT ({_KNOWN_DAY})"
+_ENTITY_TESTS = {"blank_key": f"{sql.ck('EntityNumber')} = ''",
+                 "unknown_entity": f"{sql.ck('EntityNumber')} <> '' AND {sql.ck('EntityNumber')} NOT IN (SELECT k FROM entities)"}
+_TESTS = {
+    "enterprise": {"blank_key": f"{sql.ck('EnterpriseNumber')} = ''", "bad_date": _BAD_DATE,
+                   "repeated_key": f"{sql.ck('EnterpriseNumber')} <> '' AND _seq > (SELECT s FROM firsts WHERE k = {sql.ck('EnterpriseNumber')})"},
+    **{name: {"unknown_parent": f"{sql.ck('EnterpriseNumber')} NOT IN (SELECT k FROM firsts WHERE k <> '')", "bad_date": _BAD_DATE}
+       for name in ("establishment", "branch")},
+    **{name: _ENTITY_TESTS for name in ("denomination", "address", "contact")},
+    "activity": _ENTITY_TESTS | {"unknown_code": "('Nace' || NaceVersion, NaceCode) NOT IN (SELECT (Category, Code) FROM codes)"},
+}
+REGISTER_QUALITY_SQL = f"""WITH firsts AS (SELECT {sql.ck('EnterpriseNumber')} AS k, min(_seq) AS s FROM enterprise GROUP BY 1),
+entities AS (SELECT k FROM firsts UNION SELECT {sql.ck('EstablishmentNumber')} FROM establishment UNION SELECT {sql.ck('Id')} FROM branch)
+""" + "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, '{rule}' AS rule, count(*) FILTER ({test}) AS failed FROM {name}"
+                           for name, tests in _TESTS.items() for rule, test in tests.items())

@@ -39,7 +39,7 @@ CASES = [
     (extraction, "entity_links"), (extraction, "corporate_groups"), (financials, "closest_peers"), (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
     (profiles, "nest_children"), (profiles, "enterprise_documents"), (profiles, "entity_dossier"), (collection, "collection_progress"),
-    (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
+    (builds, "register_quality"), (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
 

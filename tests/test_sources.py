@@ -94,8 +94,43 @@ def test_filing_tree_round_trip(spark, sf001):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_lines_keep_their_place_whatever_the_files(spark):
+    """The same made-up lines in one file and in many, read in small splits; blank and short lines are among them."""
+    lines = [f'0{i:09d},1,001,"name, ""{i}"" {"x" * (i % 50)}"' if i % 9 else f"0{i:09d},2" for i in range(3000)]
+    header = "EntityNumber,Language,TypeOfDenomination,Denomination"
+    seen = []
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for cuts, size in (([0, 3000], "128m"), ([0, 3000], "7000"), ([0, 1, 40, 1700, 1700, 3000], "7000")):
+            folder = tempfile.mkdtemp(prefix="run-lines-", dir="/tmp")
+            for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                with open(os.path.join(folder, f"part-{n:05d}.csv"), "w", encoding="utf-8") as fh:
+                    fh.write("\n".join([header, *lines[a:b]]) + "\n")
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "100")
+            df = read_registry(spark, folder, "denomination")
+            seen.append({r["_seq"]: r["EntityNumber"] for r in df.collect()})
+            assert size == "128m" or df.rdd.getNumPartitions() > 10
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all(s == {i: f"0{i:09d}" for i in range(3000)} for s in seen)
+
+
+def test_a_header_of_another_table_fails_a_strict_load(spark, caplog):
+    from regfin.plans.builds import register_csv_ingest
+    base = tempfile.mkdtemp(prefix="run-header-", dir="/tmp")
+    write_text(base, "denomination", CSV)
+    write_text(base, "meta", "Variable,Wrong\nx,y\n")
+    report = {r["table_name"]: tuple(r)[1:] for r in register_csv_ingest(spark, base, f"{base}/lake", tables=("denomination", "meta")).collect()}
+    assert report == {"denomination": (4, 4, 15, "ok"), "meta": (0, 0, 0, "failed")}
+    assert "register table meta failed" in caplog.text
+    loaded = spark.read.parquet(f"{base}/lake/bronze/denomination").orderBy("_seq").collect()
+    assert loaded[0]["EntityNumber"] == "0123456789" and [r["_seq"] for r in loaded] == [0, 1, 2, 3]
+
+
 def test_bronze_from_csv_folder(spark, sf001):
-    from regfin.plans.builds import bronze_ingest
+    from regfin.plans.builds import register_csv_ingest
     from regfin.sources.registry import REGISTER_COLUMNS
     base = tempfile.mkdtemp(prefix="run-bronze-csv-", dir="/tmp")
     for name in ("enterprise", "meta"):
@@ -104,8 +139,7 @@ def test_bronze_from_csv_folder(spark, sf001):
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(os.path.join(base, name)))
     report = {r.table_name: (r.rows, r.status) for r in
-              bronze_ingest(spark, base, os.path.join(base, "lake"), tables=("enterprise", "meta", "codes"),
-                            csv=True).collect()}
+              register_csv_ingest(spark, base, os.path.join(base, "lake"), tables=("enterprise", "meta", "codes")).collect()}
     n = spark.read.parquet(f"{sf001}/enterprise.parquet").count()
     assert report["enterprise"] == (n, "ok") and report["meta"] == (5, "ok")
     assert report["codes"] == (0, "failed")  # no such folder: reported, the others still load
