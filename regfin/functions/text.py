@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,28 @@ def pad3(c: str | Column) -> Column:
 def cut(c: str | Column, n: int) -> Column:
     """First ``n`` characters."""
     return F.substring(col_(c), 1, n)
+
+
+def fold_case(c: str | Column) -> Column:
+    """Text in which letters that differ only in case are equal, whatever the
+    number of letters: ``ß`` and ``SS``, or the Greek sigmas."""
+    return F.upper(F.lower(col_(c)))
+
+
+def plain_name(text: str) -> str:
+    """A name without case, white space and accents. Accents count the same as
+    part of a letter and after it; letters such as ``ø`` and ``œ`` are no
+    accented forms and stay."""
+    if text.isascii():
+        return "".join(text.casefold().split())
+    letters = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
+    return "".join(c for c in letters if not unicodedata.combining(c) and not c.isspace())
+
+
+def plain(c: str | Column) -> Column:
+    """``plain_name`` of a column. Spark has no function that decomposes letters."""
+    def fold(names: pa.Array) -> pa.Array:
+        return pa.array([None if n is None else plain_name(n) for n in names.to_pylist()], pa.string())
+
+    fold.__annotations__ = {"names": pa.Array, "return": pa.Array}
+    return F.arrow_udf(fold, "string")(col_(c))

@@ -218,6 +218,26 @@ def recount_filings(state: DataFrame, changed: DataFrame, eligible: DataFrame, p
                       F.coalesce("n", F.lit(0)).cast("long").alias("filings_count"), "status")
 
 
+def refreshed_state(state: DataFrame, eligible: DataFrame, paths: DataFrame, at: Column) -> DataFrame:
+    """The state after a refresh: ``done`` enterprises with more eligible
+    deposits than stored filings get their count anew, from the deposits whose
+    files have landed, and the time ``at``; other rows stay as they are.
+
+    ``recounted`` tells which; ``open_filings`` is how many deposits of a
+    ``done`` enterprise the next refresh still finds new."""
+    target = filing_target(F.col("enterprise_number"), F.col("year"), F.col("reference"))
+    known = paths.select(F.col("file_path").alias("__path")).distinct()
+    counts = eligible.join(known, target == F.col("__path"), "left").groupBy("enterprise_number").agg(
+        F.count("*").alias("__live"), F.count("__path").alias("__landed"))
+    rows = state.join(counts, "enterprise_number", "left").fillna(0, ["__live", "__landed"])
+    rows = rows.withColumn("recounted", (F.col("status") == "done") & (F.col("__live") > F.col("filings_count")))
+    rows = rows.withColumns({
+        "filings_count": F.when(F.col("recounted"), F.col("__landed")).otherwise(F.col("filings_count")).cast("int"),
+        "updated_at": F.when(F.col("recounted"), at).otherwise(F.col("updated_at"))})
+    still = F.when(F.col("status") == "done", F.greatest(F.col("__live") - F.col("filings_count"), F.lit(0))).otherwise(0)
+    return rows.select("enterprise_number", "status", "filings_count", "error", "recounted", still.cast("long").alias("open_filings"), "updated_at")
+
+
 def collection_progress(state: DataFrame, histories: DataFrame, paths: DataFrame) -> DataFrame:
     """Dashboard figures in one row, from one aggregate over the three inputs
     tagged and stacked (no join between them)."""

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regfin.functions.text import WHITESPACE, clean_key, plain
+
 # Path of a landed filing: filings/<enterprise>/<year>/<reference>.csv
 FILING_PATH = r"^filings/([^/]+)/([0-9]{4})/([^/]+)\.csv$"
 # An amount after trimming and decimal-comma repair.
@@ -357,3 +359,38 @@ def filing_year_gaps(kpis: DataFrame) -> DataFrame:
     return years.select("enterprise_number", "first_year", "last_year",
                         F.size("_years").cast("int").alias("filed_years"), gaps.alias("missing_years"),
                         F.size(gaps).cast("int").alias("n_missing"))
+
+
+CHECKED_KEYS = {"number": "Entity number", "period_end": "Accounting period end date", "name": "Entity name",
+                "postcode": "Entity postal code"}
+
+
+def filing_register_check(lines: DataFrame, denomination: DataFrame, address: DataFrame) -> DataFrame:
+    """Per filing, whether its own number, period, name and postcode agree with
+    the folder it lies in and with the register.
+
+    The last line of a key counts. A name agrees if it equals any name of the
+    enterprise but for case, white space and accents, a postcode if it is that
+    of any registered office. A check is NULL where the filing or the register
+    has nothing to compare."""
+    last = {name: F.max(F.when(F.col("code") == key, F.struct("line_no", "raw")))["raw"] for name, key in CHECKED_KEYS.items()}
+    filings = read_filings(lines).groupBy(*FILING_KEYS).agg(*[v.alias(n) for n, v in last.items()])
+    edges = f"^[\"{WHITESPACE}]+|[\"{WHITESPACE}]+$"
+    given = {n: F.regexp_replace(n, edges, "") for n in CHECKED_KEYS}
+    filings = filings.withColumns({n: F.when(v != "", v) for n, v in given.items()})
+    no_space = lambda c: F.regexp_replace(c, f"[{WHITESPACE}]+", "")
+    filings = filings.withColumns({"name": plain("name"), "postcode": no_space("postcode")})
+
+    def agrees(value: str, known: DataFrame) -> DataFrame:
+        """``value`` of each filing against the register's values (enterprise_number, known)."""
+        pairs = filings.select(*FILING_KEYS, value).join(known.where("known <> ''").distinct(), "enterprise_number")
+        return pairs.groupBy(*FILING_KEYS).agg(F.bool_or(F.col(value) == F.col("known")).alias(f"{value}_ok"))
+
+    # Only rows of enterprises with filings are compared, so few names go through the folding.
+    mine = filings.select("enterprise_number").distinct()
+    of_mine = lambda df, c: df.select(clean_key("EntityNumber").alias("enterprise_number"), F.col(c).alias("known")).join(mine, "enterprise_number", "left_semi")
+    names = agrees("name", of_mine(denomination, "Denomination").withColumn("known", plain("known")))
+    postcodes = agrees("postcode", of_mine(address.where("TypeOfAddress = 'REGO'"), "Zipcode").withColumn("known", no_space("known")))
+    return filings.join(names, list(FILING_KEYS), "left").join(postcodes, list(FILING_KEYS), "left").select(
+        *FILING_KEYS, (clean_key("number") == F.col("enterprise_number")).alias("number_ok"),
+        F.col("period_end").startswith(F.col("year").cast("string")).alias("period_ok"), "name_ok", "postcode_ok")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regfin.functions.text import clean_key, cut
+from regfin.functions.text import clean_key, cut, fold_case
 from regfin.operators.common import top_n
 
 
@@ -95,19 +95,19 @@ SEARCH_LIMIT = 20
 
 def search_hits(enterprises: DataFrame, denomination: DataFrame, q: str, limit: int = SEARCH_LIMIT) -> DataFrame:
     """The first ``limit`` enterprise numbers that match. ``q`` of at least 2
-    characters; if it is digits once dots, dashes and spaces are removed, hits
-    are numbers with that prefix; otherwise enterprises with a name containing
+    characters; if it is digits once dots and dashes are removed, hits are
+    numbers with that prefix; otherwise enterprises with a name containing
     ``q`` as literal text, ignoring case."""
     q = (q or "").strip()
     keys = enterprises.select("EnterpriseNumber")
     if len(q) < 2:
         hits = keys.limit(0)
     else:
-        digits = q.replace(".", "").replace("-", "").replace(" ", "")
-        if digits.isdigit():
+        digits = q.replace(".", "").replace("-", "")
+        if digits.isascii() and digits.isdigit():
             hits = keys.filter(F.col("EnterpriseNumber").startswith(digits))
         else:
-            named = (denomination.filter(F.lower("Denomination").contains(q.lower()))
+            named = (denomination.filter(fold_case("Denomination").contains(fold_case(F.lit(q))))
                      .select(clean_key("EntityNumber").alias("EnterpriseNumber")))
             hits = keys.join(named, "EnterpriseNumber", "left_semi")
     return hits.orderBy("EnterpriseNumber").limit(limit)

@@ -3,6 +3,7 @@ catalogues and landed filing files."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from regfin.session import run_concurrently, work_dir, staged
 from regfin.sources import layers
 from regfin.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 # Time (UTC) stamped on rows changed by a recovery after an interruption.
 RECOVERY_TIME = datetime(2027, 1, 1, 6, 0, 0)
 
@@ -257,38 +260,61 @@ SELECT enterprise_number, CAST(count(*) AS INTEGER) AS n_filings FROM amounts
 WHERE enterprise_number IN (SELECT enterprise_number FROM changed) GROUP BY enterprise_number"""
 
 
+def _refreshed(spark: SparkSession, root: str, lake: str, eligible_rows: DataFrame, at: datetime | None) -> DataFrame:
+    """The state in this lake after recounting, as one stored table."""
+    now = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    paths = col.landed_paths(Tables(spark, root).filing_lines)
+    return staged(col.refreshed_state(stored_state(spark, root, lake), eligible_rows, paths, now), "refreshed-state")
+
+
+def state_after_refresh(spark: SparkSession, root: str, lake: str | None = None, at: datetime | None = None) -> DataFrame:
+    """Recount the filings of enterprises with new deposits and store the
+    state where the next refresh in this lake reads it. A second run finds only
+    what has landed since."""
+    lake = lake or work_dir(spark, "refresh-state")
+    refreshed = _refreshed(spark, root, lake, eligible(Tables(spark, root)), at)
+    store_state(spark, refreshed.drop("recounted", "open_filings"), lake)
+    return refreshed
+
+
+# Without the update time, which is the time of the run for recounted rows.
+STATE_AFTER_REFRESH_SQL = f"""WITH {CHANGED_WITH},
+counts AS (SELECT e.enterprise_number, count(*) AS live, count(p.file_path) AS landed
+           FROM targets e LEFT JOIN paths p ON p.file_path = e.target_path GROUP BY 1),
+whole AS ({COLLECTION_STATE_SQL.replace(f"WITH {sql.FOLD_CTE}", "")}),
+s AS (SELECT w.*, c.live, x.enterprise_number IS NOT NULL AS recounted,
+             CAST(CASE WHEN x.enterprise_number IS NOT NULL THEN c.landed ELSE w.filings_count END AS INTEGER) AS stored
+      FROM whole w LEFT JOIN counts c USING (enterprise_number) LEFT JOIN changed x USING (enterprise_number))
+SELECT enterprise_number, status, stored AS filings_count, error, recounted,
+       CASE WHEN status = 'done' THEN greatest(coalesce(live, 0) - stored, 0) ELSE 0 END AS open_filings FROM s"""
+
+
 def yearly_refresh(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The yearly job: list missing files, recount changed enterprises,
-    recompute their histories, and report checked, changed, downloaded and
-    recomputed counts. Recounts are stored, so the next run in the same lake
+    recompute their histories, and report (and log) checked, changed, downloaded
+    and recomputed counts. Recounts are stored, so the next run in the same lake
     finds only what has changed since; other histories stay as they are."""
     lake = lake or work_dir(spark, "yearly")
     t = Tables(spark, root)
-    state = staged(stored_state(spark, root, lake), "state")
-    elig = eligible(t)
+    elig = staged(eligible(t), "eligible")
+    state = _refreshed(spark, root, lake, elig, None)
+    changed = state.where("recounted").select("enterprise_number")
+    theirs = elig.join(changed, "enterprise_number", "left_semi")
     paths = col.landed_paths(t.filing_lines)
-    changed = col.detect_new_filings(state, elig)
-    missing = col.missing_filings(elig.join(changed.select("enterprise_number"), "enterprise_number", "left_semi"),
-                                  paths)
-    recount = col.recount_filings(state, changed, elig, paths)
-    new_state = col.upsert(state, recount.select("enterprise_number", "filings_count"), "enterprise_number")
     table = f"{lake}/gold/financial_history"
-    changed = staged(changed, "changed")
     # The missing-file list, the recounted state and the first history are independent writes.
-    writes = [lambda: layers.write_layer(missing, lake, "silver", "missing_filings"),
-              lambda: store_state(spark, new_state.withColumn("filings_count", F.col("filings_count").cast("int")), lake)]
+    writes = [lambda: layers.write_layer(col.missing_filings(theirs, paths), lake, "silver", "missing_filings"),
+              lambda: store_state(spark, state.drop("recounted", "open_filings"), lake)]
     if layers.latest_version(spark, table) is None:
         writes.append(lambda: history_table(spark, t.filing_lines, table, 0))
     run_concurrently(writes)
     rebuilt = refresh_histories(spark, t.filing_lines, changed, table)
-    downloaded = col.landed_deposits(elig, paths).select("enterprise_number").distinct()
-    tagged = (state.filter(F.col("status") == "done").select("enterprise_number", F.lit("checked").alias("k"))
-              .unionByName(changed.select("enterprise_number", F.lit("changed").alias("k")))
-              .unionByName(downloaded.join(changed.select("enterprise_number"), "enterprise_number", "left_semi")
-                           .select("enterprise_number", F.lit("downloaded").alias("k")))
-              .unionByName(rebuilt.select("enterprise_number", F.lit("recomputed").alias("k"))))
-    return tagged.agg(*[F.countDistinct(F.when(F.col("k") == k, F.col("enterprise_number"))).alias(k)
-                        for k in ("checked", "changed", "downloaded", "recomputed")])
+    # An enterprise has downloads if some of its deposits have landed: its new count says so.
+    counts = state.agg(F.count_if(F.col("status") == "done"), F.count_if("recounted"),
+                       F.count_if(F.col("recounted") & (F.col("filings_count") > 0))).first()
+    report = (*counts, rebuilt.select("enterprise_number").distinct().count())
+    LOG.info("refresh: %d checked, %d changed, %d downloaded, %d recomputed", *report)
+    return spark.createDataFrame([report], "checked bigint, changed bigint, downloaded bigint, recomputed bigint")
 
 
 YEARLY_REFRESH_SQL = f"""WITH {CHANGED_WITH},

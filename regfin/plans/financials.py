@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regfin.functions.text import WHITESPACE
 from regfin.operators import financials as fin
 from regfin.operators.clean import EXCLUDED_FORMS, HOTEL_NACE, first_enterprises, sector_cohort
 from regfin.operators.codes import french_labels, nace_newest_labels
@@ -206,6 +207,37 @@ SELECT enterprise_number, year, reference, a_9087 AS fte, a_62 AS payroll, a_670
 FROM amounts"""
 
 
+def filing_register_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed filing against its folder and the register's names and addresses."""
+    t = Tables(spark, root)
+    return fin.filing_register_check(t.filing_lines, t.denomination, t.address)
+
+
+_SPACE = f"[{WHITESPACE}]"
+
+
+def _plain_sql(c: str) -> str:
+    return f"replace(lower(strip_accents(regexp_replace({c}, '{_SPACE}', '', 'g'))), 'ß', 'ss')"
+
+
+_GIVEN_SQL = ", ".join(f"""nullif(regexp_replace(arg_max_null(value, CASE WHEN key = '{key}' THEN line_no END),
+    '^["{WHITESPACE}]+|["{WHITESPACE}]+$', '', 'g'), '') AS {name}""" for name, key in fin.CHECKED_KEYS.items())
+FILING_REGISTER_CHECK_SQL = f"""WITH f AS (
+  SELECT regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 1) AS enterprise_number,
+         CAST(regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 2) AS INTEGER) AS year,
+         regexp_extract(file_path, '{sql.FILING_PATH_SQL}', 3) AS reference, {_GIVEN_SQL}
+  FROM filing_lines WHERE regexp_matches(file_path, '{sql.FILING_PATH_SQL}') AND key IS NOT NULL GROUP BY ALL),
+n AS (SELECT {sql.ck('EntityNumber')} AS k, list({_plain_sql('Denomination')}) AS l FROM denomination
+      WHERE {_plain_sql('Denomination')} <> '' GROUP BY 1),
+z AS (SELECT {sql.ck('EntityNumber')} AS k, list(regexp_replace(Zipcode, '{_SPACE}', '', 'g')) AS l FROM address
+      WHERE TypeOfAddress = 'REGO' AND regexp_replace(Zipcode, '{_SPACE}', '', 'g') <> '' GROUP BY 1)
+SELECT enterprise_number, year, reference, {sql.ck('number')} = enterprise_number AS number_ok,
+       starts_with(period_end, CAST(year AS VARCHAR)) AS period_ok,
+       CASE WHEN name IS NOT NULL THEN list_contains(n.l, {_plain_sql('name')}) END AS name_ok,
+       CASE WHEN postcode IS NOT NULL THEN list_contains(z.l, regexp_replace(postcode, '{_SPACE}', '', 'g')) END AS postcode_ok
+FROM f LEFT JOIN n ON n.k = enterprise_number LEFT JOIN z ON z.k = enterprise_number"""
+
+
 def hotel_cohort_members(spark: SparkSession, root: str) -> DataFrame:
     """Active hotel enterprises with their preferred legal name."""
     t = Tables(spark, root)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("enterprise", "establishment", "branch", "denomination", "address", "activity", "contact", "codes",
-          "meta", "filing_lines", "landed_pages", "outcomes")
+          "meta", "filing_lines", "landed_pages", "outcomes", "landed_pdfs")
 
 
 def data_root() -> str:

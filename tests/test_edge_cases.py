@@ -6,9 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from regfin.functions.text import plain_name
 from regfin.operators import collection as col
 from regfin.operators import extract as ex
 from regfin.operators import financials as fin
+from regfin.operators import stats
 from regfin.operators.common import rank_within
 from regfin.plans import collection as plans
 from regfin.sources import layers
@@ -81,3 +83,42 @@ def test_yearly_refresh_and_seeding_twice(spark, sf001, tmp_path):
     after = plans.yearly_refresh(spark, sf001, lake).first()
     assert before["checked"] == after["checked"] and after["changed"] <= before["changed"]
     assert layers.list_versions(spark, f"{lake}/gold/financial_history")[:len(versions)] == versions
+
+
+def test_a_second_refresh_settles(spark, sf01, tmp_path):
+    lake = f"file://{tmp_path}"
+    stored = {r["enterprise_number"]: r for r in plans.stored_state(spark, sf01, lake).collect()}
+    first, second = ({r["enterprise_number"]: r for r in plans.state_after_refresh(spark, sf01, lake).collect()} for _ in range(2))
+    assert first.keys() == second.keys() == stored.keys() and any(r["recounted"] for r in first.values())
+    for key, a in first.items():
+        b = second[key]
+        assert (a["filings_count"], a["open_filings"]) == (b["filings_count"], b["open_filings"])
+        if not a["recounted"]:
+            assert (a["updated_at"], a["filings_count"]) == (stored[key]["updated_at"], stored[key]["filings_count"])
+        if a["recounted"] and not a["open_filings"]:
+            assert not b["recounted"] and b["updated_at"] == a["updated_at"]
+
+
+def test_names_that_differ_in_case_accents_or_space(spark):
+    """Spellings of one name, made up for the test, and letters that are not accents."""
+    same = ["Hôtel  Straße", "HO\u0302TEL STRASSE", "hotel\u00a0strasse", "Hotel Stra\u1e9ee"]
+    assert {plain_name(n) for n in same} == {"hotelstrasse"}
+    assert plain_name("Øst") != plain_name("Ost") and plain_name("Cœur") != plain_name("Coeur")
+    key = lambda line, code, value: ("filings/0100000001/2023/r.csv", line, code, value)
+    lines = spark.createDataFrame([
+        key(2, "Entity number", "0100.000.001"), key(3, "Accounting period end date", "2022-12-31"), key(4, "Entity name", "Other"),
+        key(5, "Entity name", ' "HOTEL\u00a0STRASSE" '), key(6, "Entity postal code", "1000"),
+        ("filings/0100000002/2023/q.csv", 2, "70", "1"), ("filings/0100000002/2023/q.csv", 3, "Entity name", "X")],
+        "file_path string, line_no int, key string, value string")
+    names = spark.createDataFrame([("0100.000.001", n) for n in ("Autre", "Ho\u0302tel Straße")] + [("0100000002", " ")], "EntityNumber string, Denomination string")
+    homes = spark.createDataFrame([("0100000001", "REGO", "9000"), ("0100000001", "BAET", "1000")], "EntityNumber string, TypeOfAddress string, Zipcode string")
+    got = [tuple(r) for r in fin.filing_register_check(lines, names, homes).orderBy("enterprise_number").collect()]
+    assert got == [("0100000001", 2023, "r", True, False, True, False), ("0100000002", 2023, "q", None, None, None, None)]
+
+
+def test_search_folds_case_and_keeps_inner_spaces(spark):
+    numbers = spark.createDataFrame([("0109114000",), ("0200000000",)], "EnterpriseNumber string")
+    names = spark.createDataFrame([("0109114000", "Hotel Straße"), ("0200000000", "Room 0109 114")], "EntityNumber string, Denomination string")
+    found = lambda q: [r[0] for r in stats.search_hits(numbers, names, q).collect()]
+    assert found("STRASSE") == found("straße") == found(" 0109.114 ") == found("0109-114") == ["0109114000"]
+    assert found("0109 114") == ["0200000000"]

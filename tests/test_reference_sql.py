@@ -36,7 +36,8 @@ CASES = [
     (extraction, "statute_listing"), (extraction, "one_filing_per_year"), (extraction, "completed_statutes"),
     (extraction, "document_manifest"), (extraction, "officers_from_table"), (extraction, "legal_publications"),
     (extraction, "merge_officers"), (extraction, "annual_accounts"), (extraction, "officers_after_heading"),
-    (extraction, "entity_links"), (extraction, "corporate_groups"), (financials, "closest_peers"), (registry, "layer_inventory"), (stats, "establishment_stats"),
+    (extraction, "entity_links"), (extraction, "corporate_groups"), (financials, "closest_peers"), (financials, "filing_register_check"),
+    (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
     (profiles, "nest_children"), (profiles, "enterprise_documents"), (profiles, "entity_dossier"), (collection, "collection_progress"),
     (builds, "register_quality"), (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
@@ -56,3 +57,10 @@ def test_filing_values_maps_match_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(financials.filing_values(spark, root), root, financials.FILING_VALUES_SQL,
                 map_cols=("amounts", "texts"))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_state_after_refresh_matches_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(collection.state_after_refresh(spark, root), root, collection.STATE_AFTER_REFRESH_SQL,
+                cols=("enterprise_number", "status", "filings_count", "error", "recounted", "open_filings"))
