@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regfin.llm.components import stars
+from regfin.operators.components import stars
 from regfin.llm.idfilter import matching
 from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer
 from regfin.llm.words import mix, powers, word_hashes
@@ -131,9 +131,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def linked_in_blocks(asking: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between each asking document and all members of its host.
+    """Links (a, b) that join the components of asking documents to those of
+    the members of their host.
 
-    Both tables hold (id, host). Documents are dealt into blocks of about
+    Both tables hold (id, host, component). Every asking document is compared
+    with every member, but a link is given only if those of the same task have
+    not joined its components yet, so links never outnumber the documents. Documents are dealt into blocks of about
     ``BLOCK``, and each task compares one block of either side on full sets:
     the members' shingles are sorted once, and a look-up of an asking
     document's shingles counts what it shares with every member.
@@ -143,16 +146,25 @@ def linked_in_blocks(asking: DataFrame, members: DataFrame, texts: DataFrame, pe
     deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     cell = ["host", "ask_block", "block"]
-    asks = asking.join(sizes, "host").select("id", "host", deal("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
-    held = members.join(sizes, "host").select("id", "host", deal("blocks").alias("block"), every("ask_blocks").alias("ask_block"))
-    text = lambda df, x: df.join(texts.withColumnRenamed("doc_id", "id"), "id").select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"), *[F.col(c).alias(c) for c in cell])
+    asks = asking.join(sizes, "host").select("id", "host", "component", deal("ask_blocks").alias("ask_block"), every("blocks").alias("block"))
+    held = members.join(sizes, "host").select("id", "host", "component", deal("blocks").alias("block"), every("ask_blocks").alias("ask_block"))
+    text = lambda df, x: df.join(texts.withColumnRenamed("doc_id", "id"), "id").select(F.col("id").alias(x), F.col("text").alias(f"text_{x}"), *[F.col(c).alias(c) for c in ("component", *cell)])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = ([], [])
+        found: tuple[list[int], list[int]] = ([], [])
+        joined: dict[int, int] = {}
+
+        def part(c: int) -> int:
+            while (up := joined.get(c, c)) != c:
+                joined[c] = joined.get(up, up)
+                c = up
+            return c
+
         if left.num_rows and right.num_rows:
             column = lambda table, name: pa.concat_arrays(table.column(name).chunks)
             (asked, x), (shingles, y) = shingle_sets(column(left, "text_a")), shingle_sets(column(right, "text_b"))
             ids, own = np.asarray(right.column("b")), np.asarray(left.column("a"))
+            theirs, component = np.asarray(right.column("component")), left.column("component").to_pylist()
             sizes = np.diff(y)
             order = np.argsort(shingles, kind="stable")
             shingles, holder = shingles[order], np.repeat(np.arange(len(ids)), sizes)[order]
@@ -161,9 +173,13 @@ def linked_in_blocks(asking: DataFrame, members: DataFrame, texts: DataFrame, pe
                 a, n = first[x[i]:x[i + 1]], (last - first)[x[i]:x[i + 1]]
                 at = np.repeat(a - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
                 shared = np.bincount(holder[at], minlength=len(ids))
-                linked = (100 * shared >= percent * (sizes + (x[i + 1] - x[i]) - shared)) & (ids != own[i])
-                found[0].extend([own[i]] * int(linked.sum()))
-                found[1].extend(ids[linked])
+                linked = np.flatnonzero((100 * shared >= percent * (sizes + (x[i + 1] - x[i]) - shared)) & (theirs != component[i]))
+                others, at = np.unique(theirs[linked], return_index=True)
+                for other, b in zip(others.tolist(), ids[linked[at]].tolist(), strict=True):
+                    if part(other) != part(component[i]):
+                        joined[part(other)] = part(component[i])
+                        found[0].append(own[i])
+                        found[1].append(b)
         return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
 
     return text(asks, "a").groupBy(cell).cogroup(text(held, "b").groupBy(cell)).applyInArrow(compare, "a long, b long")
@@ -222,9 +238,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         groups = stars(groups.union(found).toDF("a", "b") if groups else found).withColumnRenamed("node", "id")
 
     open_ = staged(_open_bands(crowded, groups), "open-bands")
-    outside = open_.where("component <> main").select("id", F.col("main").alias("host")).distinct()
+    outside = open_.where("component <> main").select("id", F.col("main").alias("host"), "component").distinct()
     inside = known.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("host"))
-    inside = inside.join(outside.select("host").distinct(), "host", "left_semi").select("id", "host")
+    inside = inside.join(outside.select("host").distinct(), "host", "left_semi").select("id", "host", F.col("host").alias("component"))
     found = staged(linked_in_blocks(outside, inside.union(outside).distinct(), texts, percent), "links-between")
 
     groups = stars(groups.union(found).toDF("a", "b")).withColumnRenamed("node", "set_id")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from regfin.llm import near_duplicates
-from regfin.llm.components import connected_components
+from regfin.operators.components import connected_components
 from regfin.llm.texts import read_documents
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
@@ -102,3 +102,18 @@ def test_rows_without_id_and_empty_table(spark):
     rows = sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect()), key=str)
     assert rows == [(1, 1, 1, True), (None, 1, None, True), (None, 1, None, True)]
     assert near_duplicates.near_duplicate_groups(docs.where("false")).count() == 0
+
+
+def test_links_never_outnumber_documents(spark):
+    """Made-up near copies in two groups: whether they are one component already or all apart, few links join them."""
+    rng = random.Random(12)
+    for n in (100, 200):
+        base = [sentence(rng, 100).split() for _ in range(2)]
+        texts = [" ".join([*base[i % 2][:-1], f"edit{i}"]) for i in range(n)]
+        docs = documents(spark, texts).select("doc_id", "text")
+        for component, most in (("doc_id % 2", 0), ("doc_id", n)):
+            side = docs.selectExpr("doc_id as id", "0L as host", f"{component} as component")
+            links = near_duplicates.linked_in_blocks(side, side, docs, 75)
+            assert links.count() <= most
+            if most:
+                assert connected_components(links).select("component").distinct().count() == 2
