@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,11 +32,21 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), made)
 
 
+def release_memory() -> None:
+    """Give memory that this worker no longer uses back to the machine.
+    Workers live on between tasks and jobs, and share it with the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2 << 20,
            max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of at most ``max_rows`` rows and about
     ``max_bytes`` of text, so that what a task derives from one run stays
     small. A longer text forms a run of its own."""
+    release_memory()  # what the task before has left
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -46,7 +57,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
             stop = min(max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right"))), start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def utf8(column: pa.Array) -> list[bytes]:

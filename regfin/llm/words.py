@@ -10,6 +10,7 @@ _BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 2 ** 64)
 _POWERS: dict[int, np.ndarray] = {}
+KEPT_POWERS = 1 << 18
 
 #: Bytes that end a word: white space only, or everything but letters, digits and non-ASCII characters.
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -31,7 +32,8 @@ def powers(n: int, base: int = _STEP) -> np.ndarray:
         known = np.full(1 << max(n - 1, 1).bit_length(), np.uint64(base))
         known[0] = 1
         known = np.multiply.accumulate(known)
-        _POWERS[base] = known if n <= 1 << 23 else _POWERS.get(base, known[:2])
+        if n <= KEPT_POWERS:  # longer tables are quickly made again, and workers live long
+            _POWERS[base] = known
     return known
 
 
