@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -82,10 +83,35 @@ def plain_name(text: str) -> str:
     return "".join(c for c in letters if not unicodedata.combining(c) and not c.isspace())
 
 
-def plain(c: str | Column) -> Column:
-    """``plain_name`` of a column. Spark has no function that decomposes letters."""
-    def fold(names: pa.Array) -> pa.Array:
-        return pa.array([None if n is None else plain_name(n) for n in names.to_pylist()], pa.string())
+def bare_letters(text: str) -> str:
+    """``text`` without accents and case, in this order."""
+    if text.isascii():
+        return text.casefold()
+    without = lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if not unicodedata.combining(c))
+    return without(without(text).casefold())
+
+
+def person_name(text: str) -> str:
+    """A person's name without accents and case, with single spaces between its words."""
+    return " ".join(bare_letters(text).split())
+
+
+def search_name(text: str) -> str:
+    """A company's name as it is searched for: letters and digits without
+    accents and case, with one space for whatever stands between them."""
+    return " ".join("".join(c if c.isalpha() or c.isdecimal() else " " for c in bare_letters(text)).split())
 
-    fold.__annotations__ = {"names": pa.Array, "return": pa.Array}
-    return F.arrow_udf(fold, "string")(col_(c))
+
+def each_text(c: str | Column, form: Callable[[str], str]) -> Column:
+    """``form`` of every text of a column, NULL for NULL. Used for the forms
+    above, as Spark has no function that decomposes letters."""
+    def convert(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else form(t) for t in texts.to_pylist()], pa.string())
+
+    convert.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(convert, "string")(col_(c))
+
+
+def plain(c: str | Column) -> Column:
+    """``plain_name`` of a column."""
+    return each_text(c, plain_name)

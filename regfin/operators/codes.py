@@ -9,12 +9,12 @@ real size), and falls back to a sort-merge join beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regfin.functions.text import pad3, strip_ws
+from regfin.functions.text import clean_key, pad3, strip_ws
 
 # Spellings of French in the dictionary's Language column.
 FRENCH = ("FR", "1")
@@ -101,3 +101,24 @@ def nace_label_by_version(df: DataFrame, labels: DataFrame, code: str = "NaceCod
     return (joined.withColumn(out, F.coalesce(F.col("__lv"), F.col("__lg")))
             .drop("__cat", "__code", "__lv", "__gcode", "__lg"))
 
+
+
+def nace_crosswalk(activity: DataFrame, labels: DataFrame, versions: Sequence[str] = NACE_VERSIONS) -> DataFrame:
+    """For each activity code of an older version, the code of the newest one
+    that most entities with the old code have as well.
+
+    Only main activities count. Repeated rows are dropped first, so an entity
+    comes to the join with its few different codes, however many rows it has.
+    ``labels`` is :func:`french_labels`."""
+    newest, *older = versions
+    main = (activity.filter((F.col("Classification") == "MAIN") & F.col("NaceVersion").isin(*versions))
+            .select(clean_key("EntityNumber").alias("entity"), "NaceVersion", "NaceCode").filter("entity <> ''").distinct())
+    new = main.filter(F.col("NaceVersion") == newest).select("entity", F.col("NaceCode").alias("new_code"))
+    old = main.filter(F.col("NaceVersion").isin(*older)).select("entity", F.col("NaceVersion").alias("old_version"), F.col("NaceCode").alias("old_code"))
+    key = ["old_version", "old_code"]
+    entities = old.join(new, "entity", "left_semi").groupBy(*key).agg(F.count("*").alias("entities"))
+    steps = old.join(new, "entity").groupBy(*key, "new_code").agg(F.count("*").alias("supporters"))
+    best = F.min(F.struct(-F.col("supporters"), F.col("new_code") != F.col("old_code"), "new_code", "supporters")).alias("b")
+    found = steps.groupBy(*key).agg(best).select(*key, "b.new_code", "b.supporters").join(entities, key)
+    return found.join(category_labels(labels, f"Nace{newest}", "new_code", "label"), "new_code", "left").select(
+        *key, "new_code", "supporters", "entities", "label")

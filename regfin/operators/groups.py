@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regfin.functions.text import clean_key
+from regfin.functions.text import clean_key, each_text, person_name
 from regfin.operators.common import rank_within
 from regfin.operators.components import connected_components
 from regfin.session import staged
@@ -33,6 +33,40 @@ def corporate_groups(links: DataFrame) -> DataFrame:
         F.col("node").alias("enterprise_number"), F.col("component").alias("group_id"), "group_size", "direct_links")
 
 
+GROUP_AMOUNTS = ("ca", "ebitda", "resultat_net", "fonds_propres")
+
+
+def group_accounts(kpis: DataFrame, groups: DataFrame) -> DataFrame:
+    """Yearly amounts of whole company groups. ``kpis`` has one filing per
+    company and year, ``groups`` is :func:`corporate_groups`; a company without
+    links is a group of its own.
+
+    Dealings between members aren't taken out. ``ca_filers`` tells how many of
+    the ``filers`` state their revenue, as many accounts leave it out."""
+    members = groups.select(F.col("enterprise_number").alias("member"), "group_id", "group_size")
+    own = kpis.join(members, clean_key("enterprise_number") == F.col("member"), "left").withColumns({
+        "group_id": F.coalesce("group_id", "enterprise_number"), "group_size": F.coalesce("group_size", F.lit(1).cast("long"))})
+    return own.groupBy("group_id", "year").agg(
+        F.max("group_size").alias("group_size"), F.count("*").alias("filers"), F.count("ca").alias("ca_filers"),
+        *[F.sum(c).alias(c) for c in GROUP_AMOUNTS])
+
+
+def shared_officers(officers: DataFrame, groups: DataFrame) -> DataFrame:
+    """People with an office in at least two companies, and whether entity
+    links already join all of these companies (``linked``).
+
+    ``officers`` has enterprise_number, nom and fonction. People are told apart
+    by name only, without regard to case, accents and the width of spaces, so
+    namesakes count as one."""
+    held = officers.select(each_text("nom", person_name).alias("person"), "enterprise_number", "fonction").where("person <> ''").distinct()
+    held = held.groupBy("person", "enterprise_number").agg(F.count("*").alias("offices"))
+    members = groups.select(F.col("enterprise_number").alias("member"), "group_id")
+    found = held.join(members, clean_key("enterprise_number") == F.col("member"), "left").groupBy("person").agg(
+        F.count("*").alias("companies"), F.sum("offices").alias("offices"), F.array_sort(F.collect_list("enterprise_number")).alias("enterprises"),
+        ((F.count("group_id") == F.count("*")) & (F.min("group_id") == F.max("group_id"))).alias("linked"))
+    return found.where("companies > 1").select("person", "companies", "offices", "enterprises", F.coalesce("linked", F.lit(False)).alias("linked"))
+
+
 def nearest_by_value(rows: DataFrame, k: int, block: int = 4096) -> DataFrame:
     """The k other ids of its groups whose value is nearest to that of each id.
 

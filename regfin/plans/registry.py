@@ -263,3 +263,24 @@ JOIN (SELECT {ck('EntityNumber')} AS k, NaceCode, Classification FROM activity
 WHERE e.Status = 'AC' AND (e.JuridicalForm IS NULL OR e.JuridicalForm NOT IN ({_in_list(clean.EXCLUDED_FORMS)}))
 GROUP BY e.EnterpriseNumber"""
 
+
+
+def nace_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Activity codes of older versions in terms of the newest one, as shown by
+    the entities registered under both."""
+    t = Tables(spark, root)
+    return codes.nace_crosswalk(t.activity, codes.french_labels(t.codes))
+
+
+NACE_CROSSWALK_SQL = f"""WITH {sql.LABELS_CTE},
+m AS (SELECT DISTINCT {ck('EntityNumber')} AS k, NaceVersion AS v, NaceCode AS c FROM activity
+      WHERE Classification = 'MAIN' AND {ck('EntityNumber')} <> ''),
+pairs AS (SELECT o.k, o.v AS old_version, o.c AS old_code, n.c AS new_code FROM m o JOIN m n USING (k)
+          WHERE o.v IN ('2003', '2008') AND n.v = '2025'),
+steps AS (SELECT old_version, old_code, new_code, count(*) AS supporters FROM pairs GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY old_version, old_code
+                                      ORDER BY supporters DESC, new_code = old_code DESC, new_code) AS rn FROM steps)
+SELECT b.old_version, b.old_code, b.new_code, b.supporters,
+       (SELECT count(DISTINCT k) FROM pairs p WHERE p.old_version = b.old_version AND p.old_code = b.old_code) AS entities,
+       l.label
+FROM best b LEFT JOIN lab l ON l.Category = 'Nace2025' AND l.Code = b.new_code WHERE rn = 1"""
