@@ -36,3 +36,10 @@ def dmy_date(c: str | Column) -> Column:
     """Calendar date of trimmed ``DD-MM-YYYY`` text only; anything else NULL."""
     s = strip_ws(col_(c))
     return F.when(s.rlike(DMY), F.try_to_date(s, "dd-MM-yyyy"))
+
+
+def any_date(c: str | Column) -> Column:
+    """Calendar date of text written DD-MM-YYYY, YYYY-MM-DD or YYYYMMDD;
+    anything else, and days that don't exist, NULL."""
+    s = strip_ws(col_(c))
+    return F.coalesce(dmy_date(s), as_date(s), F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd")))

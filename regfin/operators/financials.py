@@ -365,21 +365,27 @@ CHECKED_KEYS = {"number": "Entity number", "period_end": "Accounting period end
                 "postcode": "Entity postal code"}
 
 
+def stated_identity(lines: DataFrame) -> DataFrame:
+    """What each filing itself states as number, period_end, name and postcode:
+    the last line of a key counts, without white space and quotes around it,
+    NULL if nothing is left."""
+    last = {name: F.max(F.when(F.col("code") == key, F.struct("line_no", "raw")))["raw"] for name, key in CHECKED_KEYS.items()}
+    filings = read_filings(lines).groupBy(*FILING_KEYS).agg(*[v.alias(n) for n, v in last.items()])
+    edges = f"^[\"{WHITESPACE}]+|[\"{WHITESPACE}]+$"
+    given = {n: F.regexp_replace(n, edges, "") for n in CHECKED_KEYS}
+    return filings.withColumns({n: F.when(v != "", v) for n, v in given.items()})
+
+
 def filing_register_check(lines: DataFrame, denomination: DataFrame, address: DataFrame) -> DataFrame:
     """Per filing, whether its own number, period, name and postcode agree with
     the folder it lies in and with the register.
 
-    The last line of a key counts. A name agrees if it equals any name of the
+    A name agrees if it equals any name of the
     enterprise but for case, white space and accents, a postcode if it is that
     of any registered office. A check is NULL where the filing or the register
     has nothing to compare."""
-    last = {name: F.max(F.when(F.col("code") == key, F.struct("line_no", "raw")))["raw"] for name, key in CHECKED_KEYS.items()}
-    filings = read_filings(lines).groupBy(*FILING_KEYS).agg(*[v.alias(n) for n, v in last.items()])
-    edges = f"^[\"{WHITESPACE}]+|[\"{WHITESPACE}]+$"
-    given = {n: F.regexp_replace(n, edges, "") for n in CHECKED_KEYS}
-    filings = filings.withColumns({n: F.when(v != "", v) for n, v in given.items()})
     no_space = lambda c: F.regexp_replace(c, f"[{WHITESPACE}]+", "")
-    filings = filings.withColumns({"name": plain("name"), "postcode": no_space("postcode")})
+    filings = stated_identity(lines).withColumns({"name": plain("name"), "postcode": no_space("postcode")})
 
     def agrees(value: str, known: DataFrame) -> DataFrame:
         """``value`` of each filing against the register's values (enterprise_number, known)."""

@@ -10,14 +10,14 @@ of a layer as concurrent jobs, counts rows while writing with an
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from regfin.operators import changes, codes, profiles, quality, stats
+from regfin.operators import changes, codes, history, profiles, quality, stats
 from regfin.operators import financials as fin
 from regfin.operators.clean import normalize_ids
 from regfin.plans import sql
@@ -301,3 +301,12 @@ REGISTER_QUALITY_SQL = f"""WITH firsts AS (SELECT {sql.ck('EnterpriseNumber')} A
 entities AS (SELECT k FROM firsts UNION SELECT {sql.ck('EstablishmentNumber')} FROM establishment UNION SELECT {sql.ck('Id')} FROM branch)
 """ + "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, '{rule}' AS rule, count(*) FILTER ({test}) AS failed FROM {name}"
                            for name, tests in _TESTS.items() for rule, test in tests.items())
+
+
+def register_history(spark: SparkSession, extracts: Iterable[tuple[int, DataFrame]], lake: str | None = None) -> DataFrame:
+    """Load numbered extracts of the enterprise table one after another into the
+    stored history in ``lake``, and return all versions in it."""
+    lake = lake or work_dir(spark, "register-history")
+    for number, enterprise in extracts:
+        history.load_extract(enterprise, number, lake)
+    return history.read_history(spark, lake)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regfin.functions.text import WHITESPACE
-from regfin.operators import distress, groups
+from regfin.operators import distress, groups, names, timeline
 from regfin.operators import extract as ex
 from regfin.operators import financials as fin
+from regfin.operators.clean import first_enterprises
 from regfin.operators.collection import deposit_rows
 from regfin.plans import sql
-from regfin.plans.extraction import CORPORATE_GROUPS_SQL, OFFICERS_FROM_TABLE_SQL
+from regfin.plans.extraction import (CORPORATE_GROUPS_SQL, DEEDS_CTE, ENTITY_LINKS_SQL, LEGAL_PUBLICATIONS_SQL,
+                                     OFFICERS_FROM_TABLE_SQL)
 from regfin.plans.financials import COHORT_WITH, gold, hotel_cohort_members
+from regfin.session import staged, work_dir
+from regfin.sources.layers import write_layer
 from regfin.sources.tables import Tables
 
 
@@ -81,3 +85,48 @@ SELECT l.enterprise_number, l.year, l.reference,
         WHERE c.enterprise_number = l.enterprise_number AND coalesce(c.reference, c.id) = l.reference) AS deposit_days,
        in_liquidation
 FROM latest l"""
+
+
+def match_companies(spark: SparkSession, root: str, wanted: DataFrame, store: str | None = None) -> DataFrame:
+    """Enterprise numbers for an outside list of names and postcodes. The name
+    index is kept in the folder ``store`` for later searches."""
+    t = Tables(spark, root)
+    store = store or work_dir(spark, "name-index")
+    names.write_name_index(t.denomination, first_enterprises(t.enterprise), t.address, store)
+    return names.match_companies(names.read_name_index(spark, store), wanted)
+
+
+def company_timeline(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Everything dated that is known about each company, in one chronology.
+    Events without a valid date go to the table ``review/undated_events`` of
+    the folder ``lake``."""
+    t = Tables(spark, root)
+    pages = t.landed_pages
+    events = staged(timeline.events(first_enterprises(t.enterprise), {
+        "site": t.establishment, "officer": ex.officers_from_table(pages), "link": ex.entity_links(pages), "deposit": deposit_rows(pages),
+        "publication": ex.legal_publications(pages), "deed": ex.completed_statutes(pages)}), "events")
+    write_layer(timeline.undated(events), lake or work_dir(spark, "timeline"), "review", "undated_events")
+    return timeline.chronology(events)
+
+
+COMPANY_TIMELINE_SQL = f"""WITH {sql.ENT_CTE},
+{sql.DEPOSITS_CTE},
+{DEEDS_CTE},
+officers AS ({OFFICERS_FROM_TABLE_SQL}), entity_links AS ({ENTITY_LINKS_SQL}), publications AS ({LEGAL_PUBLICATIONS_SQL}),
+events(company, day, kind, subject, label) AS (
+  SELECT EnterpriseNumber, StartDate, 'start', NULL, NULL FROM ent UNION ALL
+  SELECT EnterpriseNumber, StartDate, 'site', {sql.ck('EstablishmentNumber')}, NULL FROM establishment UNION ALL
+  SELECT enterprise_number, depuis, 'officer', nom, fonction FROM officers UNION ALL
+  SELECT enterprise_number, since, 'link', linked_entity, link_type FROM entity_links UNION ALL
+  SELECT enterprise_number, deposit_date, 'deposit', id, model_code FROM catalog UNION ALL
+  SELECT enterprise_number, date, 'publication', numac, type FROM publications UNION ALL
+  SELECT enterprise_number, deed_date, 'deed', document_id, title FROM completed),
+dated AS (
+  SELECT DISTINCT {sql.ck('company')} AS enterprise_number, kind, subject, label, CAST(coalesce(
+           CASE WHEN regexp_full_match(d, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN try_strptime(d, '%d-%m-%Y') END,
+           CASE WHEN regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(d, '%Y-%m-%d') END,
+           CASE WHEN regexp_full_match(d, '[0-9]{{8}}') THEN try_strptime(d, '%Y%m%d') END) AS DATE) AS event_date
+  FROM (SELECT *, {sql.strip('day')} AS d FROM events))
+SELECT enterprise_number, CAST(row_number() OVER (PARTITION BY enterprise_number ORDER BY event_date, kind, subject NULLS FIRST, label NULLS FIRST)
+                               AS INTEGER) AS event_no, event_date, kind, subject, label
+FROM dated WHERE event_date IS NOT NULL AND enterprise_number <> ''"""

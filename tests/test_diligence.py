@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+
+from regfin.operators import timeline
 from regfin.operators.codes import nace_crosswalk
 from regfin.operators.distress import early_warnings
 from regfin.operators.groups import corporate_groups, group_accounts, shared_officers
@@ -61,3 +64,18 @@ def test_nace_crosswalk(spark):
     labels = spark.createDataFrame([("Nace2025", "55100", "Hôtels"), ("Nace2008", "55100", "old")], "Category string, Code string, label string")
     # Both new codes have two supporters: the same code wins.
     assert [tuple(r) for r in nace_crosswalk(activity, labels).collect()] == [("2008", "55100", "55100", 2, 3, "Hôtels")]
+
+
+def test_timeline(spark):
+    start = spark.createDataFrame([(A, "01-02-2020"), (B, None)], "EnterpriseNumber string, StartDate string")
+    sites = spark.createDataFrame([("0.000.000.001", "2.1", " 2020-02-01 "), (A, "22", "30-02-2020"), (D, "23", "20191231"), (" ", "24", "20191231")],
+                                  "EnterpriseNumber string, EstablishmentNumber string, StartDate string")
+    officers = spark.createDataFrame([(A, "Ann", "x", "01-02-2020"), (A, "Ann", "x", "2020-02-01"), (A, "Ann", None, "20200201"), (A, "Bo", "x", "soon")],
+                                     "enterprise_number string, nom string, fonction string, depuis string")
+    events = timeline.events(start, {"site": sites, "officer": officers})
+    day = datetime.date(2020, 2, 1)
+    assert sorted((tuple(r) for r in timeline.chronology(events).collect()), key=lambda r: r[:2]) == [
+        (A, 1, day, "officer", "Ann", None), (A, 2, day, "officer", "Ann", "x"), (A, 3, day, "site", "21", None), (A, 4, day, "start", None, None),
+        (D, 1, datetime.date(2019, 12, 31), "site", "23", None)]
+    assert {tuple(r) for r in timeline.undated(events).collect()} == {
+        (A, "site", "22", None, "30-02-2020"), (A, "officer", "Bo", "x", "soon"), (B, "start", None, None, None)}

@@ -40,7 +40,7 @@ CASES = [
     (registry, "layer_inventory"), (stats, "establishment_stats"),
     (financials, "financial_history"), (profiles, "search_companies"),
     (profiles, "nest_children"), (profiles, "enterprise_documents"), (profiles, "entity_dossier"), (collection, "collection_progress"),
-    (diligence, "shared_officers"), (diligence, "group_accounts"), (diligence, "early_warnings"), (registry, "nace_crosswalk"),
+    (diligence, "shared_officers"), (diligence, "group_accounts"), (diligence, "early_warnings"), (diligence, "company_timeline"), (registry, "nace_crosswalk"),
     (builds, "register_quality"), (builds, "bronze_ingest"), (builds, "silver_build"), (builds, "gold_build"), (builds, "filing_kpi_build"),
 ]
 
