@@ -79,3 +79,24 @@ def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str
     return (local.join(offsets, same)
             .withColumn(rank_col, (F.col("__local") + F.col("__offset")).cast("int"))
             .drop("__pid", "__local", "__offset", "__key", "__at"))
+
+
+def first_rows(df: DataFrame, order: Sequence[Column], n: int, keys: DataFrame | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order``, for an ``n`` too large for one task.
+
+    ``order`` is ascending, without NULLs, and no two rows are equal in it. The
+    place of the ``n``-th row is found among these columns alone, which many
+    tasks number; the rows up to it then pass an ordinary filter, which Spark
+    moves down to the files where it can. ``keys`` may name a table that has
+    the same ``order`` values and is cheaper to read."""
+    if n < 1:
+        return df.limit(0)
+    fields = [f"k{i}" for i in range(len(order))]
+    narrow = (df if keys is None else keys).select(F.lit(0).alias("all"), *[c.alias(f) for c, f in zip(order, fields, strict=True)])
+    last = rank_within(narrow, "all", [F.col(f) for f in fields]).where(F.col("rank") == n).first()
+    if last is None:
+        return df
+    upto = order[-1] <= F.lit(last[fields[-1]])
+    for c, f in zip(reversed(order[:-1]), reversed(fields[:-1]), strict=True):
+        upto = (c < F.lit(last[f])) | ((c == F.lit(last[f])) & upto)
+    return df.where(upto)

@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from regfin.operators import changes, codes, history, profiles, quality, stats
 from regfin.operators import financials as fin
-from regfin.operators.clean import normalize_ids
+from regfin.operators.clean import first_enterprises, normalize_ids
+from regfin.operators.common import first_rows
 from regfin.plans import sql
 from regfin.plans.profiles import DIRECTORY_CTE, ESTABLISHMENT_PROFILE_CTE
 from regfin.plans.stats import ACTIVITY_STATS_CTE
@@ -189,11 +190,11 @@ def export_documents(spark: SparkSession, root: str, out: str | None = None, com
     directory = profiles.company_directory(profile, t.establishment, t.activity)
     sites = stats.establishment_stats(profiles.establishment_profile(t.establishment, t.enterprise, t.denomination,
                                                                      t.address, labels))
-    exports = {
-        "companies": directory if company_cap is None else directory.orderBy("EnterpriseNumber").limit(company_cap),
-        "sites": sites if site_cap is None else sites.orderBy(
-            F.col("NbEtablissements").desc(), F.col("EnterpriseNumber").asc()).limit(site_cap),
-    }
+    if company_cap is not None:
+        directory = first_rows(directory, [F.col("EnterpriseNumber")], company_cap, first_enterprises(t.enterprise))
+    if site_cap is not None:
+        sites = first_rows(sites, [-F.col("NbEtablissements"), F.col("EnterpriseNumber")], site_cap)
+    exports = {"companies": directory, "sites": sites}
 
     def export(name: str) -> tuple:
         obs = Observation()

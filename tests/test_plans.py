@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from regfin.operators import codes, profiles
-from regfin.plans import collection, extraction, financials, profiles as profile_plans, registry, stats
+from regfin.operators.clean import first_enterprises
+from regfin.operators.common import first_rows
+from regfin.plans import builds, collection, extraction, financials, profiles as profile_plans, registry, stats
+from regfin.sources.tables import Tables
 
 PYTHON_NODES = ("PythonUDF", "EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow",
                 "AggregateInPandas")
@@ -95,3 +98,32 @@ def test_site_listing_limits_before_shuffle(spark, sf001):
     limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
     # A group limit both after and before the exchange on the parent key.
     assert len(limits) == 2 and "Exchange" in lines[limits[0] + 1]
+
+
+def test_a_large_cap_is_no_top_n_in_one_task(spark, sf01):
+    t = Tables(spark, sf01)
+    tables = [getattr(t, name) for name in ("enterprise", "denomination", "address", "activity", "contact")]
+    profile = profiles.enterprise_profile(*tables, codes.french_labels(t.codes))
+    keys = first_enterprises(t.enterprise)
+    first = first_rows(profile, [F.col("EnterpriseNumber")], 150, keys)
+    assert "TakeOrdered" not in first._jdf.queryExecution().toString()
+    assert (sorted(r["EnterpriseNumber"] for r in first.select("EnterpriseNumber").collect())
+            == [r["EnterpriseNumber"] for r in keys.orderBy("EnterpriseNumber").limit(150).collect()])
+
+
+def test_capped_export_writes_the_first_documents(spark, sf01, tmp_path):
+    builds.export_documents(spark, sf01, str(tmp_path / "all"))
+    report = builds.export_documents(spark, sf01, str(tmp_path / "first"), company_cap=100, site_cap=20)
+    assert {tuple(r) for r in report.collect()} == {("companies", 100), ("sites", 20)}
+    for name, order, n in (("companies", ["EnterpriseNumber"], 100), ("sites", [F.desc("NbEtablissements"), "EnterpriseNumber"], 20)):
+        whole, part = (spark.read.json(str(tmp_path / folder / name)) for folder in ("all", "first"))
+        assert ({r["EnterpriseNumber"] for r in part.collect()}
+                == {r["EnterpriseNumber"] for r in whole.orderBy(*order).limit(n).collect()})
+
+
+def test_first_rows_equal_a_sort(spark):
+    rows = [(n * 7919 % 1000 % 13, f"k{n:04d}") for n in range(1000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    for n in (0, 1, 76, 77, 500, 1000, 2000):
+        got = first_rows(df, [-F.col("a"), F.col("b")], n).collect()
+        assert sorted((-r["a"], r["b"]) for r in got) == sorted((-a, b) for a, b in rows)[:n]
