@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regfin.functions.text import WHITESPACE
+from regfin.operators import estimates
 from regfin.operators import financials as fin
 from regfin.operators.clean import EXCLUDED_FORMS, HOTEL_NACE, first_enterprises, sector_cohort
 from regfin.operators.codes import french_labels, nace_newest_labels
@@ -207,6 +208,11 @@ SELECT enterprise_number, year, reference, a_9087 AS fte, a_62 AS payroll, a_670
 FROM amounts"""
 
 
+def revenue_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of every filing as its other accounts suggest it, beside the one it states."""
+    return estimates.revenue_estimates(fin.filing_values(_lines(spark, root)))
+
+
 def filing_register_check(spark: SparkSession, root: str) -> DataFrame:
     """Every landed filing against its folder and the register's names and addresses."""
     t = Tables(spark, root)
