@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from regfin.operators.components import stars
 from regfin.llm.idfilter import matching
+from regfin.llm.hot_keys import join_summary
 from regfin.llm.texts import id_and_text, read_documents, slices, text_buffer
 from regfin.llm.words import mix, powers, word_hashes
 from regfin.session import staged
@@ -209,8 +210,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = id_and_text(docs)
     signed = staged(sign_documents(docs.where("doc_id is not null")), "signatures")
     own_set = ["n_shingles", "sum_a", "sum_b"]
-    sets = signed.where("n_shingles > 0").groupBy(own_set).agg(F.min("doc_id").alias("set_id"))
-    members = signed.join(sets, own_set, "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
+    sets = signed.where("n_shingles > 0").groupBy(own_set).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
+    members = join_summary(signed, sets, own_set, "doc_id", "left").withColumn("set_id", F.coalesce("set_id", "doc_id"))
     first = (F.col("doc_id") == F.col("set_id")) & (F.col("n_shingles") > 0)
     members = staged(members.select("doc_id", "n_shingles", "set_id", F.when(first, F.col("bits")).alias("bits"), F.when(first, F.col("bands")).alias("bands")), "members")
     sketches = members.where("bits is not null").select(F.col("set_id").alias("id"), F.struct(F.col("n_shingles").alias("n"), "bits").alias("s"), "bands").dropDuplicates(["id"])

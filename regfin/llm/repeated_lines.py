@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from regfin.llm.hot_keys import join_summary
 from regfin.llm.texts import STRIP_BYTES, id_and_text, read_documents, slices, utf8
 from regfin.session import staged
 
@@ -104,7 +105,7 @@ def repeated_lines(docs: DataFrame, shortest: int = 20, least_docs: int = 3, max
 
     held = staged(texts.mapInArrow(suspects, "doc_id long, key binary, digest long"), "suspected-lines")
     shared = held.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= least_docs)
-    lost = held.join(shared, "key").where(F.col("doc_id") < F.col("keeper"))
+    lost = join_summary(held, shared, ["key"], "doc_id").where(F.col("doc_id") < F.col("keeper"))
     return lost.groupBy("doc_id").agg(F.collect_set("digest").alias("lost"))
 
 
