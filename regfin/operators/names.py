@@ -4,8 +4,9 @@ through it: names that contain a text, and the names most like another.
 The index is three tables. ``pieces`` has a row for every piece of every
 different name, sorted by piece, so that a search reads only the parts of the
 files that hold its pieces. Each row tells the piece's ``place`` among the
-pieces of its name, rarest first, and how many the name has. ``counts`` tells
-how many names have a piece, ``owners`` which company has a name.
+pieces of its name, rarest first, how many the name has, and in ``bits`` and
+``more_bits`` a mark for each of them. ``counts`` tells how many names have a
+piece, ``owners`` which company has a name.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ def pieces(name: Column) -> Column:
 
 
 def _placed(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """(piece, place, size, name): the pieces of each name, rarest first."""
+    """(piece, place, size, bits, more_bits, name): the pieces of each name, rarest first."""
     rows = names.select("name", F.explode(pieces(F.col("name"))).alias("piece")).join(counts, "piece", "left")
     rarest = F.array_sort(F.collect_list(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "piece")))
-    ordered = rows.groupBy("name").agg(rarest.alias("own"))
-    return ordered.select("name", F.size("own").alias("size"), F.posexplode("own").alias("pos", "p")).select(
-        "p.piece", (F.col("pos") + 1).alias("place"), "size", "name")
+    # One of 128 bits for each piece: the low 64, and the others.
+    bit = F.pmod(F.xxhash64("piece"), F.lit(128)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    marks = [F.bit_or(F.when(half, mark).otherwise(F.lit(0).cast("long"))).alias(n) for n, half in (("bits", bit < 64), ("more_bits", bit >= 64))]
+    ordered = rows.groupBy("name").agg(rarest.alias("own"), *marks)
+    return ordered.select("name", F.size("own").alias("size"), "bits", "more_bits", F.posexplode("own").alias("pos", "p")).select(
+        "p.piece", (F.col("pos") + 1).alias("place"), "size", "bits", "more_bits", "name")
 
 
 def write_name_index(denomination: DataFrame, enterprises: DataFrame, address: DataFrame, root: str) -> None:
@@ -59,7 +64,9 @@ def write_name_index(denomination: DataFrame, enterprises: DataFrame, address: D
     counts = names.select(F.explode(pieces(F.col("name"))).alias("piece")).groupBy("piece").agg(F.count("*").alias("names"))
     layers.write_layer(counts, root, LAYER, "counts")
     placed = _placed(names, layers.read_layer(spark, root, LAYER, "counts"))
-    layers.write_layer(placed.repartitionByRange("piece", "name").sortWithinPartitions("piece", "name"), root, LAYER, "pieces")
+    # By hash, since ranges would have to be sampled, which places all pieces twice; a frequent piece is in up to eight files.
+    spread = placed.repartition(F.col("piece"), F.pmod(F.hash("name"), F.lit(8)))
+    layers.write_layer(spread.sortWithinPartitions("piece", "name"), root, LAYER, "pieces")
 
 
 def read_name_index(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -88,17 +95,23 @@ def similar_names(index: Mapping[str, DataFrame], names: DataFrame, least: float
     names whose score is the highest and at least ``least``: (name, found, score).
 
     The score is the share of common pieces among all pieces of both. Two names
-    with that score have a common piece early among the rarest of both: after
-    the first one there must be room for the others. Only pairs with such a
-    piece are compared, and none with the score is missed."""
+    with that score have a common piece early among the rarest of both: after the
+    first one there must be room for the others. Nor can they have many bits
+    that the other lacks, as each is a piece that is not common. Only pairs that
+    pass both are compared piece by piece, and none with the score is missed."""
     share = least / (1 + least)  # of both sizes together, the pieces two names must have in common
     early = (F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1)
-    given = _placed(names, index["counts"]).where(early).select("piece", *[F.col(c).alias(f"my_{c}") for c in ("place", "size", "name")])
-    room = 1 + F.least(F.col("size") - F.col("place"), F.col("my_size") - F.col("my_place"))
-    near = index["pieces"].where(early).join(given, "piece").where(room >= share * (F.col("size") + F.col("my_size")) - 1e-9)
-    pairs = near.select(F.col("my_name").alias("name"), F.col("name").alias("found")).distinct()
-    ours, theirs = pieces(F.col("name")), pieces(F.col("found"))
-    scored = pairs.withColumn("score", F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))).where(F.col("score") >= least)
+    given = _placed(names, index["counts"]).where(early)
+    given = given.select("piece", *[F.col(c).alias(f"my_{c}") for c in given.columns if c != "piece"])
+    alone = lambda one, other: sum(F.bit_count(F.col(one + b).bitwiseAND(F.bitwise_not(other + b))) for b in ("bits", "more_bits"))
+    common = F.least(1 + F.col("size") - F.col("place"), 1 + F.col("my_size") - F.col("my_place"),
+                     F.col("size") - alone("", "my_"), F.col("my_size") - alone("my_", ""))  # at most
+    near = index["pieces"].where(early).join(given, "piece").where(common >= share * (F.col("size") + F.col("my_size")) - 1e-9)
+    # Written first, or the costly comparison would be made for every row of the join.
+    pairs = staged(near.select(F.col("my_name").alias("name"), F.col("name").alias("found"), (F.col("size") + F.col("my_size")).alias("sizes")).distinct(), "near-names")
+    both = F.size(F.array_intersect(pieces(F.col("name")), pieces(F.col("found"))))
+    scored = pairs.withColumn("both", both).select("name", "found", (F.col("both") / (F.col("sizes") - F.col("both"))).alias("score"))
+    scored = staged(scored.where(F.col("score") >= least), "scored-names")
     best = scored.groupBy("name").agg(F.max("score").alias("score"))
     return scored.join(best, ["name", "score"]).select("name", "found", "score")
 

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from regfin.functions.text import search_name
+from regfin.operators import names as name_index
 from regfin.operators.names import match_companies, names_containing, read_name_index, write_name_index
 
 WORDS = ("hotel", "hôtel", "de", "la", "Gare", "gâre", "Straße", "STRASSE", "& Zoon", "n.v.", "Bed+Breakfast", "Ørsted", "11", "Zee", "zeezicht", "x")
@@ -60,6 +61,20 @@ def test_matches_equal_all_pairs(spark, register, least):
     assert {(r["name"], r["postcode"]): (r["match_number"], r["score"] and round(r["score"], 9)) for r in got} == want
 
 
+def test_few_names_are_compared_piece_by_piece(spark, register, monkeypatch):
+    rows, write = {}, name_index.staged
+
+    def counted(df, name):
+        done = write(df, name)
+        rows[name] = done.count()
+        return done
+
+    monkeypatch.setattr(name_index, "staged", counted)
+    wanted = spark.createDataFrame([(name[:4] + name[5:],) for name in sorted({d for _, d in register[1]})], "name string").distinct()
+    name_index.similar_names(register[0], wanted).collect()
+    assert 0 < rows["scored-names"] <= rows["near-names"] < 1.5 * rows["scored-names"]
+
+
 def test_a_search_reads_by_piece(register):
     """The filter on the piece reaches the files, which are sorted by it."""
     plan = names_containing(register[0], "zeezicht")._jdf.queryExecution().toString()
