@@ -4,9 +4,8 @@ Equal strings of ``length`` bytes choose the same short piece of themselves as
 anchor. Anchors are counted over all documents. Where the whole surroundings
 of an anchor are found twice, they are repeated as a whole. Where only the
 anchor is, its surroundings are compared by suffix sorting: neighbours in the
-sorted order that share ``length`` bytes are the repeats. An anchor with more
-different surroundings than one sort should hold has their strings counted
-instead, which no single task has to do alone.
+sorted order that share ``length`` bytes are the repeats. No sort holds more
+than a fixed number of bytes, however many surroundings an anchor has.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regfin.llm.idfilter import matching
@@ -78,12 +77,12 @@ def anchor_table(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, at long, anchor long, around long")
 
 
-def repeats_by_sorting(passages: list[bytes], place: np.ndarray, many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which passages hold a string of ``length`` bytes that is elsewhere too.
+def sorted_strings(passages: list[bytes], place: np.ndarray, many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of ``length`` bytes in the passages, in sorted order: number
+    of the passage, start in it, hash, and whether the string is elsewhere too.
 
     ``place`` tells where a passage starts (equal for equal places), ``many``
-    whether it stands for several equal ones. Returns the passages' numbers,
-    and the first and last start of such strings in each.
+    whether it stands for several equal ones.
     """
     sizes = np.array([len(p) for p in passages])
     ends = np.cumsum(sizes)
@@ -96,47 +95,112 @@ def repeats_by_sorting(passages: list[bytes], place: np.ndarray, many: np.ndarra
     start = order - (ends - sizes)[of]
     first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.empty(0, np.int64)
     if len(first) == 0:
-        return first, first, first
+        return first, first, hashes, np.empty(0, bool)
     # Neighbours with a common prefix of the full length repeat unless they are the same place.
     where = mix(place[of] + start.astype(np.uint64), 12)
     again = (np.minimum.reduceat(where, first) != np.maximum.reduceat(where, first)) | np.logical_or.reduceat(many[of], first)
-    again = np.repeat(again, np.diff(np.append(first, len(order))))
-    of, start = of[again], start[again]
+    return of, start, hashes, np.repeat(again, np.diff(np.append(first, len(order))))
+
+
+def first_and_last(of: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages' numbers, and the first and last start in each."""
     order = np.lexsort((start, of))
     of, start = of[order], start[order]
     edge = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else np.empty(0, np.int64)
     return of[edge], start[edge], start[np.append(edge[1:], len(of)) - 1] if len(of) else edge
 
 
-def repeats_by_counting(passages: DataFrame, length: int) -> DataFrame:
+def repeats_by_sorting(passages: list[bytes], place: np.ndarray, many: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which passages hold a string of ``length`` bytes that is elsewhere too:
+    their numbers, and the first and last start of such strings in each."""
+    of, start, _, again = sorted_strings(passages, place, many, length)
+    return first_and_last(of[again], start[again])
+
+
+def shared_with_edges(anchor: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """How many leading bytes of each piece the first or the last piece of the
+    same anchor begins with; -1 where neither of the two has that anchor."""
+    shared = np.full(len(pieces), -1)
+    for edge in {0, len(pieces) - 1}:
+        rows, n = np.flatnonzero(anchor == anchor[edge]), len(pieces[edge])
+        padded = b"".join(pieces[i][:n].ljust(n, b"\0") + b"\1" for i in rows)
+        same = np.frombuffer(padded, np.uint8).reshape(-1, n + 1) == np.frombuffer(pieces[edge] + b"\0", np.uint8)
+        shared[rows] = np.maximum(shared[rows], np.minimum(same.argmin(1), [len(pieces[i]) for i in rows]))
+    return shared
+
+
+def compared_spans(passages: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, stop) of strings of ``length`` bytes that several
     passages (anchor, doc_id, at, start, many, passage) hold.
 
-    Equal strings have their anchor at the same distance from their start, so
-    they are counted by anchor, distance and hash. Counts are summed before
-    rows move, and a string that very many documents share is no large group.
+    The passages are put in order by what follows from their anchor on, and cut
+    into sorts of about ``CHUNK_BYTES``. Those that share a string stand
+    together there, so it can only go on in another sort if the first or last
+    passage of its own has the same bytes from the anchor on. Passages with such
+    strings are sorted once more, in the order of what precedes their anchor.
+    The few strings that may go on there too are counted over all sorts. Each
+    sort passes a string on once, so one that very many documents share is no
+    large group.
     """
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "passage", max_bytes=1 << 18):
-            passages = part.column("passage").to_pylist()
-            data, offsets = np.frombuffer(b"".join(passages), np.uint8), np.cumsum([0, *map(len, passages)])
-            number = np.maximum(np.diff(offsets) - length + 1, 0)
-            row = np.repeat(np.arange(part.num_rows), number)
-            first = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
-            begin = offsets[row] + first
-            start = np.asarray(part.column("start"))[row] + first
-            take = lambda name: part.column(name).take(pa.array(row))
-            yield pa.record_batch({"anchor": take("anchor"), "distance": pa.array(np.asarray(part.column("at"))[row] - start, pa.int64()),
-                                   "string": pa.array(Pieces(data).hash(begin, begin + length).view(np.int64)),
-                                   "doc_id": take("doc_id"), "at": take("at"), "start": pa.array(start, pa.int64()), "many": take("many")})
-
-    key = ["anchor", "distance", "string"]
-    found = passages.mapInArrow(strings, "anchor long, distance long, string long, doc_id long, at long, start long, many boolean")
-    again = found.groupBy(key).agg(F.count("*").alias("n"), F.max("many").alias("any_many")).where("n > 1 or any_many").select(key)
-    # All strings around one place overlap there, so they cover a single span.
-    spans = found.where("not many").join(again, key).groupBy("doc_id", "at").agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop"))
-    return spans.select("doc_id", "start", "stop")
+    def columns(part: pa.RecordBatch) -> tuple:
+        anchor, ids, at, start = (np.asarray(part.column(n)) for n in ("anchor", "doc_id", "at", "start"))
+        return anchor, ids, at, start, np.asarray(part.column("many").to_pylist(), bool), part.column("passage").to_pylist()
+
+    def by_following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "passage", max_bytes=CHUNK_BYTES):
+            anchor, ids, at, begin, many, texts = columns(part)
+            of, first, last = repeats_by_sorting(texts, _places(ids, begin), many, length)
+            span = np.full((2, len(texts)), -1)
+            span[:, of] = begin[of] + first, begin[of] + last + length
+            span[:, many] = -1
+            before = (at - begin).tolist()
+            # The last start of a string that may go on in another sort.
+            unsure = at - begin + shared_with_edges(anchor, [t[n:] for t, n in zip(texts, before, strict=True)]) - length
+            keep = (span[1] >= 0) | (unsure >= 0)
+            preceding = [t[:n][::-1] if u >= 0 else None for t, n, u in zip(texts, before, unsure.tolist(), strict=True)]
+            found = part.select(["anchor", "doc_id", "at", "start", "many"]).to_pydict() | {
+                "passage": pa.array([None if p is None else t for t, p in zip(texts, preceding, strict=True)], pa.binary()),
+                "preceding": pa.array(preceding, pa.binary()), "unsure": pa.array(unsure), "first": pa.array(span[0]), "stop": pa.array(span[1])}
+            yield pa.record_batch(found).filter(pa.array(keep))
+
+    def by_preceding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "passage", max_bytes=CHUNK_BYTES):
+            anchor, ids, at, begin, many, texts = columns(part)
+            of, start, hashes, again = sorted_strings(texts, _places(ids, begin), many, length)
+            row, first, last = first_and_last(*(x[again & ~many[of]] for x in (of, start)))
+            first, stop = begin[row] + first, begin[row] + last + length
+            new = (first < np.asarray(part.column("first"))[row]) | (stop > np.asarray(part.column("stop"))[row])
+            row, first, stop = row[new], first[new], stop[new]
+            yield pa.record_batch({"string": pa.nulls(len(row), pa.int64()), "single": pa.nulls(len(row), pa.bool_()), "doc_id": pa.array(ids[row]),
+                                   "at": pa.array(at[row]), "start": pa.array(first), "stop": pa.array(stop)})
+            distance = (at - begin)[of] - start
+            shared = shared_with_edges(anchor, part.column("preceding").to_pylist())
+            unsure = (distance <= shared[of]) & (start <= np.asarray(part.column("unsure"))[of])
+            of, start, hashes, again, distance = (x[unsure] for x in (of, start, hashes, again, distance))
+            # Equal strings have their anchor at the same distance; two anchors around one place differ in it.
+            strings, one = np.unique(mix(hashes + mix(anchor[of].view(np.uint64) + distance.astype(np.uint64), 14), 15), return_index=True)
+            of, start = of[one], (begin[of] + start)[one]
+            yield pa.record_batch({"string": pa.array(strings.view(np.int64)), "single": pa.array(~again[one]), "doc_id": pa.array(ids[of]),
+                                   "at": pa.array(at[of]), "start": pa.array(start), "stop": pa.array(start + length)})
+
+    following = F.expr("substring(passage, cast(at - start + 1 as int))")
+    parts = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = passages.repartitionByRange(parts, "anchor", following, "passage").sortWithinPartitions("anchor", following, "passage")
+    once = staged(ordered.mapInArrow(by_following, "anchor long, doc_id long, at long, start long, many boolean, passage binary, preceding binary, "
+                                     "unsure long, first long, stop long"), "sorted-once")
+    ordered = once.where("unsure >= 0").repartitionByRange("anchor", "preceding", "passage").sortWithinPartitions("anchor", "preceding", "passage")
+    twice = staged(ordered.mapInArrow(by_preceding, "string long, single boolean, doc_id long, at long, start long, stop long"), "sorted-twice")
+    sorts = F.count("*").over(Window.partitionBy("string"))
+    across = twice.where("string is not null").withColumn("sorts", sorts).where("single and sorts > 1")
+    spans = once.where("stop >= 0").select("doc_id", F.col("first").alias("start"), "stop")
+    return spans.union(twice.where("string is null").select("doc_id", "start", "stop")).union(
+        # All strings around one place overlap there, so they cover a single span.
+        across.groupBy("doc_id", "at").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).select("doc_id", "start", "stop"))
+
+
+def _places(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mix(ids.astype(np.uint64), 13) + starts.astype(np.uint64)
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -152,9 +216,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     whole = found.join(held.where("n > 1").select("anchor", "around"), ["anchor", "around"])
     whole = whole.select("doc_id", F.greatest(F.col("at") + size - length, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
     # The others are compared with one example of each kind around the same anchor.
-    unsure = held.groupBy("anchor").agg(F.min("n").alias("least"), (F.count("*") > CHUNK_BYTES // (2 * length)).alias("crowded")).where("least = 1").drop("least")
-    examples = held.join(unsure, "anchor").select("anchor", F.col("one.doc_id").alias("doc_id"), F.col("one.at").alias("at"), (F.col("n") > 1).alias("many"), "crowded")
-    wanted = staged(examples.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "many", "crowded")).alias("wanted")), "compared")
+    unsure = held.groupBy("anchor").agg(F.min("n").alias("least")).where("least = 1").select("anchor")
+    examples = held.join(unsure, "anchor").select("anchor", F.col("one.doc_id").alias("doc_id"), F.col("one.at").alias("at"), (F.col("n") > 1).alias("many"))
+    wanted = staged(examples.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "many")).alias("wanted")), "compared")
     texts = matching(docs, "doc_id", wanted.select("doc_id")).dropDuplicates(["doc_id"]).join(wanted, "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,48 +227,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text, places in zip(part.column("doc_id").to_pylist(), utf8(part.column("text")), part.column("wanted").to_pylist(), strict=True):
                 for p in places:
                     start = max(0, p["at"] + size - length)
-                    rows.append((p["anchor"], doc_id, p["at"], start, p["many"], p["crowded"], text[start:p["at"] + length]))
-            columns = list(zip(*rows, strict=True)) if rows else [()] * 7
-            yield pa.record_batch({n: pa.array(c, t) for n, c, t in zip(("anchor", "doc_id", "at", "start", "many", "crowded", "passage"), columns, (
-                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary()), strict=True)})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _by_anchor(batches):
-            ids, starts = np.asarray(chunk.column("doc_id")), np.asarray(chunk.column("start"))
-            many = np.asarray(chunk.column("many").to_pylist(), bool)
-            place = mix(ids.astype(np.uint64), 13) + starts.astype(np.uint64)
-            of, first, last = repeats_by_sorting(chunk.column("passage").to_pylist(), place, many, length)
-            keep = ~many[of]
-            of, first, last = of[keep], first[keep], last[keep]
-            yield pa.record_batch({"doc_id": pa.array(ids[of], pa.int64()), "start": pa.array(starts[of] + first, pa.int64()),
-                                   "stop": pa.array(starts[of] + last + length, pa.int64())})
-
-    passages = staged(texts.mapInArrow(cut, "anchor long, doc_id long, at long, start long, many boolean, crowded boolean, passage binary"), "passages")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = passages.where("not crowded").select("anchor", "doc_id", "start", "many", "passage")
-    compared = few.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start long, stop long")
-    return whole.union(compared).union(repeats_by_counting(passages.where("crowded"), length))
-
-
-def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by anchor in chunks of about ``CHUNK_BYTES``; the rows of an
-    anchor stay together."""
-    held, size = [], 0
-    for batch in batches:
-        names = np.asarray(batch.column("anchor"))
-        begin = 0
-        for edge in [*(np.flatnonzero(np.diff(names)) + 1).tolist(), batch.num_rows]:
-            new = batch.slice(begin, edge - begin)
-            if new.num_rows == 0:
-                continue
-            if size >= CHUNK_BYTES and held[-1].column("anchor")[-1] != new.column("anchor")[0]:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-            held.append(new)
-            size += new.column("passage").nbytes
-            begin = edge
-    if held:
-        yield pa.Table.from_batches(held)
+                    rows.append((p["anchor"], doc_id, p["at"], start, p["many"], text[start:p["at"] + length]))
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 6
+            yield pa.record_batch({n: pa.array(c, t) for n, c, t in zip(("anchor", "doc_id", "at", "start", "many", "passage"), columns, (
+                pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()), strict=True)})
+
+    passages = staged(texts.mapInArrow(cut, "anchor long, doc_id long, at long, start long, many boolean, passage binary"), "passages")
+    return whole.union(compared_spans(passages, length))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:

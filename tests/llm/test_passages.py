@@ -78,6 +78,28 @@ def test_crowded_anchor(spark, monkeypatch):
     assert result(repeated_passages.drop_repeated_passages(docs)) == removed(docs.collect(), 200)
 
 
+def test_crowded_anchor_makes_few_rows(spark, monkeypatch):
+    """Many documents share most of their text: no step has a row for each string in each of them."""
+    rows, write = {}, repeated_passages.staged
+
+    def counted(df, name):
+        written = write(df, name)
+        rows[name] = written.count()
+        return written
+
+    monkeypatch.setattr(repeated_passages, "staged", counted)
+    rng = random.Random(6)
+    shared, sides = sentence(rng, 50)[:150], [sentence(rng, 40)[:130] for _ in range(90)]
+    texts = [a[rng.randrange(60):] + shared + b[:rng.randrange(70, 130)] + f" {i}" for i in range(9000) for a, b in [rng.sample(sides, 2)]]
+    docs = documents(spark, texts).cache()
+    done = repeated_passages.drop_repeated_passages(docs)
+    joins = [line for line in done._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("string#" in line for line in joins)
+    assert rows["passages"] > 3 * repeated_passages.CHUNK_BYTES // 400
+    assert rows["sorted-once"] <= rows["passages"] and rows["sorted-twice"] <= 2 * rows["passages"]
+    assert result(done) == removed(docs.collect(), 200)
+
+
 def test_texts_without_id(spark):
     rng = random.Random(8)
     shared, own = sentence(rng, 80), [sentence(rng, 300) for _ in range(4)]
